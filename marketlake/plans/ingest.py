@@ -100,7 +100,13 @@ def constituents_export(spark: SparkSession, root: str, out_path: str | None = N
     out_path = out_path or os.path.join(fresh_folder(spark, "constituents_export"), "constituents_csv")
     sinks.write_csv_file(cons, out_path)
     schema = "symbol string, company string, sector string, date_added date"
-    return spark.read.schema(schema).option("header", True).csv(out_path)
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(out_path)
+    )
 
 
 def dotted_symbols(spark: SparkSession, root: str) -> DataFrame:

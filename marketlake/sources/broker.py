@@ -13,7 +13,7 @@ every copy in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import BAR_COLUMNS, instrument_id, nan_to_null, parse_bar_date
@@ -37,10 +37,23 @@ def landings(bars: DataFrame) -> DataFrame:
     )
 
 
+def landing_order(tie_break: list[str]) -> Column:
+    """Order of landings: later ``fetched_at``, then larger ``request_id``, then the values.
+
+    Landings equal in stamp are repeats in well-formed data; when they are not,
+    the values break the tie (present beats missing, larger beats smaller) so
+    that the winner never depends on row order and a recomputed task after an
+    executor loss picks the same row.
+    """
+    ties = [nan_to_null(c) if c in BAR_COLUMNS else F.col(c) for c in tie_break]
+    return F.struct(F.col("fetched_at"), F.col("request_id"), *ties)
+
+
 def latest_landing(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per ``keys``, the ``values`` of the row with the greatest ``(fetched_at, request_id)``."""
-    order = F.struct("fetched_at", "request_id")
-    winner = F.max_by(F.struct(*values), order).alias("w")
+    """Per ``keys``, the ``values`` of the latest landing (see :func:`landing_order`)."""
+    tie_break = [c for c in [*BAR_COLUMNS, *values] if c not in ("fetched_at", "request_id")]
+    tie_break = list(dict.fromkeys(c for c in tie_break if c in df.columns))
+    winner = F.max_by(F.struct(*values), landing_order(tie_break)).alias("w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{v}").alias(v) for v in values])
 
 
@@ -79,7 +92,7 @@ def instrument_ids(bars: DataFrame) -> DataFrame:
     """
     rows = landings(bars)
     return rows.groupBy("con_id").agg(
-        F.max_by(F.struct("sec_type", "ticker"), F.struct("fetched_at", "request_id")).alias("w"),
+        F.max_by(F.struct("sec_type", "ticker"), landing_order([*BAR_COLUMNS, "sec_type", "ticker"])).alias("w"),
         F.countDistinct("date").alias("n_bars"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

@@ -44,7 +44,14 @@ def write_csv_file(df: DataFrame, path: str) -> str:
     A single file is written by one task, so this is meant for lists whose size
     is bounded (index constituents), not for panels.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
