@@ -8,9 +8,8 @@ removal reuses the partitioning of the panel that feeds it.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import BAR_COLUMNS, PRICE_COLUMNS, by_ticker, ratio_minus_one, running
@@ -58,29 +57,38 @@ def drop_repeats(df: DataFrame, ignore_date: bool = False, key: str = "ticker")
     return df.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1").drop("_rn")
 
 
-@dataclass
-class CleaningReport:
-    """Counts gathered while a cleaned panel is computed.
+def cleaning_report(panel: DataFrame, clean: DataFrame, key: str = "ticker") -> dict:
+    """Counts describing what :func:`process_prices` did to ``panel``.
 
-    The counts are Spark observations: they fill in when an action runs over
-    the cleaned panel (for example when it is written) and cost no extra job.
+    ``removed_repeats``, ``filled_values`` (prices filled forward),
+    ``dropped_tickers`` (no price on any row) and ``flagged_rows`` (outliers).
+    Runs two small aggregate actions, one over the input and one over the
+    cleaned rows; pass stored sets so neither is recomputed.
     """
-
-    rows_in: Observation = field(default_factory=lambda: Observation("rows_in"))
-    cleaned: Observation = field(default_factory=lambda: Observation("cleaned"))
-
-    def as_dict(self) -> dict:
-        a = self.rows_in.get
-        b = self.cleaned.get
-        return {
-            "removed_repeats": int(a["n"] - b["n_dedup"]),
-            "filled_values": int(b["filled"] or 0),
-            "dropped_tickers": int(b["dropped_tickers"] or 0),
-            "flagged_rows": int(b["flagged"] or 0),
-        }
-
-
-def process_prices(panel: DataFrame, report: CleaningReport | None = None, key: str = "ticker") -> DataFrame:
+    nulls = sum(F.col(c).isNull().cast("long") for c in PRICE_COLUMNS)
+    base = panel.select(key, "date", *BAR_COLUMNS)
+    n_in = base.count()
+    inp = drop_repeats(base, key=key).agg(
+        F.count(F.lit(1)).alias("n_dedup"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("nulls_in"),
+        F.count_distinct(key).alias("tickers_in"),
+    ).first()
+    out = clean.agg(
+        F.count(F.lit(1)).alias("n_out"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("nulls_out"),
+        F.count_distinct(key).alias("tickers_out"),
+        F.count_if("outliers").alias("flagged_rows"),
+    ).first()
+    dropped_rows = inp["n_dedup"] - out["n_out"]
+    return {
+        "removed_repeats": n_in - inp["n_dedup"],
+        "filled_values": inp["nulls_in"] - len(PRICE_COLUMNS) * dropped_rows - out["nulls_out"],
+        "dropped_tickers": inp["tickers_in"] - out["tickers_out"],
+        "flagged_rows": out["flagged_rows"],
+    }
+
+
+def process_prices(panel: DataFrame, key: str = "ticker") -> DataFrame:
     """Clean a panel: drop repeats, fill price gaps, drop empty tickers, add returns and outlier flags.
 
     * repeats: rows equal in date and all five values are kept once;
@@ -91,15 +99,11 @@ def process_prices(panel: DataFrame, report: CleaningReport | None = None, key:
       first row, on a missing close or a zero previous close);
     * ``outliers`` is ``abs(ret) > 0.5``, false when ``ret`` is missing.
     """
-    df = panel.select(key, "date", *BAR_COLUMNS)
-    if report is not None:
-        df = df.observe(report.rows_in, F.count(F.lit(1)).alias("n"))
-    df = drop_repeats(df, key=key)
+    df = drop_repeats(panel.select(key, "date", *BAR_COLUMNS), key=key)
 
     w = by_ticker(key)
     filled = [F.last(c, ignorenulls=True).over(running(key)).alias(c) for c in PRICE_COLUMNS]
-    was_null = [F.col(c).isNull().alias(f"_null_{c}") for c in PRICE_COLUMNS] if report is not None else []
-    df = df.select(key, "date", *filled, "volume", *was_null)
+    df = df.select(key, "date", *filled, "volume")
 
     has_price = F.max(F.coalesce(*[F.col(c) for c in PRICE_COLUMNS]).isNotNull()).over(Window.partitionBy(key))
     prev_close = F.lag("close").over(w)
@@ -110,19 +114,6 @@ def process_prices(panel: DataFrame, report: CleaningReport | None = None, key:
         has_price.alias("_has_price"),
     ).withColumn("outliers", F.coalesce(F.abs("ret") > OUTLIER_THRESHOLD, F.lit(False)))
 
-    if report is not None:
-        first_row = F.row_number().over(w) == 1
-        df = df.withColumn("_first", first_row).observe(
-            report.cleaned,
-            F.count(F.lit(1)).alias("n_dedup"),
-            F.sum(
-                sum(
-                    (F.col(f"_null_{c}") & F.col(c).isNotNull()).cast("long") for c in PRICE_COLUMNS
-                )
-            ).alias("filled"),
-            F.sum((F.col("_first") & ~F.col("_has_price")).cast("long")).alias("dropped_tickers"),
-            F.sum((F.col("outliers") & F.col("_has_price")).cast("long")).alias("flagged"),
-        )
     return df.filter("_has_price").select(key, "date", *BAR_COLUMNS, "ret", "outliers")
 
 

@@ -11,7 +11,6 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.session import fresh_folder
 from marketlake.sources import reference as ref
@@ -44,16 +43,14 @@ def crsp_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def crsp_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Clean the security-file extracts, write the research table and check it by reading it back."""
-    from pyspark.sql import Observation
-
-    written = Observation("crsp_written")
-    clean = crsp_clean(spark, root).observe(written, F.count(F.lit(1)).alias("n"))
+    clean = crsp_clean(spark, root)
+    expected = clean.count()
     out_path = out_path or os.path.join(fresh_folder(spark, "crsp_ingest"), "crsp_daily")
     sinks.write_parquet(clean, out_path, partition_by=None)
     back = spark.read.parquet(out_path)
     n_back = back.count()
-    if n_back != written.get["n"]:
-        raise RuntimeError(f"security file read back {n_back} rows, wrote {written.get['n']}")
+    if n_back != expected:
+        raise RuntimeError(f"security file read back {n_back} rows, expected {expected}")
     log.info("security file: %d rows written to %s", n_back, out_path)
     return back
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import BAR_COLUMNS
 from marketlake.operators import cleaning, features, quality
-from marketlake.operators.cleaning import CLEAN_COLUMNS, CleaningReport, as_date
+from marketlake.operators.cleaning import CLEAN_COLUMNS, as_date, cleaning_report
 from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.session import fresh_folder
 from marketlake.sources import broker, sinks
@@ -74,20 +74,20 @@ def backfill(
     """Validate, clean and store a universe's history; stop before writing on a critical finding."""
     out_root = out_root or fresh_folder(spark, "backfill")
     rows, members = universe_rows(spark, root, universe, start, end)
+    rows = sinks.write_and_read(rows, os.path.join(out_root, "stitched"))
     findings = quality.validate_backfill(rows, members)
     findings_path = os.path.join(out_root, "findings")
     findings = sinks.write_and_read(findings, findings_path)
     if quality.has_critical(findings):
         log.error("backfill stopped: critical findings, nothing written")
         return JobResult(_empty(spark, CLEAN_COLUMNS, cleaning.process_prices(rows)), findings, stopped=True)
-    report = CleaningReport()
-    clean = cleaning.process_prices(rows, report)
+    clean = cleaning.process_prices(rows)
     research_path = os.path.join(out_root, "research")
     research = write_set(clean, research_path)
     production_path = os.path.join(out_root, "production", "v0000000000")
     as_of = as_of if as_of is not None else end
     write_set(cleaning.retention(research, as_of), production_path)
-    counts = report.as_dict()
+    counts = cleaning_report(rows, research)
     log.info("backfill cleaned %s", counts)
     return JobResult(
         research.select(*CLEAN_COLUMNS),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import datasets, metrics, models
 from marketlake.plans.research import feature_panel
-from marketlake.session import shared_root
+from marketlake.session import fresh_folder
+from marketlake.sources import sinks
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +31,12 @@ COMPARED_SETTINGS = [
 ]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "model_table") -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and return the stored copy.
+
+    Later passes read the stored rows, and their lineage starts at that table.
+    """
+    return sinks.write_and_read(df, fresh_folder(df.sparkSession, purpose))
 
 
 def supervised_dataset(spark: SparkSession, root: str, horizon: int = 1, test_size: float = 0.2) -> DataFrame:
