@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import by_ticker, ratio_minus_one
@@ -45,30 +45,40 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def date_offsets(df: DataFrame, time: str = "date") -> DataFrame:
-    """Per date: its row count and the number of rows on earlier dates."""
+    """Per date: its row count, the number of rows on earlier dates and the total row count.
+
+    The table has one row per trading day, so its running sums run in one
+    task whatever the number of instruments.
+    """
     counts = df.groupBy(time).agg(F.count(F.lit(1)).alias("n_rows"))
     before = Window.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(time, "n_rows", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("offset"))
+    return counts.select(
+        time,
+        "n_rows",
+        F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("offset"),
+        F.sum("n_rows").over(Window.partitionBy()).alias("n_total"),
+    )
 
 
 def with_position(df: DataFrame, key: str = "ticker", time: str = "date") -> DataFrame:
-    """Add ``position``, the 0-based row number in ``(date, ticker)`` order.
+    """Add ``position`` (0-based row number in ``(date, ticker)`` order) and ``n_total``.
 
-    The per-date table is broadcast: it has one row per trading day, a size
-    fixed by the calendar rather than by the number of instruments.
+    Rows are numbered within their date after one exchange on ``date``; the
+    per-date counts come from that same partitioning, and their running
+    offsets (one row per trading day, a size fixed by the calendar rather
+    than by the number of instruments) are broadcast back.
     """
-    offsets = date_offsets(df, time)
     within = F.row_number().over(Window.partitionBy(time).orderBy(key)) - 1
     ranked = df.withColumn("_within", within)
-    return ranked.join(F.broadcast(offsets.select(time, "offset")), time).select(
-        *df.columns, (F.col("offset") + F.col("_within")).alias("position")
+    offsets = date_offsets(ranked, time)
+    return ranked.join(F.broadcast(offsets.select(time, "offset", "n_total")), time).select(
+        *df.columns, (F.col("offset") + F.col("_within")).alias("position"), "n_total"
     )
 
 
 def time_split(df: DataFrame, test_size: float = 0.2) -> DataFrame:
     """Add ``split``: the first ``int(n * (1 - test_size))`` positions train, the rest test."""
-    n = df.agg(F.count(F.lit(1))).scalar()
-    cut = F.floor(n * F.lit(1.0 - test_size))
+    cut = F.floor(F.col("n_total") * F.lit(1.0 - test_size))
     return df.withColumn("split", F.when(F.col("position") < cut, "train").otherwise("test"))
 
 
@@ -80,47 +90,56 @@ def supervised_dataset(
     keep_position: bool = False,
 ) -> DataFrame:
     """Model table: features, forward return, direction label and a time-ordered split."""
-    df = forward_target(features, horizon).select("ticker", "date", *feature_names, "forward_return", "target")
-    df = complete_rows(df, [*feature_names, "forward_return"])
+    df = complete_model_rows(features, horizon, feature_names)
     out = time_split(with_position(df), test_size)
     cols = ["ticker", "date", *feature_names, "forward_return", "target", "split"]
     return out.select(*cols, "position") if keep_position else out.select(*cols)
 
 
-def fold_layout(dataset: DataFrame, n_splits: int = 5, train_size: float = 0.6, test_size: float = 0.1) -> DataFrame:
-    """Walk-forward folds as position ranges: ``fold, train_lo, n_train, test_lo, n_test``.
+def complete_model_rows(features: DataFrame, horizon: int = 1, feature_names: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Rows of the model table before numbering: features, forward return and label, none missing."""
+    df = forward_target(features, horizon).select("ticker", "date", *feature_names, "forward_return", "target")
+    return complete_rows(df, [*feature_names, "forward_return"])
+
+
+def fold_table(spark, n, n_splits: int = 5, train_size: float = 0.6, test_size: float = 0.1) -> DataFrame:
+    """Walk-forward folds as position ranges for ``n`` rows (a column or a number).
 
     Fold ``i`` starts at ``int(i * n * (1 - train_size - test_size) / n_splits)``
     in doubles, trains on ``int(n * train_size)`` positions and tests on the
     next ``int(n * test_size)``; folds stop at the first whose test part would
-    run past the last row.
+    run past the last row. Columns: ``fold, train_lo, n_train, test_lo, n_test``.
     """
-    spark = dataset.sparkSession
-    n = dataset.agg(F.count(F.lit(1))).scalar()
+    n = n if isinstance(n, Column) else F.lit(n)
     gap = 1.0 - train_size - test_size
     start = F.floor(F.col("id").cast("double") * n * F.lit(gap) / F.lit(float(n_splits)))
-    n_train = F.floor(n * F.lit(train_size))
-    n_test = F.floor(n * F.lit(test_size))
     folds = spark.range(n_splits).select(
         F.col("id").cast("int").alias("fold"),
         start.cast("bigint").alias("train_lo"),
-        n_train.cast("bigint").alias("n_train"),
-        n_test.cast("bigint").alias("n_test"),
+        F.floor(n * F.lit(train_size)).cast("bigint").alias("n_train"),
+        F.floor(n * F.lit(test_size)).cast("bigint").alias("n_test"),
         n.cast("bigint").alias("_n"),
     )
     folds = folds.withColumn("test_lo", F.col("train_lo") + F.col("n_train"))
     return folds.filter(F.col("test_lo") + F.col("n_test") - 1 <= F.col("_n") - 1).drop("_n")
 
 
+def fold_layout(dataset: DataFrame, n_splits: int = 5, train_size: float = 0.6, test_size: float = 0.1) -> DataFrame:
+    """Walk-forward folds of ``dataset`` (see :func:`fold_table`)."""
+    n = dataset.agg(F.count(F.lit(1))).scalar()
+    return fold_table(dataset.sparkSession, n, n_splits, train_size, test_size)
+
+
 def walk_forward_splits(dataset: DataFrame, n_splits: int = 5, train_size: float = 0.6, test_size: float = 0.1) -> DataFrame:
     """One row per fold with row counts and the first and last date of its train and test parts.
 
-    Dates at fold edges are looked up in the per-date offset table, so no row
-    of the dataset is numbered individually.
+    Only per-date row counts are needed: the fold edges are positions, and a
+    position falls on the date whose offset range contains it, so no row of
+    the dataset is numbered individually.
     """
-    folds = fold_layout(dataset, n_splits, train_size, test_size)
     offsets = date_offsets(dataset)
-
+    n = offsets.agg(F.max("n_total")).scalar()
+    folds = fold_table(dataset.sparkSession, n, n_splits, train_size, test_size)
     edges = folds.select(
         "fold",
         "n_train",

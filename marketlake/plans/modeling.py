@@ -50,7 +50,7 @@ def _stored_dataset(spark: SparkSession, root: str, keep_position: bool = False)
 
 def walk_forward_splits(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward folds with row counts and date spans."""
-    return datasets.walk_forward_splits(supervised_dataset(spark, root))
+    return datasets.walk_forward_splits(datasets.complete_model_rows(feature_panel(spark, root)))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:

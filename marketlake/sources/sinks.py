@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import fresh_folder
+from marketlake.sources import paths
 
 COMMITTED = "_SUCCESS"
 
@@ -55,24 +56,23 @@ def write_csv_file(df: DataFrame, path: str) -> str:
     return path
 
 
-def is_committed(path: str) -> bool:
-    return os.path.exists(os.path.join(path, COMMITTED))
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a dataset folder was written completely (its commit marker exists)."""
+    return paths.exists(spark, os.path.join(path, COMMITTED))
 
 
-def versions(base: str) -> list[str]:
+def versions(spark: SparkSession, base: str) -> list[str]:
     """Committed version folders under ``base``, oldest first (names sort by version)."""
-    if not os.path.isdir(base):
-        return []
-    names = sorted(n for n in os.listdir(base) if n.startswith("v") and is_committed(os.path.join(base, n)))
-    return [os.path.join(base, n) for n in names]
+    names = [n for n in paths.list_names(spark, base) if n.startswith("v")]
+    return [os.path.join(base, n) for n in names if is_committed(spark, os.path.join(base, n))]
 
 
 def version_path(base: str, number: int) -> str:
     return os.path.join(base, f"v{number:010d}")
 
 
-def latest_version(base: str) -> str | None:
-    v = versions(base)
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    v = versions(spark, base)
     return v[-1] if v else None
 
 

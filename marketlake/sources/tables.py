@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.sources import paths
+
 TABLES = (
     "broker_bars",
     "vendor_daily",
@@ -29,6 +31,6 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landed table; a missing dataset raises ``FileNotFoundError``."""
     path = table_path(root, name)
-    if "://" not in path and not os.path.exists(path):
+    if not paths.exists(spark, path):
         raise FileNotFoundError(f"dataset not found: {path}")
     return spark.read.parquet(path)

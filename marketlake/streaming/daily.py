@@ -24,7 +24,7 @@ from marketlake.operators import quality
 from marketlake.operators.cleaning import as_date
 from marketlake.plans import jobs
 from marketlake.sources import reference as ref
-from marketlake.sources import sinks
+from marketlake.sources import paths, sinks
 from marketlake.sources.tables import read_table
 from marketlake.streaming.landings import as_panel, read_keyed, run_upserts
 
@@ -52,7 +52,7 @@ def daily_validation_stream(spark: SparkSession, root: str, work: str, universe:
 
 def current_findings(spark: SparkSession, findings_table: str) -> DataFrame:
     """For each day, the findings of the latest batch that re-validated it."""
-    if not os.path.isdir(findings_table) or not os.listdir(findings_table):
+    if not any(n.startswith("batch=") for n in paths.list_names(spark, findings_table)):
         return spark.createDataFrame([], "date date, check string, severity string, ticker string, column_name string, n bigint")
     found = spark.read.parquet(findings_table).drop("batch")
     latest = F.max("batch_id").over(Window.partitionBy("date"))
@@ -71,7 +71,7 @@ def daily_update_stream(
     seed_root = os.path.join(work, "seed")
     production_root = os.path.join(work, "production")
     seed_production = os.path.join(seed_root, "production", "v0000000000")
-    if not sinks.is_committed(seed_production):
+    if not sinks.is_committed(spark, seed_production):
         seed = jobs.backfill(spark, root, universe, end=mark, as_of=mark, out_root=seed_root)
         if seed.stopped:
             return seed.output.limit(0)
@@ -93,7 +93,7 @@ def daily_update_stream(
         jobs.write_set(production, sinks.version_path(production_root, batch_id + 1))
 
     run_upserts(spark, root, work, on_batch)
-    latest = sinks.latest_version(production_root)
+    latest = sinks.latest_version(spark, production_root)
     if latest is None:
         return jobs.empty_production(stored).select(*jobs.PRODUCTION_COLUMNS)
     return spark.read.parquet(latest).drop("year").select(*jobs.PRODUCTION_COLUMNS)

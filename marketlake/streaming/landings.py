@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions import BAR_COLUMNS, nan_to_null
 from marketlake.sources.broker import landings, latest_landing
+from marketlake.sources import paths
 from marketlake.sources.tables import table_path
 
 STAMPED_COLUMNS = ["ticker", "date", "sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
@@ -35,7 +36,7 @@ def landing_stream(spark: SparkSession, root: str, name: str = "broker_bars", ma
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if paths.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -57,7 +58,7 @@ def write_delta(changed: DataFrame, table: str, batch_id: int) -> None:
 
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     """The keyed table: per (ticker, date) the row with the latest stamp over all deltas."""
-    if not os.path.isdir(table) or not any(n.startswith("batch=") for n in os.listdir(table)):
+    if not any(n.startswith("batch=") for n in paths.list_names(spark, table)):
         schema = (
             "ticker string, date date, sec_type string, open double, high double, low double, close double, "
             "volume double, fetched_at timestamp, request_id bigint"
