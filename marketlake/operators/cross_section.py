@@ -1,75 +1,27 @@
 """Cross-sectional ranking and long/short portfolio weights.
 
-Every measure here is a window over the instruments of one date
-(``partitionBy(date)``), so a panel is exchanged once on ``date`` and all
-ranks, buckets and leg sums come out of the same sort. Ranks are built from
-``rank()`` and counts, never from ``percent_rank`` or ``ntile``, whose tie and
-bucket rules differ.
+Ranks within a date are exact average ranks from
+:mod:`marketlake.operators.ranking`, which never sorts a whole date in one
+task, so a date holding a large share of the rows is still spread over many
+tasks. Per-date totals (row counts, rank mean and deviation, leg counts and
+sums) are aggregates with one row per date, broadcast back to the rows; their
+size is bounded by the calendar. Buckets use closed forms over ranks and
+counts, never ``percent_rank`` or ``ntile``, whose tie and bucket rules
+differ.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import TUESDAY, safe_div, weekday_is
+from marketlake.operators.ranking import average_ranks
 
 HOLDINGS_COLUMNS = ["ticker", "date", "signal_value", "rank", "quintile", "position", "w_eq", "z", "w_stdz"]
 RANK_WEIGHT_COLUMNS = ["ticker", "date", "signal_value", "pct_rank", "bucket", "w_eq", "w_rank"]
 
 
-def _by_date(time: str) -> Window:
-    return Window.partitionBy(time)
-
-
-def average_rank(signal: str, time: str = "date") -> Column:
-    """Ascending rank within the date; tied values share the average of their ranks.
-
-    ``rank()`` is the lowest rank of a tie and ``count(*)`` over the default
-    RANGE frame counts every row up to the last member of the tie.
-    """
-    ordered = Window.partitionBy(time).orderBy(signal)
-    return (F.rank().over(ordered) + F.count(F.lit(1)).over(ordered)) / F.lit(2.0)
-
-
-def quantile_bucket(signal: str, n_buckets: int = 5, time: str = "date") -> Column:
-    """Quintile 1..5 from interpolated quantile edges, as an integer.
-
-    With ``m`` the lowest rank of the value and ``n`` the date's row count the
-    bucket is ``max(1, ceil(5 (m - 1) / (n - 1)))``; a date with one row has
-    no bucket.
-    """
-    ordered = Window.partitionBy(time).orderBy(signal)
-    n = F.count(F.lit(1)).over(_by_date(time))
-    m = F.rank().over(ordered)
-    raw = F.ceil(F.lit(float(n_buckets)) * (m - 1) / (n - 1))
-    return F.when(n > 1, F.greatest(F.lit(1), raw).cast("int"))
-
-
-def leg_weight(is_long: Column, is_short: Column, value: Column, time: str = "date") -> Column:
-    """``+0.5 * value / sum(value on longs)`` on longs, ``-0.5 * value / sum(shorts)`` on shorts, else 0."""
-    w = _by_date(time)
-    long_sum = F.sum(F.when(is_long, value)).over(w)
-    short_sum = F.sum(F.when(is_short, value)).over(w)
-    return (
-        F.when(is_long, safe_div(F.lit(0.5) * value, long_sum))
-        .when(is_short, safe_div(F.lit(-0.5) * value, short_sum))
-        .otherwise(F.lit(0.0))
-    )
-
-
-def equal_leg_weight(is_long: Column, is_short: Column, time: str = "date") -> Column:
-    """``+0.5 / n_long`` on longs, ``-0.5 / n_short`` on shorts, else 0; an empty leg gets nothing."""
-    w = _by_date(time)
-    n_long = F.count_if(is_long).over(w)
-    n_short = F.count_if(is_short).over(w)
-    return (
-        F.when(is_long, F.lit(0.5) / n_long)
-        .when(is_short, F.lit(-0.5) / n_short)
-        .otherwise(F.lit(0.0))
-    )
-
-
 def portfolio_holdings(features: DataFrame, signal: str = "mom_21_252", time: str = "date") -> DataFrame:
     """Quintile long/short book per date with equal and z-score weights.
 
@@ -77,45 +29,69 @@ def portfolio_holdings(features: DataFrame, signal: str = "mom_21_252", time: st
     ``position`` is +1 in quintile 5 and -1 in quintile 1, ``z`` standardises
     the rank within the date (sample deviation) and both weightings put +0.5
     on the long leg and -0.5 on the short leg.
+
+    Ranks come from :func:`marketlake.operators.ranking.average_ranks`, so a
+    date holding most of the rows is still ranked by many tasks; per-date
+    totals are aggregates (one row per date, broadcast back).
     """
     df = features.filter(F.col(signal).isNotNull()).select("ticker", time, F.col(signal).alias("signal_value"))
-    ranked = df.select(
-        "*",
-        average_rank("signal_value", time).alias("rank"),
-        quantile_bucket("signal_value", 5, time).alias("quintile"),
+    ranked = average_ranks(df, [time], "signal_value")
+    per_date = ranked.groupBy(time).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.avg("rank").alias("_mean"),
+        F.stddev_samp("rank").alias("_sd"),
     )
-    w = _by_date(time)
-    positioned = ranked.select(
-        "*",
-        F.when(F.col("quintile") == 5, 1).when(F.col("quintile") == 1, -1).otherwise(0).alias("position"),
-        safe_div(F.col("rank") - F.avg("rank").over(w), F.stddev_samp("rank").over(w)).alias("z"),
+    raw = F.ceil(F.lit(5.0) * (F.col("min_rank") - 1) / (F.col("_n") - 1))
+    quintile = F.when(F.col("_n") > 1, F.greatest(F.lit(1), raw).cast("int"))
+    positioned = ranked.join(F.broadcast(per_date), time).select(
+        "ticker",
+        time,
+        "signal_value",
+        "rank",
+        quintile.alias("quintile"),
+        safe_div(F.col("rank") - F.col("_mean"), F.col("_sd")).alias("z"),
+    )
+    positioned = positioned.withColumn(
+        "position", F.when(F.col("quintile") == 5, 1).when(F.col("quintile") == 1, -1).otherwise(0)
     )
     is_long = F.col("position") == 1
     is_short = F.col("position") == -1
-    out = positioned.select(
+    legs = positioned.groupBy(time).agg(
+        F.count_if(is_long).alias("_n_long"),
+        F.count_if(is_short).alias("_n_short"),
+        F.sum(F.when(is_long, F.col("z"))).alias("_z_long"),
+        F.sum(F.when(is_short, F.col("z"))).alias("_z_short"),
+    )
+    out = positioned.join(F.broadcast(legs), time).select(
         "*",
-        equal_leg_weight(is_long, is_short, time).alias("w_eq"),
-        leg_weight(is_long, is_short, F.col("z"), time).alias("w_stdz"),
+        F.when(is_long, F.lit(0.5) / F.col("_n_long"))
+        .when(is_short, F.lit(-0.5) / F.col("_n_short"))
+        .otherwise(F.lit(0.0))
+        .alias("w_eq"),
+        F.when(is_long, safe_div(F.lit(0.5) * F.col("z"), F.col("_z_long")))
+        .when(is_short, safe_div(F.lit(-0.5) * F.col("z"), F.col("_z_short")))
+        .otherwise(F.lit(0.0))
+        .alias("w_stdz"),
     )
     return out.select(*HOLDINGS_COLUMNS)
 
 
-def pct_rank(signal: str, time: str = "date") -> Column:
-    """Average rank over the date's row count, in (0, 1]."""
-    return average_rank(signal, time) / F.count(F.lit(1)).over(_by_date(time))
-
-
 def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time: str = "date") -> DataFrame:
     """Tuesday book from percentile ranks in five equal-width buckets.
 
     Bucket edges span the smallest and largest percentile rank over all
     Tuesdays; bucket 4 is long and bucket 0 short. ``w_eq`` splits each leg
-    equally and ``w_rank`` in proportion to the percentile rank.
+    equally and ``w_rank`` in proportion to the percentile rank. Ranks and
+    per-date totals are computed as in :func:`portfolio_holdings`.
     """
     df = features.filter(weekday_is(time, TUESDAY) & F.col(signal).isNotNull()).select(
         "ticker", time, F.col(signal).alias("signal_value")
     )
-    ranked = df.select("*", pct_rank("signal_value", time).alias("pct_rank"))
+    ranked = average_ranks(df, [time], "signal_value")
+    per_date = ranked.groupBy(time).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = ranked.join(F.broadcast(per_date), time).select(
+        "ticker", time, "signal_value", (F.col("rank") / F.col("_n")).alias("pct_rank")
+    )
     lo = ranked.agg(F.min("pct_rank")).scalar()
     hi = ranked.agg(F.max("pct_rank")).scalar()
     raw = F.ceil(safe_div(F.lit(5.0) * (F.col("pct_rank") - lo), hi - lo)) - 1
@@ -123,9 +99,21 @@ def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time:
     bucketed = ranked.select("*", bucket.alias("bucket"))
     is_long = F.col("bucket") == 4
     is_short = F.col("bucket") == 0
-    out = bucketed.select(
+    legs = bucketed.groupBy(time).agg(
+        F.count_if(is_long).alias("_n_long"),
+        F.count_if(is_short).alias("_n_short"),
+        F.sum(F.when(is_long, F.col("pct_rank"))).alias("_p_long"),
+        F.sum(F.when(is_short, F.col("pct_rank"))).alias("_p_short"),
+    )
+    out = bucketed.join(F.broadcast(legs), time).select(
         "*",
-        equal_leg_weight(is_long, is_short, time).alias("w_eq"),
-        leg_weight(is_long, is_short, F.col("pct_rank"), time).alias("w_rank"),
+        F.when(is_long, F.lit(0.5) / F.col("_n_long"))
+        .when(is_short, F.lit(-0.5) / F.col("_n_short"))
+        .otherwise(F.lit(0.0))
+        .alias("w_eq"),
+        F.when(is_long, safe_div(F.lit(0.5) * F.col("pct_rank"), F.col("_p_long")))
+        .when(is_short, safe_div(F.lit(-0.5) * F.col("pct_rank"), F.col("_p_short")))
+        .otherwise(F.lit(0.0))
+        .alias("w_rank"),
     )
     return out.select(*RANK_WEIGHT_COLUMNS)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import cleaning, cross_section, features, strategy
 from marketlake.sources import broker
+from marketlake.session import fresh_folder
+from marketlake.sources import sinks
 from marketlake.sources.tables import read_table
 
 
@@ -42,14 +44,24 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_panel(process_prices(spark, root))
 
 
+def stored_feature_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The feature panel written once under the shared root and read back.
+
+    Cross-sectional jobs branch into several aggregates over the same rows;
+    reading them from a stored table keeps each branch a scan instead of a
+    recomputation of the panel from the landings.
+    """
+    return sinks.write_and_read(feature_panel(spark, root), fresh_folder(spark, "feature_panel"))
+
+
 def portfolio_holdings(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Daily quintile long/short book with equal and z-score weights."""
-    return cross_section.portfolio_holdings(feature_panel(spark, root), signal)
+    return cross_section.portfolio_holdings(stored_feature_panel(spark, root), signal)
 
 
 def rank_weight_portfolio(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Tuesday book from percentile-rank buckets with equal and rank-proportional weights."""
-    return cross_section.rank_weight_portfolio(feature_panel(spark, root), signal)
+    return cross_section.rank_weight_portfolio(stored_feature_panel(spark, root), signal)
 
 
 def weekly_ticker_returns(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
@@ -65,11 +77,11 @@ def long_short_backtest(
     signal_lag: int = 0,
 ) -> DataFrame:
     """Return, volatility and Sharpe of the weekly quintile strategy per weighting."""
-    return strategy.long_short_backtest(feature_panel(spark, root), signal, cost, signal_lag)
+    return strategy.long_short_backtest(stored_feature_panel(spark, root), signal, cost, signal_lag)
 
 
 def _weekly(spark: SparkSession, root: str) -> DataFrame:
-    positions = strategy.position_returns(feature_panel(spark, root))
+    positions = strategy.position_returns(stored_feature_panel(spark, root))
     return strategy.weekly_strategy_rows(positions)
 
 

@@ -131,3 +131,28 @@ def test_random_split_is_repeatable_and_sized(spark):
     assert a.exceptAll(b).count() == 0
     share = a.filter("split = 'test'").count() / 20000
     assert abs(share - 0.2) < 0.01
+
+
+def test_range_split_ranks_match_plain_ranks(spark):
+    from marketlake.operators import ranking
+
+    rng = random.Random(5)
+    rows = [(d, float(rng.randint(0, 300))) for d in range(3) for _ in range(400)] + [(3, 1.0)]
+    df = spark.createDataFrame(rows, "d int, v double")
+    split = ranking.average_ranks(df, ["d"], "v", n_ranges=7, rows_per_range=10)
+    plain = ranking.average_ranks(df, ["d"], "v")
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    for d in range(4):
+        vals = [v for dd, v in rows if dd == d]
+        want = sorted((v, sum(1 for w in vals if w < v) + (sum(1 for w in vals if w == v) + 1) / 2) for v in set(vals))
+        got = sorted({(r.v, r["rank"]) for r in split.filter(F.col("d") == d).collect()})
+        assert got == want
+
+
+def test_auc_split_into_ranges_is_still_exact(spark):
+    rng = random.Random(9)
+    rows = [(float(rng.randint(0, 200)), 1 if rng.random() < 0.4 else 0) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "score double, target int")
+    got = metrics.roc_auc(df, [], "score", n_ranges=9, rows_per_range=20).first().roc_auc
+    want = brute_auc([s for s, _ in rows], [y for _, y in rows])
+    assert math.isclose(got, want, rel_tol=1e-12)
