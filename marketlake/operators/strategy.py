@@ -52,6 +52,7 @@ def position_returns(
     signal: str = "mom_21_252",
     cost: float = DEFAULT_COST,
     signal_lag: int = 0,
+    by_ranges: bool = False,
 ) -> DataFrame:
     """Tuesday holdings rows with each scheme's weight, turnover and net return.
 
@@ -61,7 +62,7 @@ def position_returns(
     ``w_s``, ``turnover_s``, ``net_s``.
     """
     feats = lag_signal(features, signal, signal_lag)
-    holdings = portfolio_holdings(feats, signal).filter(weekday_is("date", TUESDAY))
+    holdings = portfolio_holdings(feats, signal, by_ranges=by_ranges).filter(weekday_is("date", TUESDAY))
     periods = weekly_ticker_returns(feats, signal).withColumnRenamed("period_start", "date")
     book = holdings.join(periods.select("ticker", "date", "period_ret"), ["ticker", "date"], "left")
     prev = Window.partitionBy("ticker").orderBy("date")
@@ -139,9 +140,10 @@ def long_short_backtest(
     signal: str = "mom_21_252",
     cost: float = DEFAULT_COST,
     signal_lag: int = 0,
+    by_ranges: bool = False,
 ) -> DataFrame:
     """Weekly quintile long/short backtest of any signal, summarised per weighting scheme."""
-    weekly = weekly_strategy_rows(position_returns(features, signal, cost, signal_lag), cost)
+    weekly = weekly_strategy_rows(position_returns(features, signal, cost, signal_lag, by_ranges), cost)
     return performance_summary(weekly)
 
 

@@ -7,10 +7,12 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, cross_section, features, strategy
-from marketlake.sources import broker
+from marketlake.operators.ranking import ROWS_PER_RANGE
 from marketlake.session import fresh_folder
+from marketlake.sources import broker
 from marketlake.sources import sinks
 from marketlake.sources.tables import read_table
 
@@ -47,21 +49,45 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
 def stored_feature_panel(spark: SparkSession, root: str) -> DataFrame:
     """The feature panel written once under the shared root and read back.
 
-    Cross-sectional jobs branch into several aggregates over the same rows;
-    reading them from a stored table keeps each branch a scan instead of a
-    recomputation of the panel from the landings.
+    Range-split cross-sections branch into several aggregates over the same
+    rows; reading them from a stored table keeps each branch a scan instead
+    of a recomputation of the panel from the landings.
     """
     return sinks.write_and_read(feature_panel(spark, root), fresh_folder(spark, "feature_panel"))
 
 
+def largest_date(spark: SparkSession, root: str) -> int:
+    """Most landings on any one trading day: an upper bound on a date's cross-section.
+
+    One partially aggregated pass over the bar-date column of the landings.
+    """
+    per_date = broker.landings(bars(spark, root)).groupBy("date").count()
+    return per_date.agg(F.max("count")).first()[0] or 0
+
+
+def cross_section_input(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+    """Feature panel and the ranking strategy for the cross-sections.
+
+    Dates whose cross-section stays under the range threshold are ranked with
+    one window sort per date over the lazy panel; larger dates switch to
+    range-split ranks over a stored panel.
+    """
+    by_ranges = largest_date(spark, root) > ROWS_PER_RANGE
+    if by_ranges:
+        return stored_feature_panel(spark, root), True
+    return feature_panel(spark, root), False
+
+
 def portfolio_holdings(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Daily quintile long/short book with equal and z-score weights."""
-    return cross_section.portfolio_holdings(stored_feature_panel(spark, root), signal)
+    feats, by_ranges = cross_section_input(spark, root)
+    return cross_section.portfolio_holdings(feats, signal, by_ranges=by_ranges)
 
 
 def rank_weight_portfolio(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Tuesday book from percentile-rank buckets with equal and rank-proportional weights."""
-    return cross_section.rank_weight_portfolio(stored_feature_panel(spark, root), signal)
+    feats, by_ranges = cross_section_input(spark, root)
+    return cross_section.rank_weight_portfolio(feats, signal, by_ranges=by_ranges)
 
 
 def weekly_ticker_returns(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
@@ -77,11 +103,13 @@ def long_short_backtest(
     signal_lag: int = 0,
 ) -> DataFrame:
     """Return, volatility and Sharpe of the weekly quintile strategy per weighting."""
-    return strategy.long_short_backtest(stored_feature_panel(spark, root), signal, cost, signal_lag)
+    feats, by_ranges = cross_section_input(spark, root)
+    return strategy.long_short_backtest(feats, signal, cost, signal_lag, by_ranges)
 
 
 def _weekly(spark: SparkSession, root: str) -> DataFrame:
-    positions = strategy.position_returns(stored_feature_panel(spark, root))
+    feats, by_ranges = cross_section_input(spark, root)
+    positions = strategy.position_returns(feats, by_ranges=by_ranges)
     return strategy.weekly_strategy_rows(positions)
 
 

@@ -202,3 +202,16 @@ def test_landing_parsing_and_latest_wins(spark):
     reversed_rows = spark.createDataFrame(list(reversed(rows)) * 3, schema)
     again = broker.normalize_broker_bars(reversed_rows)
     assert again.exceptAll(broker.normalize_broker_bars(bars)).count() == 0
+
+
+def test_both_cross_section_strategies_agree(spark, data_dir):
+    import os
+
+    from marketlake.plans import research
+
+    feats = research.feature_panel(spark, os.path.join(data_dir, "sf0.001"))
+    for build in (cross_section.portfolio_holdings, cross_section.rank_weight_portfolio):
+        by_window = build(feats)
+        by_ranges = build(feats, by_ranges=True)
+        assert by_window.count() > 0
+        assert by_window.exceptAll(by_ranges).count() == 0 and by_ranges.exceptAll(by_window).count() == 0
