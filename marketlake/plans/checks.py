@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import cleaning, profiling, quality
 from marketlake.operators.features import MODEL_FEATURES
 from marketlake.plans.research import bars, feature_panel, normalize_broker_bars, process_prices
-from marketlake.sources import broker
+from marketlake.sources import broker, sinks
 from marketlake.sources import reference as ref
 from marketlake.sources.tables import read_table
 
@@ -30,9 +30,12 @@ def backfill_input(spark: SparkSession, root: str, name: str = "broad", start="2
 
 
 def validate_backfill(spark: SparkSession, root: str, name: str = "broad", start="2020-01-02", end="2025-12-31") -> DataFrame:
-    """Findings on a universe's stitched history before cleaning."""
+    """Findings on a universe's stitched history before cleaning.
+
+    The stitched rows are stored once: the checks are several passes over them.
+    """
     rows, members = backfill_input(spark, root, name, start, end)
-    return quality.validate_backfill(rows, members)
+    return quality.validate_backfill(sinks.materialize(rows, "stitched_history"), members)
 
 
 def validate_daily(

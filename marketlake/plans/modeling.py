@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import datasets, metrics, models
 from marketlake.plans.research import feature_panel
-from marketlake.session import fresh_folder
 from marketlake.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -31,21 +30,13 @@ COMPARED_SETTINGS = [
 ]
 
 
-def materialize(df: DataFrame, purpose: str = "model_table") -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared root and return the stored copy.
-
-    Later passes read the stored rows, and their lineage starts at that table.
-    """
-    return sinks.write_and_read(df, fresh_folder(df.sparkSession, purpose))
-
-
 def supervised_dataset(spark: SparkSession, root: str, horizon: int = 1, test_size: float = 0.2) -> DataFrame:
     """Ten features, forward return, direction label and time-ordered train/test split."""
     return datasets.supervised_dataset(feature_panel(spark, root), horizon, test_size)
 
 
 def _stored_dataset(spark: SparkSession, root: str, keep_position: bool = False) -> DataFrame:
-    return materialize(datasets.supervised_dataset(feature_panel(spark, root), keep_position=keep_position))
+    return sinks.materialize(datasets.supervised_dataset(feature_panel(spark, root), keep_position=keep_position), "model_table")
 
 
 def walk_forward_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +61,7 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_classification_metrics(spark: SparkSession, root: str, score: str = "mom_1_21", threshold: float = 0.0) -> DataFrame:
     """A feature used as a direction classifier, measured per split."""
-    ds = supervised_dataset(spark, root)
+    ds = _stored_dataset(spark, root)
     pred = (F.col(score) > threshold).cast("int")
     return metrics.classification_metrics(ds, ["split"], score, pred)
 

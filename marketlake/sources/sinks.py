@@ -33,6 +33,16 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and return the stored copy.
+
+    Used where a plan branches into several passes over the same rows: each
+    pass then scans the stored table instead of recomputing it, and lineage
+    for recovery starts at that table.
+    """
+    return write_and_read(df, fresh_folder(df.sparkSession, purpose))
+
+
 def raw_dataset_path(root: str, name: str, run_date: dt.date | None = None) -> str:
     """Folder of a raw dataset stamped with its run date: ``<root>/raw/<name>_<YYYYMMDD>``."""
     run_date = run_date or dt.date.today()
