@@ -61,6 +61,37 @@ def vendor_panel(vendor: DataFrame, tickers=None, start="2023-01-01", end="2026-
 # ---------------------------------------------------------------- security-file extracts
 
 
+# Columns of a security-file CSV extract as delivered (upper-case headers), and their types after reading.
+CRSP_CSV_TYPES = {
+    "PERMNO": "bigint",
+    "date": "string",
+    "SHRCD": "bigint",
+    "EXCHCD": "bigint",
+    "SICCD": "string",
+    "TICKER": "string",
+    "COMNAM": "string",
+    "PRC": "double",
+    "VOL": "double",
+    "RET": "string",
+    "DLRET": "string",
+    "SHROUT": "double",
+}
+
+
+def read_security_csv(spark, paths: list[str]) -> DataFrame:
+    """Stack security-file CSV extracts into the landed table shape.
+
+    Every file is read with a header and all columns as text (no inference),
+    the twelve kept columns are selected and typed, the source file name is
+    kept in ``file_name``, and files are stacked by column name. Repeats
+    across files are kept.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
+    cols = {c.lower(): c for c in raw.columns}
+    picked = [F.col(cols[name.lower()]).cast(t).alias(name.lower()) for name, t in CRSP_CSV_TYPES.items()]
+    return raw.select(*picked, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"))
+
+
 def numeric_text(c: str):
     """The trimmed text as a double when it reads as a decimal number, else NULL."""
     t = F.trim(F.col(c))

@@ -161,3 +161,22 @@ def test_instrument_ids_ignore_repeats(spark, data_dir):
     once = broker.instrument_ids(bars)
     thrice = broker.instrument_ids(bars.unionByName(bars).unionByName(bars))
     assert once.exceptAll(thrice).count() == 0 and thrice.exceptAll(once).count() == 0
+
+
+def test_security_csv_extracts_round_trip(spark, data_dir, tmp_path):
+    from marketlake.sources import reference as ref
+
+    src = os.path.join(data_dir, "sf0.01")
+    table = spark.read.parquet(os.path.join(src, "crsp_daily.parquet"))
+    paths = []
+    for (name,) in table.select("file_name").distinct().collect():
+        part = table.filter(F.col("file_name") == name).drop("file_name")
+        upper = part.select(*[F.col(c).alias(c if c == "date" else c.upper()) for c in part.columns])
+        out = str(tmp_path / name.replace(".csv", ""))
+        upper.coalesce(1).write.option("header", True).csv(out)
+        paths.append(out)
+    stacked = ref.read_security_csv(spark, paths)
+    assert stacked.count() == table.count()
+    got = ref.crsp_clean(stacked)
+    want = ref.crsp_clean(table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
