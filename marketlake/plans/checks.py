@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, profiling, quality
 from marketlake.operators.features import MODEL_FEATURES
-from marketlake.plans.research import bars, feature_panel, normalize_broker_bars, process_prices
+from marketlake.plans.research import bars, cleaned_panel, feature_panel, normalize_broker_bars
 from marketlake.sources import broker, sinks
 from marketlake.sources import reference as ref
 from marketlake.sources.tables import read_table
@@ -62,7 +62,7 @@ def validate_time_range(
 
 def panel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows, instruments, date span and years of history of the cleaned panel."""
-    return profiling.panel_summary(process_prices(spark, root))
+    return profiling.panel_summary(cleaned_panel(spark, root))
 
 
 def observation_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from marketlake.sources import broker
 from marketlake.sources import sinks
 from marketlake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "broker_bars")
@@ -36,14 +40,27 @@ def conflicting_bars(spark: SparkSession, root: str) -> DataFrame:
     return broker.conflicting_bars(bars(spark, root))
 
 
-def process_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned panel of all instruments."""
+def cleaned_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned panel of all instruments, as a lazy plan."""
     return cleaning.process_prices(normalize_broker_bars(spark, root))
 
 
+def process_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned panel of all instruments, stored, with its cleaning counts logged.
+
+    The panel and the cleaned set are written once so that the counts of
+    removed repeats, filled values, dropped tickers and flagged rows come
+    from two small aggregates over stored rows.
+    """
+    panel = sinks.materialize(normalize_broker_bars(spark, root), "panel")
+    clean = sinks.materialize(cleaning.process_prices(panel), "clean_panel")
+    log.info("cleaning: %s", cleaning.cleaning_report(panel, clean))
+    return clean
+
+
 def feature_panel(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned panel with the fifteen rolling features."""
-    return features.feature_panel(process_prices(spark, root))
+    return features.feature_panel(cleaned_panel(spark, root))
 
 
 def stored_feature_panel(spark: SparkSession, root: str) -> DataFrame:

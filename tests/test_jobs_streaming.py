@@ -180,3 +180,13 @@ def test_security_csv_extracts_round_trip(spark, data_dir, tmp_path):
     got = ref.crsp_clean(stacked)
     want = ref.crsp_clean(table)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_process_prices_reports_its_counts(spark, data_dir, caplog):
+    import logging
+
+    caplog.set_level(logging.INFO, logger="marketlake.plans.research")
+    src = os.path.join(data_dir, "sf0.001")
+    clean = research.process_prices(spark, src)
+    assert clean.count() > 0
+    assert "removed_repeats" in caplog.text and "flagged_rows" in caplog.text
