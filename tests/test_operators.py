@@ -215,3 +215,23 @@ def test_both_cross_section_strategies_agree(spark, data_dir):
         by_ranges = build(feats, by_ranges=True)
         assert by_window.count() > 0
         assert by_window.exceptAll(by_ranges).count() == 0 and by_ranges.exceptAll(by_window).count() == 0
+
+
+def test_approximate_profiles_stay_within_their_bounds(spark, data_dir):
+    import os
+
+    from marketlake.plans import checks, research
+
+    root = os.path.join(data_dir, "sf0.01")
+    est = checks.approx_daily_breadth(spark, root)
+    exact = research.normalize_broker_bars(spark, root).groupBy("date").agg(F.count_distinct("ticker").alias("n"))
+    rows = est.join(exact, "date", "full").collect()
+    assert all(r.n_tickers_est is not None and r.n is not None for r in rows)
+    small = [abs(r.n_tickers_est - r.n) <= 2 for r in rows if r.n < 100]
+    large = [abs(r.n_tickers_est - r.n) <= 0.05 * r.n for r in rows if r.n >= 100]
+    assert all(small) and (not large or sum(large) >= 0.95 * len(large))
+    approx = {r.measure: r for r in checks.approx_observation_stats(spark, root).collect()}
+    exact_stats = {r.measure: r for r in checks.observation_stats(spark, root).collect()}
+    for m in ("present", "missing"):
+        for c in ("count", "mean", "std", "min", "max", "n_all_missing"):
+            assert approx[m][c] == exact_stats[m][c]
