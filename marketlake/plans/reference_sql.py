@@ -577,6 +577,30 @@ FROM pairs GROUP BY feature"""
 BACKFILL = f"""WITH {CLEAN_CTES.replace('FROM panel)', "FROM panel WHERE ticker IN (SELECT DISTINCT upper(trim(symbol)) FROM universe_members WHERE universe = 'broad') AND date BETWEEN DATE '2020-01-02' AND DATE '2025-12-31')")}
 SELECT ticker, date, open, high, low, close, volume, ret, outliers FROM clean"""
 
+DAILY_VALIDATION_STREAM = f"""WITH {PANEL_CTES}, {MEMBERS_CTE.format(universe='broad')},
+rows_in AS (SELECT * FROM panel WHERE ticker IN (SELECT ticker FROM members)),
+per_day AS (
+  SELECT date, count(DISTINCT ticker) AS n_tickers, (SELECT count(*) FROM members) AS e,
+    sum(CASE WHEN coalesce(open, high, low, close) IS NULL THEN 1 ELSE 0 END) AS n_all_null,
+    sum(CASE WHEN open < 0 THEN 1 ELSE 0 END) AS neg_open,
+    sum(CASE WHEN high < 0 THEN 1 ELSE 0 END) AS neg_high,
+    sum(CASE WHEN low < 0 THEN 1 ELSE 0 END) AS neg_low,
+    sum(CASE WHEN close < 0 THEN 1 ELSE 0 END) AS neg_close
+  FROM rows_in GROUP BY date
+),
+copies AS (SELECT ticker, date, count(*) AS c FROM rows_in GROUP BY ticker, date, open, high, low, close, volume)
+SELECT date, 'ticker_coverage' AS "check",
+  CASE WHEN 100 * n_tickers > 95 * e THEN 'ok' WHEN 100 * n_tickers > 80 * e THEN 'warning' ELSE 'critical' END AS severity,
+  CAST(NULL AS VARCHAR) AS ticker, CAST(NULL AS VARCHAR) AS column_name, CAST(n_tickers AS BIGINT) AS n
+FROM per_day
+UNION ALL SELECT date, 'negative_price', 'warning', NULL, 'open', CAST(neg_open AS BIGINT) FROM per_day WHERE neg_open > 0
+UNION ALL SELECT date, 'negative_price', 'warning', NULL, 'high', CAST(neg_high AS BIGINT) FROM per_day WHERE neg_high > 0
+UNION ALL SELECT date, 'negative_price', 'warning', NULL, 'low', CAST(neg_low AS BIGINT) FROM per_day WHERE neg_low > 0
+UNION ALL SELECT date, 'negative_price', 'warning', NULL, 'close', CAST(neg_close AS BIGINT) FROM per_day WHERE neg_close > 0
+UNION ALL SELECT date, 'all_null_rows', 'warning', NULL, NULL, CAST(n_all_null AS BIGINT) FROM per_day WHERE n_all_null > 0
+UNION ALL SELECT date, 'duplicate', 'warning', ticker, NULL, CAST(sum(c - 1) AS BIGINT) FROM copies
+  GROUP BY date, ticker HAVING sum(c - 1) > 0"""
+
 QUERIES = {
     "normalize_broker_bars": NORMALIZE_BROKER_BARS,
     "instrument_ids": INSTRUMENT_IDS,
@@ -617,6 +641,7 @@ QUERIES = {
     "feature_correlation": FEATURE_CORRELATION,
     "backfill": BACKFILL,
     "bars_upsert_stream": NORMALIZE_BROKER_BARS,
+    "daily_validation_stream": DAILY_VALIDATION_STREAM,
 }
 
 

@@ -48,6 +48,7 @@ JOBS = {
     "feature_correlation": checks.feature_correlation,
     "backfill": jobs.backfill_query,
     "bars_upsert_stream": streams.bars_upsert_stream,
+    "daily_validation_stream": streams.daily_validation_stream,
 }
 
 # Queries checked on the odd tables too (nulls, repeated rows, repeated keys).
@@ -68,6 +69,7 @@ ODD = [
     "constituents_export",
     "supervised_dataset",
     "signal_classification_metrics",
+    "daily_validation_stream",
 ]
 
 
