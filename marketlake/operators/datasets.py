@@ -76,12 +76,35 @@ def with_position(df: DataFrame, key: str = "ticker", time: str = "date") -> Dat
     )
 
 
-def time_split(df: DataFrame, test_size: float = 0.2) -> DataFrame:
-    """Add ``split``: the first ``int(n * (1 - test_size))`` positions train, the rest test."""
+def split_by_position(df: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Add ``split`` from ``position`` and ``n_total``: the first ``int(n * (1 - test_size))`` rows train."""
     cut = F.floor(F.col("n_total") * F.lit(1.0 - test_size))
     return df.withColumn("split", F.when(F.col("position") < cut, "train").otherwise("test"))
 
 
+def time_split(df: DataFrame, test_size: float = 0.2, key: str = "ticker", time: str = "date") -> DataFrame:
+    """Add ``split``: the first ``int(n * (1 - test_size))`` rows in ``(date, ticker)`` order train.
+
+    Only the one date that straddles the cut needs its rows ordered by
+    ticker; every other date is wholly train or wholly test, decided from
+    per-date counts (one row per trading day, broadcast). So the rows are
+    not shuffled by date at all, and no date is sorted except the cut date.
+    """
+    offsets = date_offsets(df, time)
+    cut = F.floor(F.col("n_total") * F.lit(1.0 - test_size))
+    tagged = df.join(F.broadcast(offsets), time)
+    whole_train = F.col("offset") + F.col("n_rows") <= cut
+    whole_test = F.col("offset") >= cut
+    settled = tagged.filter(whole_train | whole_test).withColumn(
+        "split", F.when(whole_train, "train").otherwise("test")
+    )
+    within = F.row_number().over(Window.partitionBy(time).orderBy(key)) - 1
+    straddling = tagged.filter(~(whole_train | whole_test)).withColumn(
+        "split", F.when(F.col("offset") + within < cut, "train").otherwise("test")
+    )
+    return settled.unionByName(straddling).select(*df.columns, "split")
+
+
 def supervised_dataset(
     features: DataFrame,
     horizon: int = 1,
@@ -91,9 +114,10 @@ def supervised_dataset(
 ) -> DataFrame:
     """Model table: features, forward return, direction label and a time-ordered split."""
     df = complete_model_rows(features, horizon, feature_names)
-    out = time_split(with_position(df), test_size)
     cols = ["ticker", "date", *feature_names, "forward_return", "target", "split"]
-    return out.select(*cols, "position") if keep_position else out.select(*cols)
+    if keep_position:
+        return split_by_position(with_position(df), test_size).select(*cols, "position")
+    return time_split(df, test_size).select(*cols)
 
 
 def complete_model_rows(features: DataFrame, horizon: int = 1, feature_names: list[str] = MODEL_FEATURES) -> DataFrame:

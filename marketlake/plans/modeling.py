@@ -31,8 +31,13 @@ COMPARED_SETTINGS = [
 
 
 def supervised_dataset(spark: SparkSession, root: str, horizon: int = 1, test_size: float = 0.2) -> DataFrame:
-    """Ten features, forward return, direction label and time-ordered train/test split."""
-    return datasets.supervised_dataset(feature_panel(spark, root), horizon, test_size)
+    """Ten features, forward return, direction label and time-ordered train/test split.
+
+    The complete rows are stored once; the split then reads them twice (per-date
+    counts, then the rows) instead of recomputing the feature panel.
+    """
+    rows = sinks.materialize(datasets.complete_model_rows(feature_panel(spark, root), horizon), "model_rows")
+    return datasets.time_split(rows, test_size)
 
 
 def _stored_dataset(spark: SparkSession, root: str, keep_position: bool = False) -> DataFrame:

@@ -235,3 +235,15 @@ def test_approximate_profiles_stay_within_their_bounds(spark, data_dir):
     for m in ("present", "missing"):
         for c in ("count", "mean", "std", "min", "max", "n_all_missing"):
             assert approx[m][c] == exact_stats[m][c]
+
+
+@pytest.mark.parametrize("test_size", [0.2, 0.5, 0.25])
+def test_time_split_matches_numbered_split(spark, test_size):
+    # Two tickers a day for four days: a test size of 0.5 or 0.25 cuts exactly between dates.
+    rows = [(t, day(d)) for d in range(4) for t in ("A", "B")] + [("C", day(1))]
+    df = spark.createDataFrame(rows, "ticker string, date date")
+    fast = datasets.time_split(df, test_size)
+    numbered = datasets.split_by_position(datasets.with_position(df), test_size).select("ticker", "date", "split")
+    assert fast.exceptAll(numbered).count() == 0 and numbered.exceptAll(fast).count() == 0
+    n_train = fast.filter("split = 'train'").count()
+    assert n_train == int(len(rows) * (1 - test_size))
