@@ -76,6 +76,35 @@ def with_position(df: DataFrame, key: str = "ticker", time: str = "date") -> Dat
     )
 
 
+def with_boundary_position(df: DataFrame, boundaries: list[int], key: str = "ticker", time: str = "date") -> DataFrame:
+    """Add ``position`` exact wherever it decides a side of one of ``boundaries``.
+
+    A boundary ``b`` splits positions into ``< b`` and ``>= b``. Dates that no
+    boundary cuts through lie wholly on one side of every boundary, so each
+    of their rows gets the date's first position; only the few dates a
+    boundary cuts through are ordered by ticker. Comparisons of ``position``
+    with any boundary therefore equal those of the exact row number, without
+    shuffling all rows by date.
+    """
+    offsets = date_offsets(df, time)
+    cut = F.lit(False)
+    for b in boundaries:
+        cut = cut | ((F.col("offset") < F.lit(b)) & (F.lit(b) < F.col("offset") + F.col("n_rows")))
+    tagged = df.join(F.broadcast(offsets.select(time, "offset", "n_rows", cut.alias("_cut"))), time)
+    settled = tagged.filter(~F.col("_cut")).withColumn("position", F.col("offset"))
+    within = F.row_number().over(Window.partitionBy(time).orderBy(key)) - 1
+    ordered = tagged.filter(F.col("_cut")).withColumn("position", F.col("offset") + within)
+    return settled.unionByName(ordered).select(*df.columns, "position")
+
+
+def fold_boundaries(folds: list) -> list[int]:
+    """Positions where fold parts start or end, from collected fold rows (a handful of numbers)."""
+    out = set()
+    for f in folds:
+        out |= {int(f["train_lo"]), int(f["test_lo"]), int(f["test_lo"] + f["n_test"])}
+    return sorted(out)
+
+
 def split_by_position(df: DataFrame, test_size: float = 0.2) -> DataFrame:
     """Add ``split`` from ``position`` and ``n_total``: the first ``int(n * (1 - test_size))`` rows train."""
     cut = F.floor(F.col("n_total") * F.lit(1.0 - test_size))

@@ -40,8 +40,8 @@ def supervised_dataset(spark: SparkSession, root: str, horizon: int = 1, test_si
     return datasets.time_split(rows, test_size)
 
 
-def _stored_dataset(spark: SparkSession, root: str, keep_position: bool = False) -> DataFrame:
-    return sinks.materialize(datasets.supervised_dataset(feature_panel(spark, root), keep_position=keep_position), "model_table")
+def _stored_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.materialize(supervised_dataset(spark, root), "model_table")
 
 
 def walk_forward_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -145,10 +145,12 @@ def walk_forward_eval(spark: SparkSession, root: str, make_model=models.logistic
 
     Each fold's scaler and model see only that fold's training rows. Fold
     boundaries are a few numbers, so the refits are a loop on the driver; the
-    rows themselves stay in Spark.
+    rows themselves stay in Spark, and only the dates a fold boundary cuts
+    through are ordered row by row.
     """
-    ds = _stored_dataset(spark, root, keep_position=True)
-    folds = datasets.fold_layout(ds).collect()
+    rows = sinks.materialize(datasets.complete_model_rows(feature_panel(spark, root)), "model_rows")
+    folds = datasets.fold_layout(rows).collect()
+    ds = sinks.materialize(datasets.with_boundary_position(rows, datasets.fold_boundaries(folds)), "fold_rows")
     scored = []
     for f in folds:
         pos = F.col("position")

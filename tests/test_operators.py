@@ -247,3 +247,14 @@ def test_time_split_matches_numbered_split(spark, test_size):
     assert fast.exceptAll(numbered).count() == 0 and numbered.exceptAll(fast).count() == 0
     n_train = fast.filter("split = 'train'").count()
     assert n_train == int(len(rows) * (1 - test_size))
+
+
+def test_boundary_positions_decide_like_exact_positions(spark):
+    rows = [(t, day(d)) for d in range(6) for t in ("A", "B", "C")][:-1]
+    df = spark.createDataFrame(rows, "ticker string, date date")
+    exact = {(r.ticker, r.date): r.position for r in datasets.with_position(df).collect()}
+    bounds = [0, 4, 9, 13, 17]
+    got = {(r.ticker, r.date): r.position for r in datasets.with_boundary_position(df, bounds).collect()}
+    assert got.keys() == exact.keys()
+    for k, p in exact.items():
+        assert all((p < b) == (got[k] < b) for b in bounds)
