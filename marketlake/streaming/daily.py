@@ -40,9 +40,12 @@ def daily_validation_stream(spark: SparkSession, root: str, work: str, universe:
     findings_table = os.path.join(work, "findings")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        touched = ref.equity_universe(changed, members).select("date").distinct()
-        rows = ref.equity_universe(as_panel(read_keyed(spark, table)), members)
-        rows = rows.join(F.broadcast(touched), "date", "left_semi")
+        # The days a batch touches are bounded by the calendar; filtering on them
+        # lets the keyed table be read only for those days.
+        touched = [r[0] for r in ref.equity_universe(changed, members).select("date").distinct().collect()]
+        if not touched:
+            return
+        rows = ref.equity_universe(as_panel(read_keyed(spark, table, F.col("date").isin(touched))), members)
         found = quality.per_day_findings(rows, members).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         found.write.mode("overwrite").parquet(os.path.join(findings_table, f"batch={batch_id:012d}"))
 
@@ -84,8 +87,8 @@ def daily_update_stream(
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         if already:
             return
-        keyed = ref.equity_universe(as_panel(read_keyed(spark, table)), members)
-        new = keyed.filter((F.col("date") > F.lit(last)) & (F.col("date") <= as_date(as_of)))
+        window = (F.col("date") > F.lit(last)) & (F.col("date") <= as_date(as_of))
+        new = ref.equity_universe(as_panel(read_keyed(spark, table, window)), members)
         production, findings = jobs.daily_step(stored, new, members, as_of, last)
         if production is None:
             log.warning("batch %d skipped: critical findings on its new rows", batch_id)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketlake.functions import BAR_COLUMNS, nan_to_null
 from marketlake.sources.broker import landings, latest_landing
@@ -56,8 +56,13 @@ def write_delta(changed: DataFrame, table: str, batch_id: int) -> None:
     changed.select(*STAMPED_COLUMNS).write.mode("overwrite").parquet(delta_path(table, batch_id))
 
 
-def read_keyed(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table: per (ticker, date) the row with the latest stamp over all deltas."""
+def read_keyed(spark: SparkSession, table: str, where: Column | None = None) -> DataFrame:
+    """The keyed table: per (ticker, date) the row with the latest stamp over all deltas.
+
+    ``where`` (a condition on ``date`` or ``ticker``) is applied to the deltas
+    before they are combined, so it reaches the Parquet reader and only the
+    matching keys are aggregated.
+    """
     if not any(n.startswith("batch=") for n in paths.list_names(spark, table)):
         schema = (
             "ticker string, date date, sec_type string, open double, high double, low double, close double, "
@@ -65,6 +70,8 @@ def read_keyed(spark: SparkSession, table: str) -> DataFrame:
         )
         return spark.createDataFrame([], schema)
     deltas = spark.read.parquet(table).drop("batch")
+    if where is not None:
+        deltas = deltas.filter(where)
     return latest_landing(deltas, ["ticker", "date"], ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"])
 
 
