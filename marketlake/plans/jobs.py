@@ -50,9 +50,22 @@ def _empty(spark: SparkSession, columns: list[str], like: DataFrame) -> DataFram
 
 
 def write_set(df: DataFrame, path: str) -> DataFrame:
-    """Write a price set partitioned by year and return it read back, without the year column."""
-    sinks.write_parquet(df.withColumn("year", F.year("date")), path, partition_by=["year"])
-    return df.sparkSession.read.parquet(path).drop("year")
+    """Write a price set partitioned by year and return it read back, without the year column.
+
+    Rows are sorted by ticker and date within each task before writing, so
+    Parquet row groups carry tight ticker ranges and later reads of a few
+    instruments skip most of each file.
+    """
+    ordered = df.withColumn("year", F.year("date")).sortWithinPartitions("year", "ticker", "date")
+    sinks.write_parquet(ordered, path, partition_by=["year"])
+    return read_set(df.sparkSession, path, df.columns)
+
+
+def read_set(spark: SparkSession, path: str, columns: list[str] = STORED_COLUMNS) -> DataFrame:
+    """Load a stored price set, keeping ``columns``; a missing set raises ``FileNotFoundError``."""
+    if not sinks.is_committed(spark, path):
+        raise FileNotFoundError(f"no stored set at {path}")
+    return spark.read.parquet(path).select(*columns)
 
 
 def universe_rows(spark: SparkSession, root: str, universe: str, start=None, end=None) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +152,7 @@ def daily_update(
         if seed.stopped:
             return JobResult(seed.output.limit(0), seed.findings, stopped=True)
         stored_path = seed.paths["production"]
-    stored = spark.read.parquet(stored_path).drop("year").select(*STORED_COLUMNS)
+    stored = read_set(spark, stored_path)
     if not stored.filter(F.col("date") == as_date(as_of)).isEmpty():
         log.info("daily update: %s already stored, nothing to do", as_of)
         return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), None)

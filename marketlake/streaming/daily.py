@@ -78,7 +78,7 @@ def daily_update_stream(
         seed = jobs.backfill(spark, root, universe, end=mark, as_of=mark, out_root=seed_root)
         if seed.stopped:
             return seed.output.limit(0)
-    stored = spark.read.parquet(seed_production).drop("year").select(*jobs.STORED_COLUMNS)
+    stored = jobs.read_set(spark, seed_production)
     members = ref.universe_members(read_table(spark, root, "universe_members"), universe)
     already = not stored.filter(F.col("date") == as_date(as_of)).isEmpty()
     last = stored.agg(F.max("date")).first()[0]
@@ -99,4 +99,4 @@ def daily_update_stream(
     latest = sinks.latest_version(spark, production_root)
     if latest is None:
         return jobs.empty_production(stored).select(*jobs.PRODUCTION_COLUMNS)
-    return spark.read.parquet(latest).drop("year").select(*jobs.PRODUCTION_COLUMNS)
+    return jobs.read_set(spark, latest, jobs.PRODUCTION_COLUMNS)

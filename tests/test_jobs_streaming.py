@@ -190,3 +190,8 @@ def test_process_prices_reports_its_counts(spark, data_dir, caplog):
     clean = research.process_prices(spark, src)
     assert clean.count() > 0
     assert "removed_repeats" in caplog.text and "flagged_rows" in caplog.text
+
+
+def test_reading_a_missing_stored_set_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.read_set(spark, str(tmp_path / "nothing-here"))
