@@ -19,10 +19,11 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.functions import BAR_COLUMNS, nan_to_null
 from marketlake.sources.broker import landings, latest_landing
-from marketlake.sources import paths
+from marketlake.sources import paths, sinks
 from marketlake.sources.tables import table_path
 
 STAMPED_COLUMNS = ["ticker", "date", "sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
@@ -56,23 +57,53 @@ def write_delta(changed: DataFrame, table: str, batch_id: int) -> None:
     changed.select(*STAMPED_COLUMNS).write.mode("overwrite").parquet(delta_path(table, batch_id))
 
 
+def _empty_keyed(spark: SparkSession) -> DataFrame:
+    schema = (
+        "ticker string, date date, sec_type string, open double, high double, low double, close double, "
+        "volume double, fetched_at timestamp, request_id bigint"
+    )
+    return spark.createDataFrame([], schema)
+
+
+def base_folder(table: str) -> str:
+    """Where compacted snapshots of the keyed table live, one committed version per compaction."""
+    return table + "_base"
+
+
 def read_keyed(spark: SparkSession, table: str, where: Column | None = None) -> DataFrame:
-    """The keyed table: per (ticker, date) the row with the latest stamp over all deltas.
+    """The keyed table: per (ticker, date) the row with the latest stamp.
 
-    ``where`` (a condition on ``date`` or ``ticker``) is applied to the deltas
-    before they are combined, so it reaches the Parquet reader and only the
-    matching keys are aggregated.
+    Rows come from the latest compacted snapshot, if any, and the deltas of
+    later batches (older deltas are pruned by their ``batch`` folder).
+    ``where`` (a condition on ``date`` or ``ticker``) is applied before the
+    rows are combined, so it reaches the Parquet reader and only matching
+    keys are aggregated.
     """
-    if not any(n.startswith("batch=") for n in paths.list_names(spark, table)):
-        schema = (
-            "ticker string, date date, sec_type string, open double, high double, low double, close double, "
-            "volume double, fetched_at timestamp, request_id bigint"
-        )
-        return spark.createDataFrame([], schema)
-    deltas = spark.read.parquet(table).drop("batch")
+    parts = []
+    base = sinks.latest_version(spark, base_folder(table))
+    after = -1
+    if base is not None:
+        after = int(os.path.basename(base)[1:])
+        parts.append(spark.read.parquet(base).select(*STAMPED_COLUMNS))
+    if any(n.startswith("batch=") for n in paths.list_names(spark, table)):
+        deltas = spark.read.parquet(table)
+        parts.append(deltas.filter(F.col("batch") > after).select(*STAMPED_COLUMNS))
+    if not parts:
+        return _empty_keyed(spark)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if where is not None:
-        deltas = deltas.filter(where)
-    return latest_landing(deltas, ["ticker", "date"], ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"])
+        rows = rows.filter(where)
+    return latest_landing(rows, ["ticker", "date"], ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"])
+
+
+def compact(spark: SparkSession, table: str, batch_id: int) -> str:
+    """Write the keyed table as of ``batch_id`` as a snapshot, so reads skip the deltas it covers.
+
+    Rerunning a compaction for the same batch rewrites the same version.
+    """
+    path = sinks.version_path(base_folder(table), batch_id)
+    read_keyed(spark, table).select(*STAMPED_COLUMNS).write.mode("overwrite").parquet(path)
+    return path
 
 
 def as_panel(keyed: DataFrame) -> DataFrame:
@@ -86,17 +117,22 @@ def run_upserts(
     work: str,
     on_batch: Callable[[DataFrame, int], None] | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> str:
     """Consume all available landings into the keyed table under ``work``; returns the table folder.
 
     ``on_batch(changed, batch_id)`` runs after each batch's delta is written,
-    with the batch's changed keys, for jobs that react to new bars.
+    with the batch's changed keys, for jobs that react to new bars. Every
+    ``compact_every`` batches the table is compacted into a snapshot, which
+    bounds the deltas a read has to combine.
     """
     table = os.path.join(work, "bars")
     checkpoint = os.path.join(work, "checkpoint")
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         write_delta(changed, table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, table, batch_id)
         if on_batch is not None:
             on_batch(spark.read.parquet(delta_path(table, batch_id)), batch_id)
 

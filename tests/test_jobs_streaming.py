@@ -43,17 +43,18 @@ def test_upserts_in_pieces_survive_a_restart(spark, data_dir, tmp_path):
     work = str(tmp_path / "work")
     for p in staged[:2]:
         shutil.copy(p, bars_dir)
-    landings.run_upserts(spark, root, work, max_files_per_trigger=1)
+    landings.run_upserts(spark, root, work, max_files_per_trigger=1, compact_every=3)
     for p in staged[2:]:
         shutil.copy(p, bars_dir)
-    table = landings.run_upserts(spark, root, work, max_files_per_trigger=1)
+    table = landings.run_upserts(spark, root, work, max_files_per_trigger=1, compact_every=3)
+    assert os.path.isdir(os.path.join(landings.base_folder(table), "v0000000002"))
     assert len([n for n in os.listdir(table) if n.startswith("batch=")]) == 4
     got = landings.as_panel(landings.read_keyed(spark, table))
     want = research.normalize_broker_bars(spark, src)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # A trigger with nothing new changes nothing.
-    landings.run_upserts(spark, root, work, max_files_per_trigger=1)
+    landings.run_upserts(spark, root, work, max_files_per_trigger=1, compact_every=3)
     assert len([n for n in os.listdir(table) if n.startswith("batch=")]) == 4
 
 
