@@ -70,6 +70,11 @@ ODD = [
     "supervised_dataset",
     "signal_classification_metrics",
     "daily_validation_stream",
+    "backfill",
+    "validate_daily",
+    "rank_weight_portfolio",
+    "weekly_ticker_returns",
+    "bars_upsert_stream",
 ]
 
 
