@@ -196,3 +196,15 @@ def test_process_prices_reports_its_counts(spark, data_dir, caplog):
 def test_reading_a_missing_stored_set_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.read_set(spark, str(tmp_path / "nothing-here"))
+
+
+def test_only_committed_versions_are_read(spark, tmp_path):
+    from marketlake.sources import sinks
+
+    base = str(tmp_path / "sets")
+    spark.range(3).write.parquet(sinks.version_path(base, 1))
+    os.makedirs(sinks.version_path(base, 2))  # a version whose write never finished
+    assert sinks.latest_version(spark, base) == sinks.version_path(base, 1)
+    spark.range(5).write.parquet(sinks.version_path(base, 3))
+    assert sinks.latest_version(spark, base) == sinks.version_path(base, 3)
+    assert sinks.latest_version(spark, str(tmp_path / "none")) is None

@@ -258,3 +258,33 @@ def test_boundary_positions_decide_like_exact_positions(spark):
     assert got.keys() == exact.keys()
     for k, p in exact.items():
         assert all((p < b) == (got[k] < b) for b in bounds)
+
+
+def test_every_backfill_check_fires_on_a_faulty_panel(spark):
+    # Made-up faulty panel: a tripled close, a short history, a negative price, an all-null ticker and a repeat.
+    good = [("GOOD", day(i), 10.0, 10.0, 10.0, 10.0, 1.0) for i in range(10)]
+    jump = [("JUMP", day(i), 10.0, 10.0, 10.0, 30.0 if i == 5 else 10.0, 1.0) for i in range(10)]
+    short = [("SHORT", day(i), 10.0, 10.0, 10.0, 10.0, 1.0) for i in range(2)]
+    neg = [("NEG", day(i), 10.0, 10.0, -1.0 if i == 3 else 10.0, 10.0, 1.0) for i in range(10)]
+    empty = [("EMPTY", day(i), None, None, None, None, 1.0) for i in range(10)]
+    repeat = [("GOOD", day(0), 10.0, 10.0, 10.0, 10.0, 1.0)]
+    df = spark.createDataFrame(good + jump + short + neg + empty + repeat, PANEL_SCHEMA)
+    members = spark.createDataFrame([(t,) for t in ["GOOD", "JUMP", "SHORT", "NEG", "EMPTY", "GONE"]], "ticker string")
+    found = {(f.check, f.ticker, f.column_name): f.n for f in quality.validate_backfill(df, members).collect()}
+    assert ("missing_ticker", "GONE", None) in found
+    assert found[("negative_price", None, "low")] == 1
+    assert ("all_null_ticker", "EMPTY", None) in found
+    assert found[("low_coverage", "SHORT", None)] == 2
+    assert found[("duplicate", "GOOD", None)] == 1
+    assert found[("outlier", "JUMP", None)] == 2
+    quiet = quality.validate_backfill(spark.createDataFrame(good, PANEL_SCHEMA), members.filter("ticker = 'GOOD'"))
+    assert quiet.count() == 0
+
+
+def test_daily_checks_fire_and_stay_quiet(spark):
+    members = spark.createDataFrame([(t,) for t in ["A", "B"]], "ticker string")
+    rows = [("A", day(1), 1.0, 1.0, 1.0, 1.0, 1.0), ("B", day(1), None, None, None, None, 1.0)]
+    found = {(f.check, f.severity): f.n for f in quality.validate_daily(spark.createDataFrame(rows, PANEL_SCHEMA), members, day(1)).collect()}
+    assert found == {("ticker_coverage", "ok"): 2, ("all_null_rows", "warning"): 1}
+    late = quality.validate_daily(spark.createDataFrame(rows[:1], PANEL_SCHEMA), members, day(2)).collect()
+    assert {(f.check, f.severity) for f in late} == {("ticker_coverage", "critical"), ("expected_date", "critical")}
