@@ -288,3 +288,14 @@ def test_daily_checks_fire_and_stay_quiet(spark):
     assert found == {("ticker_coverage", "ok"): 2, ("all_null_rows", "warning"): 1}
     late = quality.validate_daily(spark.createDataFrame(rows[:1], PANEL_SCHEMA), members, day(2)).collect()
     assert {(f.check, f.severity) for f in late} == {("ticker_coverage", "critical"), ("expected_date", "critical")}
+
+
+def test_intraday_bars_use_the_same_operators(spark):
+    # Made-up five-minute bars: the time column holds timestamps instead of days.
+    start = dt.datetime(2024, 1, 2, 9, 30)
+    rows = [("AAA", start + dt.timedelta(minutes=5 * i), 10.0 + i, 10.5 + i, 9.5 + i, 10.0 + i, 100.0) for i in range(30)]
+    bars = spark.createDataFrame(rows, "ticker string, date timestamp_ntz, open double, high double, low double, close double, volume double")
+    out = features.feature_panel(cleaning.process_prices(bars)).orderBy("date").collect()
+    assert len(out) == 30
+    assert out[21].ma_21d == sum(10.0 + i for i in range(1, 22)) / 21
+    assert math.isclose(out[5].mom_5d, (15.0 / 10.0) - 1)
