@@ -82,16 +82,18 @@ def largest_date(spark: SparkSession, root: str) -> int:
     return per_date.agg(F.max("count")).first()[0] or 0
 
 
-def cross_section_input(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
+def cross_section_input(spark: SparkSession, root: str, branches: bool = False) -> tuple[DataFrame, bool]:
     """Feature panel and the ranking strategy for the cross-sections.
 
     Dates whose cross-section stays under the range threshold are ranked with
-    one window sort per date over the lazy panel; larger dates switch to
-    range-split ranks over a stored panel.
+    one window sort per date; larger dates switch to range-split ranks. The
+    panel is stored first whenever the job reads it more than once (range
+    splits, global bucket edges, holdings joined with holding periods), so
+    each reader scans it instead of recomputing it from the landings.
     """
     by_ranges = largest_date(spark, root) > ROWS_PER_RANGE
-    if by_ranges:
-        return stored_feature_panel(spark, root), True
+    if by_ranges or branches:
+        return stored_feature_panel(spark, root), by_ranges
     return feature_panel(spark, root), False
 
 
@@ -103,7 +105,7 @@ def portfolio_holdings(spark: SparkSession, root: str, signal: str = "mom_21_252
 
 def rank_weight_portfolio(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Tuesday book from percentile-rank buckets with equal and rank-proportional weights."""
-    feats, by_ranges = cross_section_input(spark, root)
+    feats, by_ranges = cross_section_input(spark, root, branches=True)
     return cross_section.rank_weight_portfolio(feats, signal, by_ranges=by_ranges)
 
 
@@ -120,12 +122,12 @@ def long_short_backtest(
     signal_lag: int = 0,
 ) -> DataFrame:
     """Return, volatility and Sharpe of the weekly quintile strategy per weighting."""
-    feats, by_ranges = cross_section_input(spark, root)
+    feats, by_ranges = cross_section_input(spark, root, branches=True)
     return strategy.long_short_backtest(feats, signal, cost, signal_lag, by_ranges)
 
 
 def _weekly(spark: SparkSession, root: str) -> DataFrame:
-    feats, by_ranges = cross_section_input(spark, root)
+    feats, by_ranges = cross_section_input(spark, root, branches=True)
     positions = strategy.position_returns(feats, by_ranges=by_ranges)
     return strategy.weekly_strategy_rows(positions)
 
