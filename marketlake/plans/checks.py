@@ -41,11 +41,15 @@ def validate_backfill(spark: SparkSession, root: str, name: str = "broad", start
 def validate_daily(
     spark: SparkSession, root: str, name: str = "broad", since="2024-06-28", as_of="2024-07-31"
 ) -> DataFrame:
-    """Findings on the bars of a daily run dated after ``since`` up to ``as_of``."""
+    """Findings on the bars of a daily run dated after ``since`` up to ``as_of``.
+
+    The new rows are few and read by several checks, so they are stored once.
+    """
     members = universe(spark, root, name)
     panel = normalize_broker_bars(spark, root)
     rows = panel.filter((F.col("date") > cleaning.as_date(since)) & (F.col("date") <= cleaning.as_date(as_of)))
-    return quality.validate_daily(ref.equity_universe(rows, members), members, as_of)
+    new = sinks.materialize(ref.equity_universe(rows, members), "daily_new_rows")
+    return quality.validate_daily(new, members, as_of)
 
 
 def validate_strict(spark: SparkSession, root: str) -> DataFrame:

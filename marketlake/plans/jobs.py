@@ -121,6 +121,7 @@ def daily_step(
 
     Returns ``(None, findings)`` when the new rows have a critical finding.
     """
+    new = sinks.materialize(new.select(*STORED_COLUMNS), "daily_new_rows")
     findings = quality.validate_daily(new, members, as_of)
     if quality.has_critical(findings):
         return None, findings

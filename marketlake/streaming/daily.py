@@ -46,6 +46,7 @@ def daily_validation_stream(spark: SparkSession, root: str, work: str, universe:
         if not touched:
             return
         rows = ref.equity_universe(as_panel(read_keyed(spark, table, F.col("date").isin(touched))), members)
+        rows = sinks.materialize(rows, "revalidated_days")
         found = quality.per_day_findings(rows, members).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         found.write.mode("overwrite").parquet(os.path.join(findings_table, f"batch={batch_id:012d}"))
 
