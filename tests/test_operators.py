@@ -299,3 +299,44 @@ def test_intraday_bars_use_the_same_operators(spark):
     assert len(out) == 30
     assert out[21].ma_21d == sum(10.0 + i for i in range(1, 22)) / 21
     assert math.isclose(out[5].mom_5d, (15.0 / 10.0) - 1)
+
+
+def test_dotted_symbols_and_sector_counts(spark):
+    from marketlake.sources import reference as ref
+
+    # Made-up constituent rows: dotted class shares, a repeated symbol, a null sector and sector spelling variants.
+    rows = [
+        ("ABCD.B", "Abcd Corp", "Energy", None),
+        ("ABCD.B", "ABCD CORP", "Energy ", None),
+        ("XY.Z.W", "Xyz Inc", None, None),
+        ("PLAIN", "Plain Co", "energy", None),
+    ]
+    cons = spark.createDataFrame(rows, "symbol string, company string, sector string, date_added date")
+    dotted = {(r.symbol, r.broker_symbol) for r in ref.dotted_symbols(cons).collect()}
+    assert dotted == {("ABCD.B", "ABCD B"), ("XY.Z.W", "XY Z W")}
+    sectors = {(r.sector, r.n, r.n_sectors) for r in ref.sector_counts(cons).collect()}
+    assert sectors == {("Energy", 1, 3), ("Energy ", 1, 3), ("energy", 1, 3)}
+
+
+def test_new_rows_use_one_mark_for_all_tickers(spark):
+    stored = panel(spark, [1.0, 2.0, 3.0], "AAA").unionByName(panel(spark, [1.0], "BBB"))
+    landed = panel(spark, [1.0, 2.0, 3.0, 4.0, 5.0], "BBB")
+    out = cleaning.new_rows(stored, landed, as_of=day(3))
+    assert sorted(r.date for r in out.collect()) == [day(3)]
+
+
+def test_approximate_quartiles_are_close_in_rank(spark, data_dir):
+    import os
+
+    from marketlake.operators import profiling
+    from marketlake.plans import research
+
+    root = os.path.join(data_dir, "sf0.01")
+    panel_rows = research.normalize_broker_bars(spark, root)
+    values = sorted(r.present for r in profiling.close_counts(panel_rows).collect())
+    n = len(values)
+    approx = {r.measure: r for r in profiling.observation_stats(panel_rows, approx=True).collect()}["present"]
+    for q, got in [(0.25, approx.p25), (0.5, approx.p50), (0.75, approx.p75)]:
+        target = q * (n - 1)
+        ranks = [i for i, v in enumerate(values) if v == got]
+        assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 0.5
