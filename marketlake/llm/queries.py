@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, shards, source_mix, url_filter
+from marketlake.llm import exact_dedup, shards, simhash, source_mix, url_filter
 from marketlake.llm.common import read_table
 
 
@@ -38,3 +38,8 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash and the group of near copies it belongs to."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
