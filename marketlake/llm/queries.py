@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, shards, simhash, source_mix, url_filter
+from marketlake.llm import exact_dedup, language_id, shards, simhash, source_mix, url_filter
 from marketlake.llm.common import read_table
 
 
@@ -43,3 +43,10 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, with the quarter of documents marked that the model didn't learn from."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language_id.identify(docs, language_id.fit_languages(docs))
+    return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
