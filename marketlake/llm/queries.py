@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, language_id, shards, simhash, source_mix, url_filter
-from marketlake.llm.common import read_table
+from marketlake.llm import exact_dedup, language_id, shards, simhash, source_mix, token_files, url_filter, warc
+from marketlake.llm.common import read_table, stored
+from marketlake.session import fresh_folder
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +53,37 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language_id.identify(docs, language_id.fit_languages(docs))
     return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def token_files_round_trip(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's place and checksum in token files, as read back from them."""
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    listed = token_files.write_token_files(
+        read_table(spark, tables_dir, "documents"), fresh_folder(spark, "token-files"), tokenizer_path
+    )
+    return token_files.read_token_files(listed).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, as read back from WARC archives; a revisit has the size of the page it refers to."""
+    listed = warc.write_archives(read_table(spark, tables_dir, "pages"), fresh_folder(spark, "warc"))
+    records = stored(
+        warc.read_archives(listed).select(
+            "page_id", F.octet_length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to"
+        )
+    )
+    referred = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("referred_bytes")
+    )
+    return records.join(referred, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("own_bytes", "referred_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
