@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, language_id, shards, simhash, source_mix, token_files, url_filter, warc
+from marketlake.llm import exact_dedup, language_id, pieces, shards, simhash, source_mix, token_files, url_filter, warc
 from marketlake.llm.common import read_table, stored
 from marketlake.session import fresh_folder
 
@@ -87,3 +87,9 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's sampled subword pieces, and whether they decode to the very text."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_texts(read_table(spark, tables_dir, "documents"), model_path)
