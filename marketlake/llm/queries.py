@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, language_id, pieces, shards, simhash, source_mix, token_files, url_filter, warc
+from marketlake.llm import (
+    exact_dedup,
+    language_id,
+    pieces,
+    shards,
+    simhash,
+    source_mix,
+    token_files,
+    url_filter,
+    vector_search,
+    warc,
+)
 from marketlake.llm.common import read_table, stored
 from marketlake.session import fresh_folder
 
@@ -93,3 +104,11 @@ def sampled_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
     """Every document's sampled subword pieces, and whether they decode to the very text."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_texts(read_table(spark, tables_dir, "documents"), model_path)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", vector_search.quantised(F.col("embedding")).alias("vector")
+    )
+    return vector_search.search(vectors.where("vec_id % 50 = 0"), vectors, 5)
