@@ -91,7 +91,7 @@ def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
     tables, sieves = [], []
     for length in range(1, max(by_length) + 1):
         hashes, pieces, logs = zip(*sorted(by_length.get(length, [(0, 0, 0.0)])), strict=True)
-        tables.append((np.array(hashes, np.uint64), np.array(pieces), np.array(logs)))
+        tables.append((np.array(hashes, np.uint64), np.array(pieces, np.int32), np.array(logs, np.float32)))
         sieves.append((_sieve(hashes), _sieve(starts.get(length, ()))))
     return Vocabulary(content, byte_piece, tables, sieves, -sharpness * 2 * np.log(len(names)))
 
@@ -123,17 +123,17 @@ def filter_forward(words: Sequence[str], vocabulary: Vocabulary) -> Lattices:
     codes = np.where(codes == ord(SPACE_SIGN), LITERAL_SIGN, np.where(codes == 32, ord(SPACE_SIGN), codes)).astype(np.uint64)
     lengths = lengths[order]
     start = np.cumsum(lengths) - lengths
-    room = np.repeat(start + lengths, lengths) - np.arange(len(codes))
+    room = (np.repeat(start + lengths, lengths) - np.arange(len(codes))).astype(np.int32)
 
     # Every piece that matches somewhere: its last and first character, number and weight.
     matches = []
-    at, number = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+    at, number = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64)
     tables = zip(vocabulary.by_length, vocabulary.sieves, strict=True)
     for length, ((hashes, pieces, weights), (may_be_piece, may_go_on)) in enumerate(tables, 1):
         fits = room[at] >= length
         at, number = at[fits], number[fits]
         number = number * _PRIME + codes[at + length - 1] + np.uint64(1)
-        short = (number >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        short = (number >> np.uint64(64 - HASH_BITS)).astype(np.int32)
         maybe = np.flatnonzero(may_be_piece[short])
         found = np.minimum(np.searchsorted(hashes, number[maybe]), len(hashes) - 1)
         true = hashes[found] == number[maybe]
@@ -142,17 +142,18 @@ def filter_forward(words: Sequence[str], vocabulary: Vocabulary) -> Lattices:
         if length == 1:
             other = np.ones(len(codes), bool)
             other[starts] = False
-            other = np.flatnonzero(other)
-            bytewise = np.full(len(other), vocabulary.byte_weight)
-            matches.append((other, other, BY_BYTES + codes[other].astype(np.int64), bytewise))
+            other = np.flatnonzero(other).astype(np.int32)
+            bytewise = np.full(len(other), vocabulary.byte_weight, np.float32)
+            matches.append((other, other, BY_BYTES + codes[other].astype(np.int32), bytewise))
         going_on = may_go_on[short]
         at, number = at[going_on], number[going_on]
     to, origin, piece, weight = map(np.concatenate, zip(*matches, strict=True))
+    del matches, at, number
 
     # Steps by the place of their last character in its word, so that all words are filtered side by side.
-    word_start = np.repeat(start, lengths)
+    word_start = np.repeat(start.astype(np.int32), lengths)
     place, longest = to - word_start[to], len(vocabulary.by_length) + 1
-    by_place = np.argsort((place * len(codes) + to) * longest + to - origin)
+    by_place = np.argsort((place.astype(np.int64) * len(codes) + to) * longest + to - origin)
     to, origin, piece, weight, place = to[by_place], origin[by_place] - 1, piece[by_place], weight[by_place], place[by_place]
     origin[origin < word_start[to]] = -1
     bounds = np.searchsorted(place, np.arange(int(lengths[0]) + 1 if len(lengths) else 1))
@@ -165,9 +166,10 @@ def filter_forward(words: Sequence[str], vocabulary: Vocabulary) -> Lattices:
         most = np.maximum.reduceat(logs[low:high], heads)
         spread = np.repeat(most, np.diff(heads, append=high - low))
         reached[to[low + heads]] = most + np.log(np.add.reduceat(np.exp(logs[low:high] - spread), heads))
-    by_end = np.argsort(to * len(to) + np.arange(len(to)))
+    by_end = np.argsort(to.astype(np.int64) * len(to) + np.arange(len(to)))
     to, origin, piece = to[by_end], origin[by_end], piece[by_end]
     chance = np.exp(logs[by_end] - reached[to])
+    del logs, by_end, by_place
     first = np.concatenate((np.flatnonzero(np.diff(to, prepend=-1)), [len(to)]))
     summed = np.concatenate(([0], np.cumsum(chance)))
     share = summed[1:] - summed[first[to]]
