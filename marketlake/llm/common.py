@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.session import shared_root
+from marketlake.session import fresh_folder, shared_root
 
 #: Words are separated by ASCII white space only: tab to carriage return, and space.
 SPACE = r"\x20\x09-\x0D"
@@ -33,6 +33,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't among the ``dropped`` ones; rows without doc_id stay.
+
+    The dropped ids are written first: Spark then knows their size, and needn't
+    shuffle the documents when they are few.
+    """
+    path = fresh_folder(docs.sparkSession, "dropped")
+    dropped.select(F.col("doc_id").alias("_dropped_id")).distinct().write.parquet(path)
+    ids = docs.sparkSession.read.parquet(path)
+    return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+
+
 def find_package(spark: SparkSession) -> None:
     """Lets Python workers import this package from the driver's folder, where they share it (local mode, shared disks)."""
     environment, folder = spark.sparkContext.environment, str(Path(__file__).parents[2])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import ascii_lower, stored, text_or_empty
+from marketlake.llm.common import ascii_lower, stored, text_or_empty, without
 
 #: A digest counts as frequent from this share of all rows on, so there are at most 1 / FREQUENT of them.
 FREQUENT = 1 / 1000
@@ -68,5 +68,4 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns. Rows without doc_id can't be told apart and stay."""
-    dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    return without(docs, exact_groups(docs).where("not kept"))

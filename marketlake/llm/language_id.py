@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import map_batches
+from marketlake.llm.common import map_batches, without
 
 ORDER = 3
 #: Texts drawn for each language, about; texts over SAMPLE_BYTES bytes aren't drawn.
@@ -56,9 +56,9 @@ def sample_texts(labelled: DataFrame) -> dict[str, list[bytes]]:
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     drawn = usable.where(place < F.try_element_at(share, F.col("lang"))).select("lang", F.lower("text").alias("text"))
     texts: dict[str, list[bytes]] = {r["lang"]: [] for r in counts}
-    for row in drawn.orderBy("lang", "text").collect():
+    for row in drawn.collect():
         texts[row["lang"]].append(row["text"].encode())
-    return {language: found for language, found in sorted(texts.items()) if found}
+    return {language: sorted(found) for language, found in sorted(texts.items()) if found}
 
 
 def _windows(symbols: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -71,9 +71,11 @@ def _windows(symbols: np.ndarray, length: int, size: int) -> np.ndarray:
 
 def fit(texts: dict[str, list[bytes]]) -> Model:
     """Context trees of every language, merged: nodes are the contexts that any language has."""
+    if not texts:
+        return Model([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
     languages = list(texts)
     samples = [np.frombuffer(b"\n" * ORDER + (b"\n" * ORDER).join(texts[x]), np.uint8) for x in languages]
-    known = np.unique(np.concatenate(samples)) if samples else np.zeros(0, np.uint8)
+    known = np.unique(np.concatenate(samples))
     symbol = np.zeros(256, np.int64)
     symbol[known] = np.arange(1, len(known) + 1)
     size = len(known) + 1
@@ -172,6 +174,4 @@ def fit_languages(docs: DataFrame) -> Model:
 def drop_unidentified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """The documents whose language is recognised with a score of at least ``least_score``, with all their columns."""
     found = identify(docs, fit_languages(docs))
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score))
-    rejected = rejected.select(F.col("doc_id").alias("_rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected_id"], "left_anti")
+    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)))

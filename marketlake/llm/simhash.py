@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import find_package, map_batches, stored
+from marketlake.llm.common import find_package, map_batches, stored, without
 from marketlake.llm.components import connected_components
 
 WORDS = 4
@@ -98,7 +98,7 @@ class _Forest:
 
 
 def _quarters(prints: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(prints.view(np.uint16).reshape(-1, 4)).astype(np.int16)
+    return np.bitwise_count(np.ascontiguousarray(prints).view(np.uint16).reshape(-1, 4)).astype(np.int16)
 
 
 def linked(left: np.ndarray, right: np.ndarray | None, radius: int) -> np.ndarray:
@@ -188,7 +188,4 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents with the smallest doc_id of each component, with all their columns; rows without doc_id stay."""
-    dropped = (
-        near_duplicates(docs, words, radius).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
-    ).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    return without(docs, near_duplicates(docs, words, radius).where("doc_id <> component_id"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import stored, text_or_empty, word_count
 
 BLOCKS = 2**16
-#: A source is split into so many shards that each has about this many blocks.
+#: A source is split into shards with about so many documents each, but at least so many blocks.
+DOCUMENTS_PER_SHARD = 1000
 BLOCKS_PER_SHARD = 64
 
 
@@ -46,7 +47,7 @@ def source_targets(source_sizes: DataFrame, weights: Sequence[float], most_repea
     under_limit = F.when(F.col("limit") >= F.col("weight") * F.col("level"), F.col("level"))
     level = F.coalesce(F.max(under_limit).over(everything), F.lit(float("inf")))
     return levels.withColumn("level", level).select(
-        "source", "source_size", "source_no", F.least("limit", F.col("weight") * F.col("level")).alias("target")
+        *source_sizes.columns, "source_no", F.least("limit", F.col("weight") * F.col("level")).alias("target")
     )
 
 
@@ -87,13 +88,21 @@ def mix_sources(
     """
     sized = stored(docs.select("doc_id", "source", word_count(text_or_empty()).alias("size")))
     targets = source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats
+        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")),
+        weights,
+        most_repeats,
     )
     blocks = highest_quotients(targets, "source_no", "target", F.lit(BLOCKS))
     sources = stored(
         targets.join(blocks, "source_no", "left")
         .withColumn("won", F.coalesce("won", F.lit(0)))
-        .withColumn("shards", F.greatest(F.lit(1), F.floor(F.col("won") / BLOCKS_PER_SHARD)))
+        .withColumn(
+            "shards",
+            F.greatest(
+                F.lit(1),
+                F.least(F.floor(F.col("won") / BLOCKS_PER_SHARD), F.ceil(F.col("documents") / DOCUMENTS_PER_SHARD)),
+            ),
+        )
         .withColumnRenamed("source", "_source")
     )
     dealt = stored(
