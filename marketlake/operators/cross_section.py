@@ -1,15 +1,8 @@
 """Cross-sectional ranking and long/short portfolio weights.
 
-Two exact strategies compute the same book:
-
-* windows over ``partitionBy(date)``: one exchange and one sort give every
-  rank, bucket and leg sum; each date's rows meet in one task, which is the
-  fastest plan while a date's cross-section fits a task comfortably;
-* value ranges (``by_ranges=True``): ranks come from
-  :mod:`marketlake.operators.ranking`, which never sorts a whole date in one
-  task, and per-date totals are aggregates with one row per date broadcast
-  back (a size bounded by the calendar). Use it when one date can hold a
-  large share of all rows.
+Ranks come from :mod:`marketlake.operators.ranking`, which cuts a date's values
+into ranges and never sorts a whole date in one task. Per-date totals are
+aggregates with one row per date, broadcast back: a size bounded by the calendar.
 
 Buckets use closed forms over ranks and counts, never ``percent_rank`` or
 ``ntile``, whose tie and bucket rules differ.
@@ -17,7 +10,7 @@ Buckets use closed forms over ranks and counts, never ``percent_rank`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import TUESDAY, safe_div, weekday_is
@@ -27,28 +20,15 @@ HOLDINGS_COLUMNS = ["ticker", "date", "signal_value", "rank", "quintile", "posit
 RANK_WEIGHT_COLUMNS = ["ticker", "date", "signal_value", "pct_rank", "bucket", "w_eq", "w_rank"]
 
 
-def _by_date(time: str) -> Window:
-    return Window.partitionBy(time)
-
-
-def average_rank(signal: str, time: str = "date") -> Column:
-    """Ascending rank within the date; tied values share the average of their ranks.
-
-    ``rank()`` is the lowest rank of a tie and ``count(*)`` over the default
-    RANGE frame counts every row up to the last member of the tie.
-    """
-    ordered = Window.partitionBy(time).orderBy(signal)
-    return (F.rank().over(ordered) + F.count(F.lit(1)).over(ordered)) / F.lit(2.0)
-
-
 def quintile_of(min_rank: Column, n: Column, n_buckets: int = 5) -> Column:
     """Quintile 1..5 from interpolated quantile edges: ``max(1, ceil(5 (m - 1) / (n - 1)))``; none for n = 1."""
     raw = F.ceil(F.lit(float(n_buckets)) * (min_rank - 1) / (n - 1))
     return F.when(n > 1, F.greatest(F.lit(1), raw).cast("int"))
 
 
-def position_of(quintile: Column) -> Column:
-    return F.when(quintile == 5, 1).when(quintile == 1, -1).otherwise(0)
+def position_of(quintile: Column, long_leg: int = 5) -> Column:
+    """+1 in the quintile held long, -1 in the opposite one, else 0."""
+    return F.when(quintile == long_leg, 1).when(quintile == 6 - long_leg, -1).otherwise(0)
 
 
 def leg_weights(
@@ -71,60 +51,46 @@ def _signal_rows(features: DataFrame, signal: str, time: str, tuesdays_only: boo
     return features.filter(cond).select("ticker", time, F.col(signal).alias("signal_value"))
 
 
-def portfolio_holdings(features: DataFrame, signal: str = "mom_21_252", time: str = "date", by_ranges: bool = False) -> DataFrame:
+def portfolio_holdings(
+    features: DataFrame, signal: str = "mom_21_252", time: str = "date", long_leg: int = 5
+) -> DataFrame:
     """Quintile long/short book per date with equal and z-score weights.
 
     Rows with a missing signal are left out. ``rank`` is the average rank,
-    ``position`` is +1 in quintile 5 and -1 in quintile 1, ``z`` standardises
+    ``position`` is +1 in quintile ``long_leg`` (5 for momentum, 1 for reversal)
+    and -1 in the opposite one, ``z`` standardises
     the rank within the date (sample deviation) and both weightings put +0.5
     on the long leg and -0.5 on the short leg.
     """
     df = _signal_rows(features, signal, time)
-    if by_ranges:
-        ranked = average_ranks(df, [time], "signal_value")
-        per_date = ranked.groupBy(time).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("rank").alias("_mean"), F.stddev_samp("rank").alias("_sd")
-        )
-        positioned = ranked.join(F.broadcast(per_date), time).select(
-            "ticker",
-            time,
-            "signal_value",
-            "rank",
-            quintile_of(F.col("min_rank"), F.col("_n")).alias("quintile"),
-            safe_div(F.col("rank") - F.col("_mean"), F.col("_sd")).alias("z"),
-        )
-    else:
-        w = _by_date(time)
-        ordered = Window.partitionBy(time).orderBy("signal_value")
-        ranked = df.select(
-            "*",
-            average_rank("signal_value", time).alias("rank"),
-            quintile_of(F.rank().over(ordered), F.count(F.lit(1)).over(w)).alias("quintile"),
-        )
-        positioned = ranked.select(
-            "*", safe_div(F.col("rank") - F.avg("rank").over(w), F.stddev_samp("rank").over(w)).alias("z")
-        )
-    positioned = positioned.withColumn("position", position_of(F.col("quintile")))
+    ranked = average_ranks(df, [time], "signal_value")
+    per_date = ranked.groupBy(time).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("rank").alias("_mean"), F.stddev_samp("rank").alias("_sd")
+    )
+    positioned = ranked.join(F.broadcast(per_date), time).select(
+        "ticker",
+        time,
+        "signal_value",
+        "rank",
+        quintile_of(F.col("min_rank"), F.col("_n")).alias("quintile"),
+        safe_div(F.col("rank") - F.col("_mean"), F.col("_sd")).alias("z"),
+    )
+    positioned = positioned.withColumn("position", position_of(F.col("quintile"), long_leg))
     is_long = F.col("position") == 1
     is_short = F.col("position") == -1
-    if by_ranges:
-        legs = positioned.groupBy(time).agg(
-            F.count_if(is_long).alias("_n_long"),
-            F.count_if(is_short).alias("_n_short"),
-            F.sum(F.when(is_long, F.col("z"))).alias("_z_long"),
-            F.sum(F.when(is_short, F.col("z"))).alias("_z_short"),
-        )
-        positioned = positioned.join(F.broadcast(legs), time)
-        n_long, n_short, z_long, z_short = (F.col(c) for c in ["_n_long", "_n_short", "_z_long", "_z_short"])
-    else:
-        w = _by_date(time)
-        n_long, n_short = F.count_if(is_long).over(w), F.count_if(is_short).over(w)
-        z_long, z_short = F.sum(F.when(is_long, F.col("z"))).over(w), F.sum(F.when(is_short, F.col("z"))).over(w)
+    legs = positioned.groupBy(time).agg(
+        F.count_if(is_long).alias("_n_long"),
+        F.count_if(is_short).alias("_n_short"),
+        F.sum(F.when(is_long, F.col("z"))).alias("_z_long"),
+        F.sum(F.when(is_short, F.col("z"))).alias("_z_short"),
+    )
+    positioned = positioned.join(F.broadcast(legs), time)
+    n_long, n_short, z_long, z_short = (F.col(c) for c in ["_n_long", "_n_short", "_z_long", "_z_short"])
     w_eq, w_stdz = leg_weights(is_long, is_short, F.col("z"), n_long, n_short, z_long, z_short)
     return positioned.select("*", w_eq.alias("w_eq"), w_stdz.alias("w_stdz")).select(*HOLDINGS_COLUMNS)
 
 
-def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time: str = "date", by_ranges: bool = False) -> DataFrame:
+def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time: str = "date") -> DataFrame:
     """Tuesday book from percentile ranks in five equal-width buckets.
 
     ``pct_rank`` is the average rank over the date's row count. Bucket edges
@@ -133,15 +99,11 @@ def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time:
     ``w_rank`` in proportion to the percentile rank.
     """
     df = _signal_rows(features, signal, time, tuesdays_only=True)
-    if by_ranges:
-        ranked = average_ranks(df, [time], "signal_value")
-        per_date = ranked.groupBy(time).agg(F.count(F.lit(1)).alias("_n"))
-        ranked = ranked.join(F.broadcast(per_date), time).select(
-            "ticker", time, "signal_value", (F.col("rank") / F.col("_n")).alias("pct_rank")
-        )
-    else:
-        pct = average_rank("signal_value", time) / F.count(F.lit(1)).over(_by_date(time))
-        ranked = df.select("*", pct.alias("pct_rank"))
+    ranked = average_ranks(df, [time], "signal_value")
+    per_date = ranked.groupBy(time).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = ranked.join(F.broadcast(per_date), time).select(
+        "ticker", time, "signal_value", (F.col("rank") / F.col("_n")).alias("pct_rank")
+    )
     lo = ranked.agg(F.min("pct_rank")).scalar()
     hi = ranked.agg(F.max("pct_rank")).scalar()
     raw = F.ceil(safe_div(F.lit(5.0) * (F.col("pct_rank") - lo), hi - lo)) - 1
@@ -149,19 +111,13 @@ def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time:
     bucketed = ranked.select("*", bucket.alias("bucket"))
     is_long = F.col("bucket") == 4
     is_short = F.col("bucket") == 0
-    if by_ranges:
-        legs = bucketed.groupBy(time).agg(
-            F.count_if(is_long).alias("_n_long"),
-            F.count_if(is_short).alias("_n_short"),
-            F.sum(F.when(is_long, F.col("pct_rank"))).alias("_p_long"),
-            F.sum(F.when(is_short, F.col("pct_rank"))).alias("_p_short"),
-        )
-        bucketed = bucketed.join(F.broadcast(legs), time)
-        n_long, n_short, p_long, p_short = (F.col(c) for c in ["_n_long", "_n_short", "_p_long", "_p_short"])
-    else:
-        w = _by_date(time)
-        n_long, n_short = F.count_if(is_long).over(w), F.count_if(is_short).over(w)
-        p_long = F.sum(F.when(is_long, F.col("pct_rank"))).over(w)
-        p_short = F.sum(F.when(is_short, F.col("pct_rank"))).over(w)
+    legs = bucketed.groupBy(time).agg(
+        F.count_if(is_long).alias("_n_long"),
+        F.count_if(is_short).alias("_n_short"),
+        F.sum(F.when(is_long, F.col("pct_rank"))).alias("_p_long"),
+        F.sum(F.when(is_short, F.col("pct_rank"))).alias("_p_short"),
+    )
+    bucketed = bucketed.join(F.broadcast(legs), time)
+    n_long, n_short, p_long, p_short = (F.col(c) for c in ["_n_long", "_n_short", "_p_long", "_p_short"])
     w_eq, w_rank = leg_weights(is_long, is_short, F.col("pct_rank"), n_long, n_short, p_long, p_short)
     return bucketed.select("*", w_eq.alias("w_eq"), w_rank.alias("w_rank")).select(*RANK_WEIGHT_COLUMNS)

@@ -19,9 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-# A group with more distinct values than this is split into value ranges.
-ROWS_PER_RANGE = 1_000_000
+DEFAULT_RANGES = 16
 
 
 def value_counts_below(
@@ -30,15 +28,12 @@ def value_counts_below(
     value: str,
     n_ranges: int = DEFAULT_RANGES,
     weights: dict | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Per (groups, value): ``cnt`` rows with that value and ``below`` rows with a smaller value.
 
     NULL values are left out. ``weights`` maps output names to boolean
     columns: for each, ``<name>_cnt`` and ``<name>_below`` count only the rows
-    where the condition holds (used for class counts). Only groups with more
-    than ``rows_per_range`` distinct values are cut into ``n_ranges`` ranges;
-    smaller groups are one range each and cost no quantile sketch.
+    where the condition holds (used for class counts).
     """
     weights = weights or {}
     keep_groups = list(groups)
@@ -52,10 +47,7 @@ def value_counts_below(
     )
     count_cols = ["cnt", *[f"{name}_cnt" for name in weights]]
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_distinct"))
-    big = sizes.filter(F.col("_distinct") > rows_per_range)
-    big_counts = counts.join(F.broadcast(big), groups, "left_semi")
-    cuts = big_counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
+    cuts = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
     range_id = reduce(
         lambda acc, i: acc + (F.col(value) > F.col("_cuts")[i]).cast("int"),
         range(1, n_ranges - 1),
@@ -93,14 +85,14 @@ def value_counts_below(
 
 
 def average_ranks(
-    df: DataFrame, groups: list[str], value: str, n_ranges: int = DEFAULT_RANGES, rows_per_range: int = ROWS_PER_RANGE
+    df: DataFrame, groups: list[str], value: str, n_ranges: int = DEFAULT_RANGES
 ) -> DataFrame:
     """Rows of ``df`` (non-null ``value``) with ``rank`` (ties share the average) and ``min_rank``.
 
     The per-value ranks are joined back on (groups, value); a value repeated
     on many rows is one key, which adaptive skew handling splits.
     """
-    ranks = value_counts_below(df, groups, value, n_ranges, rows_per_range=rows_per_range).select(
+    ranks = value_counts_below(df, groups, value, n_ranges).select(
         *groups,
         value,
         (F.col("below") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)).alias("rank"),

@@ -52,7 +52,7 @@ def position_returns(
     signal: str = "mom_21_252",
     cost: float = DEFAULT_COST,
     signal_lag: int = 0,
-    by_ranges: bool = False,
+    long_leg: int = 5,
 ) -> DataFrame:
     """Tuesday holdings rows with each scheme's weight, turnover and net return.
 
@@ -62,14 +62,14 @@ def position_returns(
     ``w_s``, ``turnover_s``, ``net_s``.
     """
     feats = lag_signal(features, signal, signal_lag)
-    holdings = portfolio_holdings(feats, signal, by_ranges=by_ranges).filter(weekday_is("date", TUESDAY))
+    holdings = portfolio_holdings(feats, signal, long_leg=long_leg).filter(weekday_is("date", TUESDAY))
     periods = weekly_ticker_returns(feats, signal).withColumnRenamed("period_start", "date")
     book = holdings.join(periods.select("ticker", "date", "period_ret"), ["ticker", "date"], "left")
     prev = Window.partitionBy("ticker").orderBy("date")
     cols = [F.col("ticker"), F.col("date"), F.col("period_ret")]
     for scheme, wcol in SCHEMES.items():
         w = F.col(wcol)
-        turnover = F.abs(w - F.lag(wcol, 1, 0.0).over(prev))
+        turnover = F.abs(w - F.coalesce(F.lag(wcol).over(prev), F.lit(0.0)))
         cols += [
             w.alias(f"w_{scheme}"),
             turnover.alias(f"turnover_{scheme}"),
@@ -140,10 +140,10 @@ def long_short_backtest(
     signal: str = "mom_21_252",
     cost: float = DEFAULT_COST,
     signal_lag: int = 0,
-    by_ranges: bool = False,
+    long_leg: int = 5,
 ) -> DataFrame:
     """Weekly quintile long/short backtest of any signal, summarised per weighting scheme."""
-    weekly = weekly_strategy_rows(position_returns(features, signal, cost, signal_lag, by_ranges), cost)
+    weekly = weekly_strategy_rows(position_returns(features, signal, cost, signal_lag, long_leg), cost)
     return performance_summary(weekly)
 
 

@@ -11,11 +11,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions import ratio_minus_one
 from marketlake.operators import cleaning, cross_section, features, strategy
-from marketlake.operators.ranking import ROWS_PER_RANGE
 from marketlake.session import fresh_folder
 from marketlake.sources import broker
 from marketlake.sources import sinks
+from marketlake.sources.reference import vendor_panel
 from marketlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -73,40 +74,16 @@ def stored_feature_panel(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_and_read(feature_panel(spark, root), fresh_folder(spark, "feature_panel"))
 
 
-def largest_date(spark: SparkSession, root: str) -> int:
-    """Most landings on any one trading day: an upper bound on a date's cross-section.
-
-    One partially aggregated pass over the bar-date column of the landings.
-    """
-    per_date = broker.landings(bars(spark, root)).groupBy("date").count()
-    return per_date.agg(F.max("count")).first()[0] or 0
-
-
-def cross_section_input(spark: SparkSession, root: str, branches: bool = False) -> tuple[DataFrame, bool]:
-    """Feature panel and the ranking strategy for the cross-sections.
-
-    Dates whose cross-section stays under the range threshold are ranked with
-    one window sort per date; larger dates switch to range-split ranks. The
-    panel is stored first whenever the job reads it more than once (range
-    splits, global bucket edges, holdings joined with holding periods), so
-    each reader scans it instead of recomputing it from the landings.
-    """
-    by_ranges = largest_date(spark, root) > ROWS_PER_RANGE
-    if by_ranges or branches:
-        return stored_feature_panel(spark, root), by_ranges
-    return feature_panel(spark, root), False
-
-
 def portfolio_holdings(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Daily quintile long/short book with equal and z-score weights."""
-    feats, by_ranges = cross_section_input(spark, root)
-    return cross_section.portfolio_holdings(feats, signal, by_ranges=by_ranges)
+    feats = stored_feature_panel(spark, root)
+    return cross_section.portfolio_holdings(feats, signal)
 
 
 def rank_weight_portfolio(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Tuesday book from percentile-rank buckets with equal and rank-proportional weights."""
-    feats, by_ranges = cross_section_input(spark, root, branches=True)
-    return cross_section.rank_weight_portfolio(feats, signal, by_ranges=by_ranges)
+    feats = stored_feature_panel(spark, root)
+    return cross_section.rank_weight_portfolio(feats, signal)
 
 
 def weekly_ticker_returns(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
@@ -122,13 +99,13 @@ def long_short_backtest(
     signal_lag: int = 0,
 ) -> DataFrame:
     """Return, volatility and Sharpe of the weekly quintile strategy per weighting."""
-    feats, by_ranges = cross_section_input(spark, root, branches=True)
-    return strategy.long_short_backtest(feats, signal, cost, signal_lag, by_ranges)
+    feats = stored_feature_panel(spark, root)
+    return strategy.long_short_backtest(feats, signal, cost, signal_lag)
 
 
 def _weekly(spark: SparkSession, root: str) -> DataFrame:
-    feats, by_ranges = cross_section_input(spark, root, branches=True)
-    positions = strategy.position_returns(feats, by_ranges=by_ranges)
+    feats = stored_feature_panel(spark, root)
+    positions = strategy.position_returns(feats)
     return strategy.weekly_strategy_rows(positions)
 
 
@@ -145,3 +122,60 @@ def portfolio_turnover(spark: SparkSession, root: str) -> DataFrame:
 def exposure_check(spark: SparkSession, root: str) -> DataFrame:
     """Daily net, long and short exposure of each weighting."""
     return strategy.exposure_check(portfolio_holdings(spark, root))
+
+
+BACKTESTED_SIGNALS = [
+    "mom_5d",
+    "mom_21d",
+    "mom_63d",
+    "vol_21d",
+    "vol_63d",
+    "volume_ratio",
+    "dist_from_ma_21d",
+    "dist_from_ma_50d",
+    "mom_21_252",
+    "mom_1_21",
+]
+
+
+def signal_backtests(spark: SparkSession, root: str, cost: float = strategy.DEFAULT_COST) -> DataFrame:
+    """Every model feature, one row late, as a signal with its top (5) or bottom (1) quintile held long."""
+    feats = stored_feature_panel(spark, root)
+    out = None
+    for signal in BACKTESTED_SIGNALS:
+        weekly = strategy.weekly_strategy_rows(strategy.position_returns(feats, signal, cost, signal_lag=1), cost)
+        weekly = sinks.materialize(weekly, "signal_weeks")
+        # The other leg holds the same positions with opposite signs, at the same cost.
+        other = weekly.withColumn("net_ret", -F.col("net_ret") - F.lit(2.0) * F.col("cost"))
+        for long_leg, weeks in ((5, weekly), (1, other)):
+            part = strategy.performance_summary(weeks).select(
+                F.lit(signal).alias("signal"), F.lit(long_leg).alias("long_leg"), "*"
+            )
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def vendor_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor and broker closes per instrument and day, with what differs or is missing on either side."""
+    vendor = vendor_panel(read_table(spark, root, "vendor_daily"), start=None, end=None).select(
+        "ticker", "date", F.col("close").alias("vendor_close")
+    )
+    spans = vendor.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    broker_rows = (
+        normalize_broker_bars(spark, root)
+        .where("sec_type = 'STK'")
+        .join(spans, "ticker")
+        .where(F.col("date").between(F.col("first"), F.col("last")))
+        .select("ticker", "date", F.col("close").alias("broker_close"))
+    )
+    v, b = F.col("vendor_close"), F.col("broker_close")
+    status = (
+        F.when(v.isNull() & b.isNull(), "no_price")
+        .when(v.isNull(), "no_vendor")
+        .when(b.isNull(), "no_broker")
+        .when(v == b, "equal")
+        .otherwise("differs")
+    )
+    return vendor.join(broker_rows, ["ticker", "date"], "full").select(
+        "ticker", "date", "vendor_close", "broker_close", ratio_minus_one(v, b).alias("rel_diff"), status.alias("status")
+    )

@@ -8,7 +8,6 @@ fall back to a shuffled join beyond it.
 
 from __future__ import annotations
 
-import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from marketlake.functions import clean_symbol, nan_to_null
 from marketlake.operators.cleaning import as_date
 
 # Largest dimension broadcast to every task; beyond it joins shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 VENDOR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 CRSP_COLUMNS = ["permno", "date", "shrcd", "exchcd", "siccd", "ticker", "comnam", "prc", "vol", "ret", "dlret", "shrout"]
@@ -26,12 +24,6 @@ MAIN_EXCHANGES = [1, 2, 3]
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left_semi", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension, broadcasting it only when its row count is under ``limit``."""
-    small = dim.limit(limit + 1).count() <= limit
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
-
-
 # ---------------------------------------------------------------- vendor files
 
 
@@ -155,7 +147,7 @@ def crsp_summary(clean: DataFrame) -> DataFrame:
 
 def latest_observations(obs: DataFrame) -> DataFrame:
     """Per (series_id, obs_date) the value of the latest fetch, so revisions replace vintages."""
-    return obs.groupBy("series_id", "obs_date").agg(F.max_by("value", "fetched_at").alias("value"))
+    return obs.groupBy("series_id", "obs_date").agg(F.max_by("value", F.struct("fetched_at", "value")).alias("value"))
 
 
 def macro_series(obs: DataFrame, series_ids=None, start=None, end=None) -> tuple[DataFrame, DataFrame]:
@@ -204,7 +196,7 @@ def macro_universe(obs: DataFrame, groups: DataFrame, group_names=None, start=No
     if end is not None:
         df = df.filter(F.col("obs_date") <= as_date(end))
     latest = latest_observations(df)
-    out = join_dimension(latest, members, "series_id", "inner").select(
+    out = latest.join(members, "series_id").select(
         "group_name", "series_id", F.col("obs_date").alias("date"), nan_to_null("value").alias("value")
     )
     present = obs.select("series_id").distinct()
@@ -228,7 +220,7 @@ def universe_members(members: DataFrame, universe: str) -> DataFrame:
 
 def equity_universe(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Panel rows whose ticker is a member; members without bars add nothing."""
-    return join_dimension(panel, members, "ticker", "left_semi")
+    return panel.join(members, "ticker", "left_semi")
 
 
 def dotted_symbols(constituents: DataFrame) -> DataFrame:
@@ -243,6 +235,3 @@ def sector_counts(constituents: DataFrame) -> DataFrame:
     n_sectors = counts.agg(F.count(F.lit(1))).scalar()
     return counts.select("sector", "n", n_sectors.alias("n_sectors"))
 
-
-def warn_look_ahead(message: str) -> None:
-    warnings.warn(message, UserWarning, stacklevel=3)

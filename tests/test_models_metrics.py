@@ -139,7 +139,7 @@ def test_range_split_ranks_match_plain_ranks(spark):
     rng = random.Random(5)
     rows = [(d, float(rng.randint(0, 300))) for d in range(3) for _ in range(400)] + [(3, 1.0)]
     df = spark.createDataFrame(rows, "d int, v double")
-    split = ranking.average_ranks(df, ["d"], "v", n_ranges=7, rows_per_range=10)
+    split = ranking.average_ranks(df, ["d"], "v", n_ranges=7)
     plain = ranking.average_ranks(df, ["d"], "v")
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     for d in range(4):
@@ -153,6 +153,32 @@ def test_auc_split_into_ranges_is_still_exact(spark):
     rng = random.Random(9)
     rows = [(float(rng.randint(0, 200)), 1 if rng.random() < 0.4 else 0) for _ in range(3000)]
     df = spark.createDataFrame(rows, "score double, target int")
-    got = metrics.roc_auc(df, [], "score", n_ranges=9, rows_per_range=20).first().roc_auc
+    got = metrics.roc_auc(df, [], "score", n_ranges=9).first().roc_auc
     want = brute_auc([s for s, _ in rows], [y for _, y in rows])
     assert math.isclose(got, want, rel_tol=1e-12)
+
+
+def test_auc_of_billions_of_rows_does_not_overflow(spark, monkeypatch):
+    counts = spark.createDataFrame(
+        [(0.1, 1 * 10**9, 5 * 10**9, 0, 0), (0.9, 5 * 10**9, 1 * 10**9, 1 * 10**9, 5 * 10**9)],
+        "score double, pos_cnt long, neg_cnt long, pos_below long, neg_below long",
+    )
+    monkeypatch.setattr(metrics, "value_counts_below", lambda *args, **kwargs: counts)
+    rows = spark.createDataFrame([(0.1, 1)], "score double, target int")
+    # Per 10**18 pairs: 1 * 2.5 for the low score, 5 * (5 + 0.5) for the high one, of 36.
+    assert math.isclose(metrics.roc_auc(rows, [], "score").first().roc_auc, 30 / 36)
+
+
+def test_forest_does_not_depend_on_the_rows_layout(spark):
+    from marketlake.operators import models
+
+    rng = random.Random(4)
+    rows = [(f"T{i % 40}", i // 40, rng.random(), rng.random(), int(rng.random() < 0.5)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "ticker string, date int, a double, b double, target int")
+    scores = []
+    for layout in (table, table.orderBy(F.rand(3)).repartition(5)):
+        model = models.random_forest(n_estimators=8, min_samples_leaf=5)
+        model.features = ["a", "b"]
+        scored = model.fit(layout).score(table)
+        scores.append({(r.ticker, r.date): r.probability for r in scored.collect()})
+    assert scores[0] == scores[1]

@@ -3,6 +3,7 @@
 All prices, tickers and dates below are made up for the tests.
 """
 
+import bisect
 import datetime as dt
 import math
 
@@ -204,17 +205,20 @@ def test_landing_parsing_and_latest_wins(spark):
     assert again.exceptAll(broker.normalize_broker_bars(bars)).count() == 0
 
 
-def test_both_cross_section_strategies_agree(spark, data_dir):
-    import os
-
-    from marketlake.plans import research
-
-    feats = research.feature_panel(spark, os.path.join(data_dir, "sf0.001"))
-    for build in (cross_section.portfolio_holdings, cross_section.rank_weight_portfolio):
-        by_window = build(feats)
-        by_ranges = build(feats, by_ranges=True)
-        assert by_window.count() > 0
-        assert by_window.exceptAll(by_ranges).count() == 0 and by_ranges.exceptAll(by_window).count() == 0
+def test_holdings_with_ties_and_one_dominant_date(spark):
+    rows = [(f"T{i}", dt.date(2024, 1, 2), float(i * 7 % 400)) for i in range(3000)]
+    rows += [(f"T{i}", dt.date(2024, 1, 2 + d), float(i % 3)) for d in (1, 2) for i in range(7)]
+    feats = spark.createDataFrame(rows, "ticker string, date date, mom_21_252 double")
+    for long_leg in (5, 1):
+        found = cross_section.portfolio_holdings(feats, long_leg=long_leg).collect()
+        assert len(found) == len(rows)
+        for date in {r[1] for r in rows}:
+            values = sorted(r[2] for r in rows if r[1] == date)
+            for r in (r for r in found if r.date == date):
+                below, ties = bisect.bisect_left(values, r.signal_value), values.count(r.signal_value)
+                quintile = max(1, math.ceil(5 * below / (len(values) - 1)))
+                side = {long_leg: 1, 6 - long_leg: -1}.get(quintile, 0)
+                assert (r["rank"], r.quintile, r.position) == (below + (ties + 1) / 2, quintile, side)
 
 
 def test_approximate_profiles_stay_within_their_bounds(spark, data_dir):
