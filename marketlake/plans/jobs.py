@@ -70,9 +70,8 @@ def read_set(spark: SparkSession, path: str, columns: list[str] = STORED_COLUMNS
 
 def universe_rows(spark: SparkSession, root: str, universe: str, start=None, end=None) -> tuple[DataFrame, DataFrame]:
     members = ref.universe_members(read_table(spark, root, "universe_members"), universe)
-    panel = broker.normalize_broker_bars(read_table(spark, root, "broker_bars"))
-    rows = cleaning.date_range(panel, start, end)
-    return ref.equity_universe(rows, members), members
+    landed = broker.landed_between(read_table(spark, root, "broker_bars"), start, end)
+    return cleaning.date_range(broker.normalize_broker_bars(landed, members), start, end), members
 
 
 def backfill(
@@ -84,24 +83,35 @@ def backfill(
     as_of=None,
     out_root: str | None = None,
 ) -> JobResult:
-    """Validate, clean and store a universe's history; stop before writing on a critical finding."""
-    out_root = out_root or fresh_folder(spark, "backfill")
+    """Validate, clean and store a universe's history; stop before writing on a critical finding.
+
+    The research and production sets are published as the next versions under
+    ``out_root``, so readers of earlier ones aren't disturbed and the fresh
+    production set is the one that the next daily update continues.
+    """
     rows, members = universe_rows(spark, root, universe, start, end)
-    rows = sinks.write_and_read(rows, os.path.join(out_root, "stitched"))
+    return backfill_rows(rows, members, as_of if as_of is not None else end, out_root)
+
+
+def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | None = None) -> JobResult:
+    """:func:`backfill` of panel rows of a universe's members."""
+    spark = rows.sparkSession
+    out_root = out_root or fresh_folder(spark, "backfill")
+    rows = sinks.materialize(rows.select(*STORED_COLUMNS), "stitched")
     findings = quality.validate_backfill(rows, members)
-    findings_path = os.path.join(out_root, "findings")
+    findings_path = sinks.next_version(spark, os.path.join(out_root, "findings"))
     findings = sinks.write_and_read(findings, findings_path)
     if quality.has_critical(findings):
         log.error("backfill stopped: critical findings, nothing written")
         return JobResult(_empty(spark, CLEAN_COLUMNS, cleaning.process_prices(rows)), findings, stopped=True)
     clean = cleaning.process_prices(rows)
-    research_path = os.path.join(out_root, "research")
+    research_path = sinks.next_version(spark, os.path.join(out_root, "research"))
     research = write_set(clean, research_path)
-    production_path = os.path.join(out_root, "production", "v0000000000")
-    as_of = as_of if as_of is not None else end
+    production_path = sinks.next_version(spark, os.path.join(out_root, "production"))
     write_set(cleaning.retention(research, as_of), production_path)
     counts = cleaning_report(rows, research)
     log.info("backfill cleaned %s", counts)
+    sinks.write_report(spark, counts, sinks.next_version(spark, os.path.join(out_root, "cleaning_counts")))
     return JobResult(
         research.select(*CLEAN_COLUMNS),
         findings,
@@ -142,14 +152,18 @@ def daily_update(
 ) -> JobResult:
     """Append bars landed after the stored set's last date, revalidate, trim, clean and recompute features.
 
-    The stored set is read from ``stored_path`` or built by a backfill that
-    ends at ``mark``. Nothing happens when ``as_of`` is already stored; bars
+    The stored set is read from ``stored_path``, else it is the latest
+    production version under ``out_root``; where there is none, a backfill that
+    ends at ``mark`` builds it. The result becomes the next version, so the job
+    can run every day in one folder. Nothing happens when ``as_of`` is already stored; bars
     dated on or before the stored mark are not caught up, and their count is
     reported.
     """
     out_root = out_root or fresh_folder(spark, "daily_update")
+    production_root = os.path.join(out_root, "production")
+    stored_path = stored_path or sinks.latest_version(spark, production_root)
     if stored_path is None:
-        seed = backfill(spark, root, universe, end=mark, as_of=mark, out_root=os.path.join(out_root, "seed"))
+        seed = backfill(spark, root, universe, end=mark, as_of=mark, out_root=out_root)
         if seed.stopped:
             return JobResult(seed.output.limit(0), seed.findings, stopped=True)
         stored_path = seed.paths["production"]
@@ -158,16 +172,18 @@ def daily_update(
         log.info("daily update: %s already stored, nothing to do", as_of)
         return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), None)
     last = stored.agg(F.max("date")).first()[0]
-    rows, members = universe_rows(spark, root, universe)
-    late = rows.filter(F.col("date") <= F.lit(last)).count()
+    rows, members = universe_rows(spark, root, universe, last, as_of)
+    landed = broker.landings(broker.landed_between(read_table(spark, root, "broker_bars"), end=last))
+    late = landed.join(members, "ticker", "left_semi").filter(F.col("date") <= last).select("ticker", "date").distinct().count()
     log.info("daily update: %d landed bars dated on or before %s are not caught up", late, last)
-    new = rows.filter((F.col("date") > F.lit(last)) & (F.col("date") <= as_date(as_of)))
+    new = rows.filter(F.col("date") > F.lit(last))
     production, findings = daily_step(stored, new, members, as_of, last)
     if production is None:
         log.error("daily update stopped: critical findings, nothing written")
         return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), findings, stopped=True)
-    version = sinks.version_path(os.path.join(out_root, "production"), 1)
+    version = sinks.next_version(spark, production_root)
     published = write_set(production, version)
+    sinks.write_report(spark, {"late_bars": late}, sinks.next_version(spark, os.path.join(out_root, "late_bars")))
     return JobResult(
         published.select(*PRODUCTION_COLUMNS),
         findings,

@@ -57,31 +57,33 @@ def latest_landing(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{v}").alias(v) for v in values])
 
 
-def normalize_broker_bars(bars: DataFrame) -> DataFrame:
-    """One bar per (ticker, date): the latest landing, NaN prices as NULL.
+def landed_between(bars: DataFrame, start=None, end=None) -> DataFrame:
+    """Landings that may belong to the days from ``start`` to ``end``, told from the text of ``bar_date``.
 
-    Columns: ticker, date, sec_type, open, high, low, close, volume.
+    A coarse filter that Parquet can apply for both spellings: of one day,
+    ``2024-07-31`` sorts before ``20240731``. Some other days of the bounds'
+    years pass too, so parsed dates still need filtering.
     """
-    panel = latest_landing(landings(bars), ["ticker", "date"], ["sec_type", *BAR_COLUMNS])
-    return panel.select("ticker", "date", "sec_type", *[nan_to_null(c).alias(c) for c in BAR_COLUMNS])
+    if start is not None:
+        bars = bars.filter(F.col("bar_date") >= str(start)[:10])
+    if end is not None:
+        bars = bars.filter(F.col("bar_date") <= str(end)[:10].replace("-", ""))
+    return bars
 
 
-def latest_bars_with_stamp(bars: DataFrame) -> DataFrame:
-    """Like :func:`normalize_broker_bars` but keeps ``fetched_at`` and ``request_id``.
+def normalize_broker_bars(bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+    """One bar per (ticker, date): the latest landing, NaN prices as NULL.
+
+    With ``tickers`` (column ``ticker``), landings of other instruments are
+    dropped before the landings are shuffled.
 
-    Incremental jobs store the stamp so that a later landing can be merged by
-    comparing stamps alone.
+    Columns: ticker, date, sec_type, open, high, low, close, volume.
     """
-    values = ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
-    panel = latest_landing(landings(bars), ["ticker", "date"], values)
-    return panel.select(
-        "ticker",
-        "date",
-        "sec_type",
-        *[nan_to_null(c).alias(c) for c in BAR_COLUMNS],
-        "fetched_at",
-        "request_id",
-    )
+    landed = landings(bars)
+    if tickers is not None:
+        landed = landed.join(tickers, "ticker", "left_semi")
+    panel = latest_landing(landed, ["ticker", "date"], ["sec_type", *BAR_COLUMNS])
+    return panel.select("ticker", "date", "sec_type", *[nan_to_null(c).alias(c) for c in BAR_COLUMNS])
 
 
 def instrument_ids(bars: DataFrame) -> DataFrame:

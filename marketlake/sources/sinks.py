@@ -86,5 +86,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return v[-1] if v else None
 
 
-def new_output(spark: SparkSession, purpose: str) -> str:
-    return fresh_folder(spark, purpose)
+def next_version(spark: SparkSession, base: str) -> str:
+    """Folder for the version after the latest committed one: nothing that readers may use is overwritten."""
+    latest = latest_version(spark, base)
+    return version_path(base, 0 if latest is None else int(os.path.basename(latest)[1:]) + 1)
+
+
+def write_report(spark: SparkSession, counts: dict[str, int], path: str) -> DataFrame:
+    """Store a job's counts as a small table (name, value)."""
+    return write_and_read(spark.createDataFrame(list(counts.items()), "name string, value bigint"), path)

@@ -14,6 +14,7 @@ maintains, reacting to the keys each micro-batch changed:
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 
@@ -30,6 +31,8 @@ from marketlake.streaming.landings import as_panel, read_keyed, run_upserts
 
 log = logging.getLogger(__name__)
 
+# First day of the history that the production set is built from.
+HISTORY_START = "2020-01-02"
 FINDINGS_BY_DAY = ["date", "check", "severity", "ticker", "column_name", "n"]
 
 
@@ -71,26 +74,35 @@ def daily_update_stream(
     mark="2024-06-28",
     as_of="2024-07-31",
 ) -> DataFrame:
-    """Daily update driven by arriving landings; returns the last published production version."""
-    seed_root = os.path.join(work, "seed")
+    """Daily update driven by arriving landings; returns the last published production version.
+
+    Every batch that changes a member's bar up to ``as_of`` publishes a version:
+    the production set as of ``mark``, built from the bars known by now, with
+    the newer bars applied. Late corrections of older bars thus reach it, and a
+    restart at any point ends with what the batch job gives. Batches without a
+    changed bar publish nothing.
+    """
     production_root = os.path.join(work, "production")
-    seed_production = os.path.join(seed_root, "production", "v0000000000")
-    if not sinks.is_committed(spark, seed_production):
-        seed = jobs.backfill(spark, root, universe, end=mark, as_of=mark, out_root=seed_root)
-        if seed.stopped:
-            return seed.output.limit(0)
-    stored = jobs.read_set(spark, seed_production)
     members = ref.universe_members(read_table(spark, root, "universe_members"), universe)
-    already = not stored.filter(F.col("date") == as_date(as_of)).isEmpty()
-    last = stored.agg(F.max("date")).first()[0]
     table = os.path.join(work, "bars")
+    in_time = (F.col("date") >= as_date(HISTORY_START)) & (F.col("date") <= as_date(as_of))
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        if already:
+        landed = ref.equity_universe(as_panel(changed.filter(in_time)), members)
+        known = as_panel(read_keyed(spark, table, in_time, before_batch=batch_id))
+        if landed.exceptAll(known).isEmpty():
+            return
+        rows = sinks.materialize(ref.equity_universe(as_panel(read_keyed(spark, table, in_time)), members), "stream_bars")
+        seed_root = os.path.join(work, "seed", f"batch={batch_id:012d}")
+        seed = jobs.backfill_rows(rows.filter(F.col("date") <= as_date(mark)), members, mark, seed_root)
+        if seed.stopped:
+            log.warning("batch %d skipped: critical findings on the history", batch_id)
+            return
+        stored = jobs.read_set(spark, seed.paths["production"])
+        last = stored.agg(F.max("date")).first()[0]
+        if last is None or last >= dt.date.fromisoformat(str(as_of)[:10]):
             return
-        window = (F.col("date") > F.lit(last)) & (F.col("date") <= as_date(as_of))
-        new = ref.equity_universe(as_panel(read_keyed(spark, table, window)), members)
-        production, findings = jobs.daily_step(stored, new, members, as_of, last)
+        production, _ = jobs.daily_step(stored, rows.filter(F.col("date") > F.lit(last)), members, as_of, last)
         if production is None:
             log.warning("batch %d skipped: critical findings on its new rows", batch_id)
             return
@@ -99,5 +111,6 @@ def daily_update_stream(
     run_upserts(spark, root, work, on_batch)
     latest = sinks.latest_version(spark, production_root)
     if latest is None:
-        return jobs.empty_production(stored).select(*jobs.PRODUCTION_COLUMNS)
+        no_rows = as_panel(read_keyed(spark, table)).select(*jobs.STORED_COLUMNS)
+        return jobs.empty_production(no_rows).select(*jobs.PRODUCTION_COLUMNS)
     return jobs.read_set(spark, latest, jobs.PRODUCTION_COLUMNS)

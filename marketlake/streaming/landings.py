@@ -3,8 +3,8 @@
 Landed broker bar files are read with the Structured Streaming file source.
 A streaming aggregation keyed by ``(ticker, date)`` keeps, in Spark's
 checkpointed state store, the landing with the greatest ``(fetched_at,
-request_id)``; in ``update`` mode each micro-batch emits only the keys whose
-winner changed. Those changed rows are written per batch into a delta folder
+request_id)``; in ``update`` mode each micro-batch emits the keys that received
+a landing, with their winner. Those rows are written per batch into a delta folder
 named by the batch id, so a replayed batch rewrites the same folder and a
 restart from the checkpoint neither loses nor repeats a landing. The keyed
 table is the latest row per key over the deltas.
@@ -70,24 +70,29 @@ def base_folder(table: str) -> str:
     return table + "_base"
 
 
-def read_keyed(spark: SparkSession, table: str, where: Column | None = None) -> DataFrame:
+def read_keyed(
+    spark: SparkSession, table: str, where: Column | None = None, before_batch: int | None = None
+) -> DataFrame:
     """The keyed table: per (ticker, date) the row with the latest stamp.
 
     Rows come from the latest compacted snapshot, if any, and the deltas of
     later batches (older deltas are pruned by their ``batch`` folder).
     ``where`` (a condition on ``date`` or ``ticker``) is applied before the
     rows are combined, so it reaches the Parquet reader and only matching
-    keys are aggregated.
+    keys are aggregated. ``before_batch`` gives the table as it was before that
+    batch.
     """
     parts = []
-    base = sinks.latest_version(spark, base_folder(table))
+    until = before_batch if before_batch is not None else 2**62
+    bases = [v for v in sinks.versions(spark, base_folder(table)) if int(os.path.basename(v)[1:]) < until]
+    base = bases[-1] if bases else None
     after = -1
     if base is not None:
         after = int(os.path.basename(base)[1:])
         parts.append(spark.read.parquet(base).select(*STAMPED_COLUMNS))
     if any(n.startswith("batch=") for n in paths.list_names(spark, table)):
         deltas = spark.read.parquet(table)
-        parts.append(deltas.filter(F.col("batch") > after).select(*STAMPED_COLUMNS))
+        parts.append(deltas.filter((F.col("batch") > after) & (F.col("batch") < until)).select(*STAMPED_COLUMNS))
     if not parts:
         return _empty_keyed(spark)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -153,9 +158,3 @@ def bars_upsert_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
     table = run_upserts(spark, root, work)
     return as_panel(read_keyed(spark, table))
 
-
-def stamped_panel_batch(bars: DataFrame) -> DataFrame:
-    """Batch form of the stream's state: per (ticker, date) the latest landing with its stamp."""
-    keyed = latest_landing(landings(bars), ["ticker", "date"], ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"])
-    return keyed.select(*STAMPED_COLUMNS)
-

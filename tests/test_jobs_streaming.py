@@ -87,6 +87,66 @@ def test_daily_update_stream_equals_batch(spark, data_dir, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_daily_update_stream_survives_stops_anywhere(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.01")
+    root, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    _copy_tables(src, root, ["universe_members"])
+    bars_dir = os.path.join(root, "broker_bars.parquet")
+    os.makedirs(bars_dir)
+    staged = _split_landings(src, str(tmp_path / "staged"), 4)
+    # Stops within the history, so that later landings also correct days before the mark.
+    for arrived in (staged[:2], staged[2:]):
+        for p in arrived:
+            shutil.copy(p, bars_dir)
+        streamed = daily.daily_update_stream(spark, root, work, universe="core")
+    batch = jobs.daily_update(spark, src, universe="core").output
+    assert batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    published = sorted(os.listdir(os.path.join(work, "production")))
+    shutil.copy(staged[3], os.path.join(bars_dir, "repeats.parquet"))
+    daily.daily_update_stream(spark, root, work, universe="core")
+    assert sorted(os.listdir(os.path.join(work, "production"))) == published
+
+
+def test_three_daily_updates_in_one_folder(spark, tmp_path):
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    # Two invented instruments with a bar each weekday; the close of day i is 100 + i and 50.
+    days = [d for i in range(40) if (d := dt.date(2024, 6, 3) + dt.timedelta(i)).weekday() < 5]
+    rows = [
+        (n, t, "STK", f"{d:%Y%m%d}", float(c), float(c), float(c), float(c), 10.0, 1, dt.datetime(2024, 7, 30))
+        for i, d in enumerate(days)
+        for n, (t, c) in enumerate((("AAA", 100 + i), ("BBB", 50)))
+    ]
+    schema = (
+        "con_id long, symbol string, sec_type string, bar_date string, open double, high double, low double, "
+        "close double, volume double, request_id long, fetched_at timestamp"
+    )
+    bars = spark.createDataFrame(rows, schema).selectExpr("*", "'USD' as currency", "string(null) as sec_id")
+    bars.write.parquet(os.path.join(root, "broker_bars.parquet"))
+    members = spark.createDataFrame([("core", "AAA"), ("core", "BBB")], "universe string, symbol string")
+    members.write.parquet(os.path.join(root, "universe_members.parquet"))
+    mark, *next_days = days[-4:]
+    paths, before = [], {}
+    for as_of in next_days:
+        result = jobs.daily_update(spark, root, "core", mark=mark, as_of=as_of, out_root=out)
+        paths.append(result.paths["production"])
+        closes = {(r.ticker, r.date): r.close for r in result.output.collect()}
+        upto = [d for d in days if d <= as_of]
+        assert closes == {(t, d): c for i, d in enumerate(upto) for t, c in (("AAA", 100.0 + i), ("BBB", 50.0))}
+        before[paths[-1]] = sorted(os.listdir(paths[-1]))
+    assert [os.path.basename(p) for p in paths] == ["v0000000001", "v0000000002", "v0000000003"]
+    assert all(sorted(os.listdir(p)) == names for p, names in before.items())
+    assert spark.read.parquet(paths[0]).agg(F.max("date")).first()[0] == next_days[0]
+
+
+def test_universe_and_dates_are_filtered_before_landings_are_combined(spark, data_dir):
+    rows, _ = jobs.universe_rows(spark, os.path.join(data_dir, "sf0.001"), "core", "2024-06-28", "2024-07-31")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+    physical = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(bar_date,2024-06-28)" in physical and "LessThanOrEqual(bar_date,20240731)" in physical
+
+
 def test_daily_update_does_nothing_when_as_of_is_stored(spark, data_dir):
     src = os.path.join(data_dir, "sf0.01")
     result = jobs.daily_update(spark, src, universe="core", mark="2024-06-28", as_of="2024-06-28")
