@@ -64,25 +64,26 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_panel(cleaned_panel(spark, root))
 
 
-def stored_feature_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The feature panel written once under the shared root and read back.
+def stored_feature_panel(spark: SparkSession, root: str, *signals: str) -> DataFrame:
+    """Ticker, date, return and the given features of the panel, written once under the shared root and read back.
 
     Range-split cross-sections branch into several aggregates over the same
     rows; reading them from a stored table keeps each branch a scan instead
     of a recomputation of the panel from the landings.
     """
-    return sinks.write_and_read(feature_panel(spark, root), fresh_folder(spark, "feature_panel"))
+    needed = feature_panel(spark, root).select("ticker", "date", "ret", *signals)
+    return sinks.write_and_read(needed, fresh_folder(spark, "feature_panel"))
 
 
 def portfolio_holdings(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Daily quintile long/short book with equal and z-score weights."""
-    feats = stored_feature_panel(spark, root)
+    feats = stored_feature_panel(spark, root, signal)
     return cross_section.portfolio_holdings(feats, signal)
 
 
 def rank_weight_portfolio(spark: SparkSession, root: str, signal: str = "mom_21_252") -> DataFrame:
     """Tuesday book from percentile-rank buckets with equal and rank-proportional weights."""
-    feats = stored_feature_panel(spark, root)
+    feats = stored_feature_panel(spark, root, signal)
     return cross_section.rank_weight_portfolio(feats, signal)
 
 
@@ -99,12 +100,12 @@ def long_short_backtest(
     signal_lag: int = 0,
 ) -> DataFrame:
     """Return, volatility and Sharpe of the weekly quintile strategy per weighting."""
-    feats = stored_feature_panel(spark, root)
+    feats = stored_feature_panel(spark, root, signal)
     return strategy.long_short_backtest(feats, signal, cost, signal_lag)
 
 
 def _weekly(spark: SparkSession, root: str) -> DataFrame:
-    feats = stored_feature_panel(spark, root)
+    feats = stored_feature_panel(spark, root, "mom_21_252")
     positions = strategy.position_returns(feats)
     return strategy.weekly_strategy_rows(positions)
 
@@ -140,7 +141,7 @@ BACKTESTED_SIGNALS = [
 
 def signal_backtests(spark: SparkSession, root: str, cost: float = strategy.DEFAULT_COST) -> DataFrame:
     """Every model feature, one row late, as a signal with its top (5) or bottom (1) quintile held long."""
-    feats = stored_feature_panel(spark, root)
+    feats = stored_feature_panel(spark, root, *BACKTESTED_SIGNALS)
     out = None
     for signal in BACKTESTED_SIGNALS:
         weekly = strategy.weekly_strategy_rows(strategy.position_returns(feats, signal, cost, signal_lag=1), cost)
