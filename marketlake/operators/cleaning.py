@@ -57,35 +57,36 @@ def drop_repeats(df: DataFrame, ignore_date: bool = False, key: str = "ticker")
     return df.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1").drop("_rn")
 
 
-def cleaning_report(panel: DataFrame, clean: DataFrame, key: str = "ticker") -> dict:
-    """Counts describing what :func:`process_prices` did to ``panel``.
+def cleaning_steps(panel: DataFrame, key: str = "ticker") -> DataFrame:
+    """The rows of :func:`process_prices` before empty tickers are dropped, and what cleaning did to each.
 
-    ``removed_repeats``, ``filled_values`` (prices filled forward),
-    ``dropped_tickers`` (no price on any row) and ``flagged_rows`` (outliers).
-    Runs two small aggregate actions, one over the input and one over the
-    cleaned rows; pass stored sets so neither is recomputed.
+    ``repeats`` counts the equal rows removed, ``filled`` the prices filled
+    forward, and ``has_price`` tells whether the ticker has any price. Store
+    these rows once to take both the cleaned panel and its report from them.
     """
-    nulls = sum(F.col(c).isNull().cast("long") for c in PRICE_COLUMNS)
-    base = panel.select(key, "date", *BAR_COLUMNS)
-    n_in = base.count()
-    inp = drop_repeats(base, key=key).agg(
-        F.count(F.lit(1)).alias("n_dedup"),
-        F.coalesce(F.sum(nulls), F.lit(0)).alias("nulls_in"),
-        F.count_distinct(key).alias("tickers_in"),
-    ).first()
-    out = clean.agg(
-        F.count(F.lit(1)).alias("n_out"),
-        F.coalesce(F.sum(nulls), F.lit(0)).alias("nulls_out"),
-        F.count_distinct(key).alias("tickers_out"),
-        F.count_if("outliers").alias("flagged_rows"),
-    ).first()
-    dropped_rows = inp["n_dedup"] - out["n_out"]
-    return {
-        "removed_repeats": n_in - inp["n_dedup"],
-        "filled_values": inp["nulls_in"] - len(PRICE_COLUMNS) * dropped_rows - out["nulls_out"],
-        "dropped_tickers": inp["tickers_in"] - out["tickers_out"],
-        "flagged_rows": out["flagged_rows"],
-    }
+    df = panel.groupBy(key, "date", *BAR_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("repeats"))
+    last = {c: F.last(c, ignorenulls=True).over(running(key)) for c in PRICE_COLUMNS}
+    n_filled = sum((F.col(c).isNull() & last[c].isNotNull()).cast("int") for c in PRICE_COLUMNS)
+    df = df.select(
+        key, "date", *[last[c].alias(c) for c in PRICE_COLUMNS], "volume", "repeats", n_filled.alias("filled")
+    )
+    any_price = F.coalesce(*[F.col(c) for c in PRICE_COLUMNS]).isNotNull()
+    df = df.select(
+        "*",
+        ratio_minus_one("close", F.lag("close").over(by_ticker(key))).alias("ret"),
+        F.max(any_price).over(Window.partitionBy(key)).alias("has_price"),
+    )
+    return df.withColumn("outliers", F.coalesce(F.abs("ret") > OUTLIER_THRESHOLD, F.lit(False)))
+
+
+def cleaning_report(steps: DataFrame, *by: Column, key: str = "ticker") -> DataFrame:
+    """Removed repeats, filled prices, dropped tickers and flagged rows of :func:`cleaning_steps`, in all or ``by`` group."""
+    return steps.groupBy(*by).agg(
+        F.coalesce(F.sum("repeats"), F.lit(0)).alias("removed_repeats"),
+        F.coalesce(F.sum("filled"), F.lit(0)).alias("filled_values"),
+        F.count_distinct(F.when(~F.col("has_price"), F.col(key))).alias("dropped_tickers"),
+        F.count_if(F.col("has_price") & F.col("outliers")).alias("flagged_rows"),
+    )
 
 
 def process_prices(panel: DataFrame, key: str = "ticker") -> DataFrame:
@@ -99,22 +100,7 @@ def process_prices(panel: DataFrame, key: str = "ticker") -> DataFrame:
       first row, on a missing close or a zero previous close);
     * ``outliers`` is ``abs(ret) > 0.5``, false when ``ret`` is missing.
     """
-    df = drop_repeats(panel.select(key, "date", *BAR_COLUMNS), key=key)
-
-    w = by_ticker(key)
-    filled = [F.last(c, ignorenulls=True).over(running(key)).alias(c) for c in PRICE_COLUMNS]
-    df = df.select(key, "date", *filled, "volume")
-
-    has_price = F.max(F.coalesce(*[F.col(c) for c in PRICE_COLUMNS]).isNotNull()).over(Window.partitionBy(key))
-    prev_close = F.lag("close").over(w)
-    ret = ratio_minus_one("close", prev_close)
-    df = df.select(
-        "*",
-        ret.alias("ret"),
-        has_price.alias("_has_price"),
-    ).withColumn("outliers", F.coalesce(F.abs("ret") > OUTLIER_THRESHOLD, F.lit(False)))
-
-    return df.filter("_has_price").select(key, "date", *BAR_COLUMNS, "ret", "outliers")
+    return cleaning_steps(panel, key).filter("has_price").select(key, "date", *BAR_COLUMNS, "ret", "outliers")
 
 
 def new_rows(stored: DataFrame, landed: DataFrame, as_of=None, time: str = "date") -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions import TUESDAY, WEEKS_PER_YEAR, by_ticker, running, weekday_is
+from marketlake.functions import TUESDAY, WEEKS_PER_YEAR, by_ticker, nan_to_null, running, weekday_is
 from marketlake.operators.cross_section import portfolio_holdings
 
 # Weight column of each weighting scheme in the quintile book.
@@ -108,17 +108,22 @@ def weekly_strategy_rows(positions: DataFrame, cost: float = DEFAULT_COST) -> Da
     return stacked.withColumn("cost", F.lit(cost) * F.col("turnover"))
 
 
-def performance_summary(weekly: DataFrame) -> DataFrame:
-    """Per scheme: periods, total and annualised return, annualised volatility, Sharpe (no risk-free rate)."""
-    g = weekly.groupBy("scheme").agg(
+def performance_summary(weekly: DataFrame, *by: str) -> DataFrame:
+    """Per scheme (and ``by``): periods, total and annualised return, annualised volatility, Sharpe (no risk-free rate).
+
+    Undefined values are NULL: the volatility of one week, a root of a negative product.
+    """
+    g = weekly.groupBy("scheme", *by).agg(
         F.count(F.lit(1)).alias("n_periods"),
         F.product(F.lit(1.0) + F.col("net_ret")).alias("_growth"),
         F.stddev_samp("net_ret").alias("_std"),
     )
     ann_vol = F.col("_std") * F.sqrt(F.lit(float(WEEKS_PER_YEAR)))
-    ann_ret = F.pow(F.col("_growth"), F.lit(float(WEEKS_PER_YEAR)) / F.col("n_periods")) - F.lit(1.0)
+    yearly = F.lit(float(WEEKS_PER_YEAR)) / F.col("n_periods")
+    ann_ret = nan_to_null(F.pow(F.col("_growth"), yearly)) - F.lit(1.0)
     return g.select(
         "scheme",
+        *by,
         "n_periods",
         (F.col("_growth") - F.lit(1.0)).alias("total_return"),
         ann_ret.alias("ann_return"),
@@ -147,6 +152,26 @@ def long_short_backtest(
     return performance_summary(weekly)
 
 
+def sector_attribution(positions: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per scheme, Tuesday and sector: open positions, long and short weight and net return.
+
+    ``sectors`` has one row per ticker; positions without one count as 'unknown'.
+    """
+    aggs = []
+    for s in SCHEMES:
+        w = F.col(f"w_{s}")
+        aggs += [
+            F.count_if(w != 0).alias(f"n_positions_{s}"),
+            F.coalesce(F.sum(F.when(w > 0, w)), F.lit(0.0)).alias(f"long_weight_{s}"),
+            F.coalesce(F.sum(F.when(w < 0, w)), F.lit(0.0)).alias(f"short_weight_{s}"),
+            F.coalesce(F.sum(f"net_{s}"), F.lit(0.0)).alias(f"net_ret_{s}"),
+        ]
+    placed = positions.join(sectors, "ticker", "left").withColumn("sector", F.coalesce("sector", F.lit("unknown")))
+    per_sector = placed.groupBy("date", "sector").agg(*aggs)
+    fields = ["n_positions", "long_weight", "short_weight", "net_ret"]
+    return _stack(per_sector, ["date", "sector"], fields).select("scheme", "date", "sector", *fields)
+
+
 def exposure_check(holdings: DataFrame) -> DataFrame:
     """Per scheme and date: net, long and short exposure; expected 0, +0.5 and -0.5."""
     aggs = []

@@ -109,7 +109,7 @@ def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | No
     research = write_set(clean, research_path)
     production_path = sinks.next_version(spark, os.path.join(out_root, "production"))
     write_set(cleaning.retention(research, as_of), production_path)
-    counts = cleaning_report(rows, research)
+    counts = cleaning_report(cleaning.cleaning_steps(rows)).first().asDict()
     log.info("backfill cleaned %s", counts)
     sinks.write_report(spark, counts, sinks.next_version(spark, os.path.join(out_root, "cleaning_counts")))
     return JobResult(

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import logging
 import math
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import datasets, metrics, models
-from marketlake.plans.research import feature_panel
+from marketlake.operators import datasets, metrics, models, strategy
+from marketlake.operators.features import MODEL_FEATURES
+from marketlake.plans.research import feature_panel, stored_feature_panel
 from marketlake.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -111,22 +113,22 @@ def tree_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Small feed-forward network, scoring every row; the loss per iteration is logged."""
+    """Small feed-forward network, scoring every row; the training loss per iteration is stored as a small table."""
     model, scored = _fit_and_score(spark, root, models.mlp_classifier())
-    history = model.model.summary().objectiveHistory
-    log.info("network training loss per iteration: %s", history)
+    history = [(i, float(loss)) for i, loss in enumerate(model.model.summary().objectiveHistory)]
+    stored = sinks.materialize(spark.createDataFrame(history, "iteration int, loss double"), "network_loss")
+    log.info("network training loss: %s (history in %s)", history[-1:], stored.inputFiles()[:1])
     return scored
 
 
-def model_comparison(spark: SparkSession, root: str, settings=COMPARED_SETTINGS) -> DataFrame:
-    """Train/test accuracy, AUC and overfitting gap of several logistic regression settings."""
-    ds = _stored_dataset(spark, root)
+def _compare(ds: DataFrame, candidates: Mapping[str, models.DirectionModel]) -> DataFrame:
+    """Each candidate fitted on the train rows of a stored ``ds``: accuracy and AUC per split, and the overfitting gap."""
     train = ds.filter(F.col("split") == "train")
-    scored = []
-    for label, C, l1 in settings:
-        m = models.logistic_regression(C, l1).fit(train)
-        scored.append(m.score(ds).select("split", "target", "probability", "prediction", F.lit(label).alias("model")))
-    allscored = reduce(DataFrame.unionByName, scored)
+    scored = [
+        m.fit(train).score(ds).select("split", "target", "probability", "prediction", F.lit(label).alias("model"))
+        for label, m in candidates.items()
+    ]
+    allscored = sinks.materialize(reduce(DataFrame.unionByName, scored), "model_scores")
     groups = ["model", "split"]
     acc = metrics.classification_counts(allscored, groups, F.col("prediction")).select(*groups, "accuracy")
     auc = metrics.roc_auc(allscored, groups, "probability")
@@ -140,6 +142,47 @@ def model_comparison(spark: SparkSession, root: str, settings=COMPARED_SETTINGS)
     return wide.select("*", (F.col("train_accuracy") - F.col("test_accuracy")).alias("overfit_gap"))
 
 
+def model_comparison(spark: SparkSession, root: str, settings=COMPARED_SETTINGS) -> DataFrame:
+    """Train/test accuracy, AUC and overfitting gap of several logistic regression settings."""
+    return _compare(_stored_dataset(spark, root), {label: models.logistic_regression(C, l1) for label, C, l1 in settings})
+
+
+def model_families() -> dict[str, models.DirectionModel]:
+    """Unfitted models of every family; names give depth and rows per leaf, rounds and learning rate, or hidden layers."""
+    return {
+        "lr": models.logistic_regression(),
+        "rf_5_50": models.random_forest(max_depth=5, min_samples_leaf=50),
+        "rf_10_20": models.random_forest(max_depth=10, min_samples_leaf=20),
+        "rf_3_100": models.random_forest(max_depth=3, min_samples_leaf=100),
+        "gb_100_0.1": models.gradient_boosting(n_estimators=100, learning_rate=0.1),
+        "gb_200_0.05": models.gradient_boosting(n_estimators=200, learning_rate=0.05),
+        "nn_16": models.mlp_classifier((16,), epochs=50),
+        "nn_32_16": models.mlp_classifier((32, 16)),
+        "nn_64_32_16": models.mlp_classifier((64, 32, 16)),
+    }
+
+
+def model_family_comparison(spark: SparkSession, root: str, candidates=None) -> DataFrame:
+    """Logistic regression, random forests, boosted trees and networks compared on one time-ordered split."""
+    return _compare(_stored_dataset(spark, root), candidates or model_families())
+
+
+def model_signal_backtest(spark: SparkSession, root: str, cost: float = strategy.DEFAULT_COST) -> DataFrame:
+    """Weekly long/short book ranked by the probability of an up move, on dates after the model's training rows.
+
+    A day's signal is the probability given to the instrument's previous row,
+    so no position rests on its own day's close.
+    """
+    feats = stored_feature_panel(spark, root, "close", *MODEL_FEATURES)
+    ds = sinks.materialize(datasets.time_split(datasets.complete_model_rows(feats)), "model_table")
+    model = models.logistic_regression().fit(ds.filter(F.col("split") == "train"))
+    scores = model.score(ds.filter(F.col("split") == "test")).select("ticker", "date", "probability")
+    rows = feats.select("ticker", "date", "ret").join(scores, ["ticker", "date"], "left")
+    signal = sinks.materialize(strategy.lag_signal(rows, "probability", 1), "model_signal")
+    weekly = strategy.weekly_strategy_rows(strategy.position_returns(signal, "probability", cost), cost)
+    return strategy.performance_summary(weekly)
+
+
 def walk_forward_eval(spark: SparkSession, root: str, make_model=models.logistic_regression) -> DataFrame:
     """Refit on each walk-forward fold's training rows and measure its test rows.
 
@@ -161,17 +204,23 @@ def walk_forward_eval(spark: SparkSession, root: str, make_model=models.logistic
     if not scored:
         return spark.createDataFrame([], "fold int, n_test bigint, accuracy double, roc_auc double")
     allscored = reduce(DataFrame.unionByName, scored)
+    allscored = sinks.materialize(allscored, "fold_scores")
     counts = metrics.classification_counts(allscored, ["fold"], F.col("prediction"))
     auc = metrics.roc_auc(allscored, ["fold"], "probability")
     out = counts.join(auc, "fold", "left").select(
         F.col("fold").cast("int").alias("fold"), F.col("n_samples").alias("n_test"), "accuracy", "roc_auc"
     )
     summary = out.agg(
-        F.avg("accuracy"), F.stddev_samp("accuracy"), F.avg("roc_auc"), F.stddev_samp("roc_auc")
-    ).first()
-    log.info(
-        "walk-forward accuracy %.4f +/- %s, AUC %.4f +/- %s",
-        summary[0] or float("nan"), summary[1], summary[2] or float("nan"), summary[3],
+        F.avg("accuracy").alias("mean_accuracy"),
+        F.stddev_samp("accuracy").alias("sd_accuracy"),
+        F.avg("roc_auc").alias("mean_roc_auc"),
+        F.stddev_samp("roc_auc").alias("sd_roc_auc"),
     )
+    summary = sinks.materialize(summary, "walk_forward_summary")
+    log.info("walk-forward: %s (stored in %s)", summary.first().asDict(), summary.inputFiles()[0])
     return out
 
+
+def walk_forward_forest(spark: SparkSession, root: str) -> DataFrame:
+    """A conservative random forest refitted on each walk-forward fold and measured on the fold's test rows."""
+    return walk_forward_eval(spark, root, partial(models.random_forest, max_depth=3, min_samples_leaf=100))

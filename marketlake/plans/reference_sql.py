@@ -601,6 +601,78 @@ UNION ALL SELECT date, 'all_null_rows', 'warning', NULL, NULL, CAST(n_all_null A
 UNION ALL SELECT date, 'duplicate', 'warning', ticker, NULL, CAST(sum(c - 1) AS BIGINT) FROM copies
   GROUP BY date, ticker HAVING sum(c - 1) > 0"""
 
+# Latest intraday landing per series; a bar size is part of the ticker until the end.
+INTRADAY_PANEL_CTES = f"""panel AS (
+  SELECT ticker, date,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY {LANDING_ORDER}) AS rn
+    FROM (
+      SELECT *, bar_time AS date,
+        CASE WHEN sec_type = 'CASH' THEN symbol || coalesce(currency, 'USD') ELSE symbol END || '|' || bar_size AS ticker
+      FROM broker_intraday
+    )
+  ) WHERE rn = 1
+)"""
+
+INTRADAY_BARS = f"""WITH {FEATURE_CTES.replace(PANEL_CTES, INTRADAY_PANEL_CTES)}
+SELECT split_part(ticker, '|', 1) AS ticker, split_part(ticker, '|', 2) AS bar_size, date AS bar_time,
+  * EXCLUDE (ticker, date) FROM feat"""
+
+# Common shares with delisting returns, and momentum as the product of returns; the column names are those of the daily book.
+SHARE_MOMENTUM_CTES = f"""shares AS (
+  SELECT permno AS ticker, CAST(date AS DATE) AS date,
+    (1 + coalesce(CASE WHEN regexp_matches(trim(ret), {DECIMAL_RE}) THEN CAST(trim(ret) AS DOUBLE) END, 0))
+    * (1 + coalesce(CASE WHEN regexp_matches(trim(dlret), {DECIMAL_RE}) THEN CAST(trim(dlret) AS DOUBLE) END, 0)) - 1 AS ret
+  FROM crsp_daily WHERE exchcd IN (1, 2, 3) AND shrcd IN (10, 11)
+  QUALIFY row_number() OVER (PARTITION BY permno, date ORDER BY file_name DESC) = 1
+),
+feat AS (
+  SELECT ticker, date, ret,
+    CASE WHEN row_number() OVER w > 252
+      THEN product(1 + ret) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 251 PRECEDING AND 21 PRECEDING) - 1
+    END AS mom_21_252
+  FROM shares WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)"""
+
+CRSP_MOMENTUM_BACKTEST = f"""WITH {WEEKLY_CTES.replace(FEATURE_CTES, SHARE_MOMENTUM_CTES)}
+SELECT scheme, CAST(year(date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_periods,
+  product(1 + net_ret) - 1 AS total_return, stddev_samp(net_ret) * sqrt(52.0::DOUBLE) AS ann_vol
+FROM weekly_net GROUP BY scheme, year(date)"""
+
+MACRO_BETAS = f"""WITH {CLEAN_CTES}, {LATEST_OBS_CTE},
+spans AS (
+  SELECT series_id, lag(obs_date) OVER w AS since, obs_date AS span_end, value - lag(value) OVER w AS change
+  FROM latest_obs WHERE value IS NOT NULL AND NOT isnan(value)
+  WINDOW w AS (PARTITION BY series_id ORDER BY obs_date)
+),
+moves AS (
+  SELECT c.ticker, s.series_id, product(1 + c.ret) - 1 AS ret, any_value(s.change) AS change
+  FROM clean c JOIN spans s ON c.date > s.since AND c.date <= s.span_end
+  WHERE c.ret IS NOT NULL GROUP BY c.ticker, s.series_id, s.span_end
+)
+SELECT ticker, series_id, CAST(count(*) AS BIGINT) AS n_obs,
+  CASE WHEN min(change) < max(change) THEN covar_samp(ret, change) / var_samp(change) END AS beta,
+  CASE WHEN min(change) < max(change) AND min(ret) < max(ret)
+    THEN covar_samp(ret, change) / (stddev_samp(ret) * stddev_samp(change)) END AS correlation
+FROM moves GROUP BY ticker, series_id"""
+
+SECTOR_ATTRIBUTION = f"""WITH {WEEKLY_CTES},
+sectors AS (
+  SELECT replace(upper(trim(symbol)), '.', ' ') AS ticker, min(lower(trim(sector))) AS sector
+  FROM constituents WHERE trim(sector) <> '' GROUP BY 1
+)
+SELECT scheme, date, coalesce(sector, 'unknown') AS sector,
+  CAST(count(CASE WHEN w <> 0 THEN 1 END) AS BIGINT) AS n_positions,
+  coalesce(sum(CASE WHEN w > 0 THEN w END), 0.0::DOUBLE) AS long_weight,
+  coalesce(sum(CASE WHEN w < 0 THEN w END), 0.0::DOUBLE) AS short_weight,
+  coalesce(sum(w * period_ret - 0.001::DOUBLE * turnover), 0.0::DOUBLE) AS net_ret
+FROM pos LEFT JOIN sectors USING (ticker) GROUP BY scheme, date, coalesce(sector, 'unknown')"""
+
 QUERIES = {
     "normalize_broker_bars": NORMALIZE_BROKER_BARS,
     "instrument_ids": INSTRUMENT_IDS,
@@ -642,6 +714,10 @@ QUERIES = {
     "backfill": BACKFILL,
     "bars_upsert_stream": NORMALIZE_BROKER_BARS,
     "daily_validation_stream": DAILY_VALIDATION_STREAM,
+    "intraday_bars": INTRADAY_BARS,
+    "crsp_momentum_backtest": CRSP_MOMENTUM_BACKTEST,
+    "macro_betas": MACRO_BETAS,
+    "sector_attribution": SECTOR_ATTRIBUTION,
 }
 
 

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions import ratio_minus_one
+from marketlake.functions import BAR_COLUMNS, ratio_minus_one
 from marketlake.operators import cleaning, cross_section, features, strategy
 from marketlake.session import fresh_folder
 from marketlake.sources import broker
@@ -47,16 +47,37 @@ def cleaned_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def process_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned panel of all instruments, stored, with its cleaning counts logged.
+    """Cleaned panel of all instruments, stored once; a table of cleaning counts lies beside it."""
+    folder = fresh_folder(spark, "process_prices")
+    steps = sinks.write_and_read(cleaning.cleaning_steps(normalize_broker_bars(spark, root)), f"{folder}/rows")
+    counts = sinks.write_and_read(cleaning.cleaning_report(steps), f"{folder}/cleaning_counts")
+    log.info("cleaning: %s (stored in %s)", counts.first().asDict(), folder)
+    return steps.filter("has_price").select(*cleaning.CLEAN_COLUMNS)
 
-    The panel and the cleaned set are written once so that the counts of
-    removed repeats, filled values, dropped tickers and flagged rows come
-    from two small aggregates over stored rows.
+
+def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned intraday bars with the fifteen rolling features, each bar size a panel of its own.
+
+    Windows count bars and run on across days. The rows are stored once; a table
+    of cleaning counts per bar size lies beside them.
     """
-    panel = sinks.materialize(normalize_broker_bars(spark, root), "panel")
-    clean = sinks.materialize(cleaning.process_prices(panel), "clean_panel")
-    log.info("cleaning: %s", cleaning.cleaning_report(panel, clean))
-    return clean
+    landed = broker.normalize_intraday_bars(read_table(spark, root, "broker_intraday"))
+    series = landed.select(F.struct("ticker", "bar_size").alias("series"), F.col("bar_time").alias("date"), *BAR_COLUMNS)
+    folder = fresh_folder(spark, "intraday_bars")
+    steps = features.feature_panel(cleaning.cleaning_steps(series, "series"), "series")
+    steps = sinks.write_and_read(steps, f"{folder}/rows")
+    report = cleaning.cleaning_report(steps, F.col("series.bar_size").alias("bar_size"), key="series")
+    counts = sinks.write_and_read(report, f"{folder}/cleaning_counts")
+    log.info("intraday cleaning: %s (stored in %s)", [r.asDict() for r in counts.collect()], folder)
+    return steps.filter("has_price").select(
+        "series.ticker",
+        "series.bar_size",
+        F.col("date").alias("bar_time"),
+        *BAR_COLUMNS,
+        "ret",
+        "outliers",
+        *features.FEATURE_COLUMNS,
+    )
 
 
 def feature_panel(spark: SparkSession, root: str) -> DataFrame:

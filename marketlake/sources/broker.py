@@ -86,6 +86,17 @@ def normalize_broker_bars(bars: DataFrame, tickers: DataFrame | None = None) ->
     return panel.select("ticker", "date", "sec_type", *[nan_to_null(c).alias(c) for c in BAR_COLUMNS])
 
 
+def normalize_intraday_bars(bars: DataFrame) -> DataFrame:
+    """One bar per (ticker, bar_size, bar_time): the latest landing, so a bar landed unfinished yields to its finished one.
+
+    Columns: ticker, bar_size, bar_time, open, high, low, close, volume.
+    """
+    pair = F.concat("symbol", F.coalesce("currency", F.lit("USD")))
+    landed = bars.withColumn("ticker", F.when(F.col("sec_type") == "CASH", pair).otherwise(F.col("symbol")))
+    keys = ["ticker", "bar_size", "bar_time"]
+    return latest_landing(landed, keys, BAR_COLUMNS).select(*keys, *[nan_to_null(c).alias(c) for c in BAR_COLUMNS])
+
+
 def instrument_ids(bars: DataFrame) -> DataFrame:
     """One row per broker contract: its panel ticker and the span of its bars.
 

@@ -1,9 +1,8 @@
 """Vendor files, security-file extracts, macro series, universes and constituents.
 
 Each reader turns a landed table into the shape the jobs use. Dimension
-tables (universes, macro groups, constituent lists) are joined with a size
-check: they are broadcast only while their row count stays under a bound, and
-fall back to a shuffled join beyond it.
+tables (universes, constituent lists) are joined without a hint: Spark
+broadcasts them while their size in bytes allows and shuffles beyond that.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from pyspark.sql import functions as F
 from marketlake.functions import clean_symbol, nan_to_null
 from marketlake.operators.cleaning import as_date
 
-# Largest dimension broadcast to every task; beyond it joins shuffle.
-
 VENDOR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 CRSP_COLUMNS = ["permno", "date", "shrcd", "exchcd", "siccd", "ticker", "comnam", "prc", "vol", "ret", "dlret", "shrout"]
 MAIN_EXCHANGES = [1, 2, 3]
+# Share codes of common shares.
+COMMON_SHARES = [10, 11]
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -90,12 +89,13 @@ def numeric_text(c: str):
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
-def crsp_clean(raw: DataFrame) -> DataFrame:
+def crsp_clean(raw: DataFrame, *also: str) -> DataFrame:
     """Clean the stacked extracts and keep the main exchanges (1, 2, 3).
 
     Repeats across extracts stay; ``prc`` becomes its absolute value (negative
     marks a bid/ask midpoint); letter codes in ``ret``, ``dlret`` and ``siccd``
     become NULL; ``siccd`` is a whole number. ``shrcd`` is kept, not filtered.
+    Columns named in ``also`` are kept as they are.
     """
     df = raw.filter(F.col("exchcd").isin(MAIN_EXCHANGES))
     return df.select(
@@ -111,9 +111,22 @@ def crsp_clean(raw: DataFrame) -> DataFrame:
         numeric_text("ret").alias("ret"),
         numeric_text("dlret").alias("dlret"),
         "shrout",
+        *also,
     )
 
 
+def common_share_returns(raw: DataFrame) -> DataFrame:
+    """permno, date and ret, delisting return included, of the common shares on the main exchanges.
+
+    Of extracts that overlap, the one with the largest file name counts. A
+    missing return or delisting return counts as zero.
+    """
+    shares = crsp_clean(raw, "file_name").filter(F.col("shrcd").isin(COMMON_SHARES))
+    row = shares.groupBy("permno", "date").agg(F.max(F.struct("file_name", "ret", "dlret")).alias("row"))
+    grown = [F.lit(1.0) + F.coalesce(f"row.{c}", F.lit(0.0)) for c in ("ret", "dlret")]
+    return row.select("permno", "date", (grown[0] * grown[1] - F.lit(1.0)).alias("ret"))
+
+
 def non_numeric_codes(raw: DataFrame, columns=("siccd", "ret", "dlret")) -> DataFrame:
     """Values present in numeric text columns that do not read as numbers, with their row counts."""
     stacked = raw.select(
@@ -190,7 +203,7 @@ def macro_universe(obs: DataFrame, groups: DataFrame, group_names=None, start=No
         if unknown:
             raise ValueError(f"unknown macro group(s): {unknown}")
         members = members.filter(F.col("group_name").isin(names))
-    df = obs.join(F.broadcast(members.select("series_id").distinct()), "series_id", "left_semi")
+    df = obs.join(members, "series_id", "left_semi")
     if start is not None:
         df = df.filter(F.col("obs_date") >= as_date(start))
     if end is not None:
@@ -229,6 +242,14 @@ def dotted_symbols(constituents: DataFrame) -> DataFrame:
     return dotted.select("symbol", F.translate("symbol", ".", " ").alias("broker_symbol"))
 
 
+def ticker_sectors(constituents: DataFrame) -> DataFrame:
+    """ticker (broker spelling) and sector (trimmed, lower case) of the constituents; the alphabetically first of several."""
+    listed = constituents.select(
+        F.translate(clean_symbol("symbol"), ".", " ").alias("ticker"), F.lower(F.trim("sector")).alias("sector")
+    )
+    return listed.filter(F.col("sector") != "").groupBy("ticker").agg(F.min("sector").alias("sector"))
+
+
 def sector_counts(constituents: DataFrame) -> DataFrame:
     """Constituents per exact sector value and the number of such values; NULL sectors are skipped."""
     counts = constituents.filter(F.col("sector").isNotNull()).groupBy("sector").agg(F.count(F.lit(1)).alias("n"))

@@ -15,6 +15,7 @@ from marketlake.sources import paths
 
 TABLES = (
     "broker_bars",
+    "broker_intraday",
     "vendor_daily",
     "crsp_daily",
     "macro_obs",

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = [
     "broker_bars",
+    "broker_intraday",
     "vendor_daily",
     "crsp_daily",
     "macro_obs",

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketlake.plans import checks, ingest, jobs, modeling, research, streams
+from marketlake.plans import checks, ingest, jobs, modeling, research, streams, studies
 from marketlake.plans.reference_sql import QUERIES
 from oracle import compare
 
@@ -49,6 +49,10 @@ JOBS = {
     "backfill": jobs.backfill_query,
     "bars_upsert_stream": streams.bars_upsert_stream,
     "daily_validation_stream": streams.daily_validation_stream,
+    "intraday_bars": research.intraday_bars,
+    "crsp_momentum_backtest": studies.crsp_momentum_backtest,
+    "macro_betas": studies.macro_betas,
+    "sector_attribution": studies.sector_attribution,
 }
 
 # Queries checked on the odd tables too (nulls, repeated rows, repeated keys).
@@ -75,6 +79,10 @@ ODD = [
     "rank_weight_portfolio",
     "weekly_ticker_returns",
     "bars_upsert_stream",
+    "intraday_bars",
+    "crsp_momentum_backtest",
+    "macro_betas",
+    "sector_attribution",
 ]
 
 
