@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import find_package, map_batches, stored, without
@@ -133,7 +133,10 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     prints = prints.withColumn("count", F.bit_count("fingerprint"))
     sizes = {r["count"]: r["rows"] for r in prints.groupBy("count").agg(F.count("*").alias("rows")).collect()}
     tiles = F.array(*[F.lit(-(-sizes.get(count, 0) // TILE)) for count in range(65)])
-    tiles_of = lambda count: F.element_at(tiles, (count + 1).cast("int"))
+
+    def tiles_of(count: Column) -> Column:
+        return F.element_at(tiles, (count + 1).cast("int"))
+
     own = F.struct(F.col("count"), F.pmod(F.xxhash64("fingerprint"), tiles_of(F.col("count"))).cast("int").alias("tile"))
     near_counts = F.sequence(F.greatest(F.lit(0), F.col("count") - radius), F.least(F.lit(64), F.col("count") + radius))
     met = (

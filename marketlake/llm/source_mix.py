@@ -138,12 +138,12 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
     """The documents of the mix with all their columns, each repeated as often as the mix takes it, to the nearest whole.
 
-    Rows must differ in doc_id. Documents without words, of which a mix by
-    words takes nothing, are left out.
+    Rows that agree in doc_id are all repeated equally often. Documents without
+    words, of which a mix by words takes nothing, are left out.
     """
-    taken = mix_sources(docs, weights, most_repeats)
-    repeats = taken.where("size > 0").select(
-        F.col("doc_id").alias("_mixed_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_repeats")
+    taken = mix_sources(docs, weights, most_repeats).where("size > 0")
+    repeats = taken.groupBy(F.col("doc_id").alias("_mixed_id")).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_repeats")
     )
     joined = docs.join(repeats.where("_repeats > 0"), docs["doc_id"].eqNullSafe(repeats["_mixed_id"]))
     return joined.withColumn("_repeat", F.explode(F.sequence(F.lit(1), "_repeats"))).select(*[docs[c] for c in docs.columns])

@@ -258,6 +258,13 @@ def test_source_mix(spark):
     assert source_mix.mix_sources(empty(spark)).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_mixed_alike(spark):
+    rows = [(1, "one two", "a"), (1, "one two", "a"), (None, "three", "a"), (None, "four five", "a"), (2, "", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [tuple(r) for r in source_mix.mixed_documents(docs).collect()]
+    assert sorted(mixed, key=str) == sorted(rows[:4], key=str)
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490), ("c", 0)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in source_mix.source_targets(sizes, (5, 2, 1), 3).collect()}
