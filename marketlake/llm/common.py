@@ -33,16 +33,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id isn't among the ``dropped`` ones; rows without doc_id stay.
+def text_key() -> Column:
+    """Tells apart rows that share a doc_id, or have none."""
+    return F.xxhash64("text")
 
-    The dropped ids are written first: Spark then knows their size, and needn't
-    shuffle the documents when they are few.
+
+def without(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``docs`` that agree with none of the ``dropped`` ones (doc_id, text_key) in both doc_id and ``key``.
+
+    Documents that share a doc_id are thus dropped one by one. The dropped keys
+    are written first: Spark then knows their size, and needn't shuffle the
+    documents when they are few.
     """
     path = fresh_folder(docs.sparkSession, "dropped")
-    dropped.select(F.col("doc_id").alias("_dropped_id")).distinct().write.parquet(path)
-    ids = docs.sparkSession.read.parquet(path)
-    return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+    keys = dropped.select(F.col("doc_id").alias("_dropped_id"), F.col("text_key").alias("_dropped_key"))
+    keys.distinct().write.parquet(path)
+    gone = docs.sparkSession.read.parquet(path)
+    same = docs["doc_id"].eqNullSafe(gone["_dropped_id"]) & (key == gone["_dropped_key"])
+    return docs.join(gone, same, "left_anti")
 
 
 def find_package(spark: SparkSession) -> None:

@@ -9,7 +9,7 @@ digests, each a small share of the rows, go through an ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import ascii_lower, stored, text_or_empty, without
@@ -20,9 +20,9 @@ FREQUENT = 1 / 1000
 TRACKED = 10_000
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id and text_sha256 of every row; a null text counts as empty."""
-    return docs.select("doc_id", F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"))
+def text_digest() -> Column:
+    """SHA-256 of the text with A-Z lower-cased; a null text counts as empty."""
+    return F.sha2(ascii_lower(text_or_empty()), 256)
 
 
 def frequent_digests(digests: DataFrame) -> DataFrame:
@@ -63,9 +63,10 @@ def mark_copies(digests: DataFrame) -> DataFrame:
 
 def exact_groups(docs: DataFrame) -> DataFrame:
     """``mark_copies`` of whole documents; needs the columns doc_id and text and ignores all others."""
-    return mark_copies(stored(text_digests(docs)))
+    return mark_copies(stored(docs.select("doc_id", text_digest().alias("text_sha256"))))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns. Rows without doc_id can't be told apart and stay."""
-    return without(docs, exact_groups(docs).where("not kept"))
+    """The documents that stay, with all their columns; of rows that agree in doc_id and text, all or none."""
+    dropped = exact_groups(docs).where("not kept").withColumnRenamed("text_sha256", "text_key")
+    return without(docs, dropped, text_digest())

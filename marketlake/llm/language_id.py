@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import map_batches, without
+from marketlake.llm.common import map_batches, text_key, without
 
 ORDER = 3
 #: Texts drawn for each language, about; texts over SAMPLE_BYTES bytes aren't drawn.
@@ -138,7 +138,7 @@ def predict(model: Model, text: bytes) -> tuple[str, float]:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every row of ``docs`` (doc_id, text; other columns are ignored).
+    """doc_id, lang_pred, score (0 to 1) and text_key of every row of ``docs`` (doc_id, text; others are ignored).
 
     Null texts, texts without a letter, and all texts when nothing could be
     learned, are ``und`` with score 0.
@@ -152,12 +152,15 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 for text in batch.column(1)
             ]
             columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.record_batch([batch.column(0), *columns], ["doc_id", "lang_pred", "score"])
+            names = ["doc_id", "lang_pred", "score", "text_key"]
+            yield pa.record_batch([batch.column(0), *columns, batch.column(2)], names)
 
     has_letter = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
     text = F.when(has_letter, F.lower("text")).cast("binary").alias("text")
     return map_batches(
-        docs.select(F.col("doc_id").cast("long"), text), predicted, "doc_id long, lang_pred string, score double"
+        docs.select(F.col("doc_id").cast("long"), text, text_key()),
+        predicted,
+        "doc_id long, lang_pred string, score double, text_key long",
     )
 
 
@@ -174,4 +177,5 @@ def fit_languages(docs: DataFrame) -> Model:
 def drop_unidentified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """The documents whose language is recognised with a score of at least ``least_score``, with all their columns."""
     found = identify(docs, fit_languages(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)))
+    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)
+    return without(docs, found.where(rejected), text_key())

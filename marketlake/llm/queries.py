@@ -56,7 +56,7 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash and the group of near copies it belongs to."""
-    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import find_package, map_batches, stored, without
+from marketlake.llm.common import find_package, map_batches, stored, text_key, without
 from marketlake.llm.components import connected_components
 
 WORDS = 4
@@ -68,15 +68,16 @@ def fingerprint(text: bytes | None, words: int = WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a long) of every row of ``docs`` (doc_id, text)."""
+    """doc_id, fingerprint (the 64 bits as a long) and text_key of every row of ``docs`` (doc_id, text)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)]
+            yield pa.record_batch(columns, ["doc_id", "fingerprint", "text_key"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return map_batches(texts, hashed, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_key())
+    return map_batches(texts, hashed, "doc_id long, fingerprint long, text_key long")
 
 
 class _Forest:
@@ -128,7 +129,7 @@ def linked(left: np.ndarray, right: np.ndarray | None, radius: int) -> np.ndarra
 
 
 def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links (a, b) that connect all rows of ``prints`` (node, fingerprint; no fingerprint twice) within the radius."""
+    """Links (a, b) between fingerprints that connect all within the radius; ``prints`` has each fingerprint once."""
     find_package(prints.sparkSession)
     prints = prints.withColumn("count", F.bit_count("fingerprint"))
     sizes = {r["count"]: r["rows"] for r in prints.groupBy("count").agg(F.count("*").alias("rows")).collect()}
@@ -150,45 +151,51 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             F.least("own", "other").alias("first"),
             F.greatest("own", "other").alias("second"),
             (F.col("own") > F.col("other")).alias("is_second"),
-            "node",
             "fingerprint",
         )
     )
 
     def links(pair: pa.Table) -> pa.Table:
-        nodes = pair.column("node").to_numpy()
-        bits = pair.column("fingerprint").to_numpy().view(np.uint64)
-        second = pair.column("is_second").to_numpy()
-        nodes = np.concatenate((nodes[~second], nodes[second]))
+        prints, second = pair.column("fingerprint").to_numpy(), pair.column("is_second").to_numpy()
+        left, right = prints[~second], prints[second]
+        both = np.concatenate((left, right))
         same = pair.column("first")[0].as_py() == pair.column("second")[0].as_py()
-        if not same and (second.all() or not second.any()):
+        if not same and not (len(left) and len(right)):
             root = np.arange(0)
         else:
-            root = linked(bits[~second], None if same else bits[second], radius)
+            root = linked(left.view(np.uint64), None if same else right.view(np.uint64), radius)
         hangs = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": nodes[hangs], "b": nodes[root[hangs]]})
+        return pa.table({"a": both[hangs], "b": both[root[hangs]]})
 
     return met.groupBy("first", "second").applyInArrow(links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id linked to it, for every row.
+    """doc_id, fingerprint (16 hex digits), component_id (the smallest doc_id linked to it) and text_key of every row.
 
     ``docs`` needs the columns doc_id and text and ignores all others. Null and
     blank texts have fingerprint 0 and are linked like any other text. Rows
-    without doc_id get the component of their fingerprint but give it no name.
+    without doc_id link others too, but a component of such rows alone has no id.
     """
     prints = stored(fingerprints(docs, words))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(near_links(distinct.where("node is not null"), radius))
-    named = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    components = connected_components(near_links(distinct.select("fingerprint"), radius))
+    members = stored(
+        distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
+            "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        )
     )
+    ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = members.join(ids, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_key"
     )
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents with the smallest doc_id of each component, with all their columns; rows without doc_id stay."""
-    return without(docs, near_duplicates(docs, words, radius).where("doc_id <> component_id"))
+    """The documents with the smallest doc_id of each component, with all their columns.
+
+    Rows without doc_id stay only where no row of their component has one.
+    """
+    found = near_duplicates(docs, words, radius)
+    return without(docs, found.where("not doc_id <=> component_id"), text_key())

@@ -119,6 +119,19 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_dropping_copies_spares_other_texts_with_the_same_doc_id(spark):
+    long, near = " ".join(WORDS * 40), " ".join([*WORDS * 40, "end"])
+    rows = [(1, long), (5, near), (5, "other words here"), (None, long), (7, "THE words"), (9, "the words"), (7, "12 34"), (None, "5")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("l"))
+
+    def kept(found):
+        return sorted((tuple(r)[:2] for r in found.collect()), key=str)
+
+    assert kept(exact_dedup.drop_exact_copies(docs)) == sorted((r for r in rows if r not in [(None, long), (7, "THE words")]), key=str)
+    assert kept(simhash.drop_near_copies(docs)) == sorted((r for r in rows if r not in [(None, long), (5, near), (9, "the words")]), key=str)
+    assert kept(language_id.drop_unidentified(docs)) == sorted(rows[:6], key=str)
+
+
 def test_tiles_find_every_close_pair():
     random = np.random.default_rng(5)
     centres = random.integers(0, 2**63, 300, dtype=np.uint64)
