@@ -38,8 +38,8 @@ def ratio_minus_one(a: str | Column, b: str | Column) -> Column:
 
 
 def parse_bar_date(c: str | Column) -> Column:
-    """Trading day from ``YYYYMMDD`` or ``YYYY-MM-DD`` text."""
-    return F.to_date(F.regexp_replace(col_of(c), "-", ""), "yyyyMMdd")
+    """Trading day from ``YYYYMMDD`` or ``YYYY-MM-DD`` text; NULL for any other text."""
+    return F.try_to_date(F.regexp_replace(col_of(c), "-", ""), "yyyyMMdd")
 
 
 def instrument_id(

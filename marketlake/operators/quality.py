@@ -61,6 +61,12 @@ def duplicate_findings(rows: DataFrame, key: str = "ticker") -> DataFrame:
     return _finding(per, "duplicate", "warning", ticker=F.col(key), n=F.col("n"))
 
 
+def unreadable_date_findings(landed: DataFrame, key: str = "ticker") -> DataFrame:
+    """Per ticker, landings whose trading day is missing or malformed, and which no panel therefore holds."""
+    per = landed.filter(F.col("date").isNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return _finding(per, "unreadable_date", "warning", ticker=F.col(key), column_name="bar_date", n=F.col("n"))
+
+
 def negative_price_findings(stats: DataFrame) -> DataFrame:
     """One warning per price column holding a value below zero (zero passes)."""
     totals = stats.agg(*[F.sum(f"neg_{c}").alias(c) for c in PRICE_COLUMNS])

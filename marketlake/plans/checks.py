@@ -30,12 +30,14 @@ def backfill_input(spark: SparkSession, root: str, name: str = "broad", start="2
 
 
 def validate_backfill(spark: SparkSession, root: str, name: str = "broad", start="2020-01-02", end="2025-12-31") -> DataFrame:
-    """Findings on a universe's stitched history before cleaning.
+    """Findings on a universe's stitched history before cleaning, and on landings without a readable day.
 
     The stitched rows are stored once: the checks are several passes over them.
     """
     rows, members = backfill_input(spark, root, name, start, end)
-    return quality.validate_backfill(sinks.materialize(rows, "stitched_history"), members)
+    findings = quality.validate_backfill(sinks.materialize(rows, "stitched_history"), members)
+    landed = ref.equity_universe(broker.landings(bars(spark, root)), members)
+    return findings.unionByName(quality.unreadable_date_findings(landed))
 
 
 def validate_daily(
@@ -95,7 +97,7 @@ def approx_daily_breadth(spark: SparkSession, root: str) -> DataFrame:
     Every landing stands for a bar of its (ticker, date), so the estimate is
     taken straight from the landings: no shuffle of the panel is needed.
     """
-    return profiling.approx_daily_breadth(broker.landings(bars(spark, root)))
+    return profiling.approx_daily_breadth(broker.dated_landings(bars(spark, root)))
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -173,7 +173,7 @@ def daily_update(
         return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), None)
     last = stored.agg(F.max("date")).first()[0]
     rows, members = universe_rows(spark, root, universe, last, as_of)
-    landed = broker.landings(broker.landed_between(read_table(spark, root, "broker_bars"), end=last))
+    landed = broker.dated_landings(broker.landed_between(read_table(spark, root, "broker_bars"), end=last))
     late = landed.join(members, "ticker", "left_semi").filter(F.col("date") <= last).select("ticker", "date").distinct().count()
     log.info("daily update: %d landed bars dated on or before %s are not caught up", late, last)
     new = rows.filter(F.col("date") > F.lit(last))

@@ -22,7 +22,7 @@ PANEL_COLUMNS = ["ticker", "date", "sec_type", *BAR_COLUMNS]
 
 
 def landings(bars: DataFrame) -> DataFrame:
-    """Landed rows with the panel ticker and parsed trading day added.
+    """Landed rows with the panel ticker and parsed trading day (NULL where unreadable) added.
 
     Prices keep NaN here; callers that need NULL semantics convert.
     """
@@ -37,6 +37,11 @@ def landings(bars: DataFrame) -> DataFrame:
     )
 
 
+def dated_landings(bars: DataFrame) -> DataFrame:
+    """The landings whose trading day can be read; ``quality.unreadable_date_findings`` reports the others."""
+    return landings(bars).filter(F.col("date").isNotNull())
+
+
 def landing_order(tie_break: list[str]) -> Column:
     """Order of landings: later ``fetched_at``, then larger ``request_id``, then the values.
 
@@ -79,7 +84,7 @@ def normalize_broker_bars(bars: DataFrame, tickers: DataFrame | None = None) ->
 
     Columns: ticker, date, sec_type, open, high, low, close, volume.
     """
-    landed = landings(bars)
+    landed = dated_landings(bars)
     if tickers is not None:
         landed = landed.join(tickers, "ticker", "left_semi")
     panel = latest_landing(landed, ["ticker", "date"], ["sec_type", *BAR_COLUMNS])
@@ -126,7 +131,7 @@ def conflicting_bars(bars: DataFrame) -> DataFrame:
     and NaN equals NaN, as in Spark's grouping. Repeated copies are combined
     map-side by the distinct aggregation before the shuffle.
     """
-    rows = landings(bars)
+    rows = dated_landings(bars)
     version = F.struct(*BAR_COLUMNS)
     out = rows.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("n_landings"),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import BAR_COLUMNS, nan_to_null
-from marketlake.sources.broker import landings, latest_landing
+from marketlake.sources.broker import dated_landings, latest_landing
 from marketlake.sources import paths, sinks
 from marketlake.sources.tables import table_path
 
@@ -45,7 +45,7 @@ def landing_stream(spark: SparkSession, root: str, name: str = "broker_bars", ma
 def winning_landings(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: per (ticker, date) the latest landing so far, with its stamp."""
     values = ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
-    return latest_landing(landings(stream), ["ticker", "date"], values)
+    return latest_landing(dated_landings(stream), ["ticker", "date"], values)
 
 
 def delta_path(table: str, batch_id: int) -> str:

@@ -177,6 +177,20 @@ def test_empty_input_is_critical(spark):
     assert quality.has_critical(quality.validate_daily(df, members, "2024-01-01"))
 
 
+def test_unreadable_bar_dates_are_reported_and_stay_out_of_the_panel(spark):
+    # Damaged dates, made up for this test.
+    dates = ["20240102", "2024-01-03", None, "", "soon", "2024", "2024010", "20240230", "202401023"]
+    rows = [(i, "AAA", d) for i, d in enumerate(dates)]
+    bars = spark.createDataFrame(rows, "request_id long, symbol string, bar_date string").selectExpr(
+        "1L as con_id", "symbol", "'STK' as sec_type", "'USD' as currency", "null as sec_id", "bar_date",
+        *[f"1.5D as {c}" for c in ("open", "high", "low", "close", "volume")], "request_id", "timestamp'2024-01-09' as fetched_at",
+    )
+    panel = broker.normalize_broker_bars(bars)
+    assert sorted(r["date"] for r in panel.collect()) == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    found = quality.unreadable_date_findings(broker.landings(bars)).collect()
+    assert [tuple(r) for r in found] == [("unreadable_date", "warning", "AAA", "bar_date", 7)]
+
+
 def test_landing_parsing_and_latest_wins(spark):
     schema = (
         "con_id long, symbol string, sec_type string, exchange string, currency string, expiry string, "
