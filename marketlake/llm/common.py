@@ -33,9 +33,9 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_key() -> Column:
-    """Tells apart rows that share a doc_id, or have none."""
-    return F.xxhash64("text")
+def text_key(text: str | Column = "text") -> Column:
+    """Tells apart rows that share a doc_id, or have none; 32 bits keep lists of such keys small."""
+    return F.hash(text)
 
 
 def without(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
