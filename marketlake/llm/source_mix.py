@@ -2,9 +2,10 @@
 
 The mix consists of BLOCKS blocks of equal size in words. Sources get blocks by
 highest quotient (target / 1, / 3, / 5, ...), and each source's blocks are dealt
-in the same way to its shards, by the words a shard has. A shard then takes its
-quota from its documents in seeded order, again from the start when the
-documents are used up.
+in the same way to its shards, by the words a shard has. Sources and shards too
+small to win a block get their exact share instead. A shard then takes its quota
+from its documents in seeded order, again from the start when the documents are
+used up.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def mix_sources(
     blocks = highest_quotients(targets, "source_no", "target", F.lit(BLOCKS))
     sources = stored(
         targets.join(blocks, "source_no", "left")
-        .withColumn("won", F.coalesce("won", F.lit(0)))
+        .withColumn("won", F.coalesce("won", F.lit(1)))
         .withColumn(
             "shards",
             F.greatest(
@@ -111,15 +112,22 @@ def mix_sources(
         .drop("_source", "source", "shards")
     )
     words = dealt.groupBy("source_no", "shard").agg(
-        F.sum("size").alias("words"), F.first("won").alias("blocks"), F.first("target").alias("source_target")
+        F.sum("size").alias("words"),
+        F.first("won").alias("blocks"),
+        F.first("target").alias("source_target"),
+        (F.sum("size") * F.first("target") / F.greatest(F.first("source_size"), F.lit(1))).alias("share"),
     )
-    quotas = highest_quotients(words, "shard", "words", F.col("blocks"), ["source_no"])
-    quotas = words.join(quotas, ["source_no", "shard"], "left").select(
+    won = highest_quotients(words, "shard", "words", F.col("blocks"), ["source_no"])
+    # Shards without a block take their exact share first; the blocks divide what is left.
+    in_blocks = F.col("source_target") - F.sum(F.when(F.col("won").isNull(), F.col("share")).otherwise(0.0)).over(
+        Window.partitionBy("source_no")
+    )
+    quotas = words.join(won, ["source_no", "shard"], "left").select(
         "source_no",
         "shard",
         "words",
         F.least(
-            F.coalesce(F.col("won") * F.col("source_target") / F.col("blocks"), F.lit(0.0)),
+            F.coalesce(F.col("won") * in_blocks / F.col("blocks"), F.col("share")),
             F.col("words") * F.lit(float(most_repeats)),
         ).alias("quota"),
     )

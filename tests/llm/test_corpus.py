@@ -271,6 +271,19 @@ def test_source_mix(spark):
     assert source_mix.mix_sources(empty(spark)).count() == 0
 
 
+def test_small_sources_and_shards_reach_their_targets(spark):
+    # One long document outweighs its source's other shards, and the source outweighs the other two.
+    sizes = [("huge", 3_000_000)] + [("huge", 2)] * 3000 + [("small", 1)] * 9 + [("tiny", 3)]
+    rows = [(i, source, size) for i, (source, size) in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int").selectExpr("doc_id", "source", "repeat('w ', n) as text")
+    found = source_mix.mix_sources(docs, weights=(1,)).join(docs.select("doc_id", "source"), "doc_id").collect()
+    for source in ("huge", "small", "tiny"):
+        own = [r for r in found if r["source"] == source]
+        assert own[0]["target"] > 0 and abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 0.001 * own[0]["target"]
+    short = [r for r in found if r["source"] == "huge" and r["size"] == 2]
+    assert sum(r["taken"] for r in short) > 0.9 * sum(r["size"] for r in short)
+
+
 def test_rows_that_share_a_doc_id_are_mixed_alike(spark):
     rows = [(1, "one two", "a"), (1, "one two", "a"), (None, "three", "a"), (None, "four five", "a"), (2, "", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
