@@ -33,24 +33,41 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_key(text: str | Column = "text") -> Column:
-    """Tells apart rows that share a doc_id, or have none; 32 bits keep lists of such keys small."""
-    return F.hash(text)
+def listed(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a new folder and read back: Spark knows the size of such a list before it plans a join with it."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def text_key() -> Column:
+    """SHA-256 of the text in 32 bytes, which tells apart rows that share a doc_id, or have none."""
+    return F.unhex(F.sha2("text", 256))
 
 
 def without(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
     """The rows of ``docs`` that agree with none of the ``dropped`` ones (doc_id, text_key) in both doc_id and ``key``.
 
-    Documents that share a doc_id are thus dropped one by one. The dropped keys
-    are written first: Spark then knows their size, and needn't shuffle the
-    documents when they are few.
+    Documents that share a doc_id, or have none, are thus dropped one by one. A
+    doc_id that occurs once needs no key, which keeps the usual list so short
+    that the documents often needn't be shuffled.
     """
-    path = fresh_folder(docs.sparkSession, "dropped")
-    keys = dropped.select(F.col("doc_id").alias("_dropped_id"), F.col("text_key").alias("_dropped_key"))
-    keys.distinct().write.parquet(path)
-    gone = docs.sparkSession.read.parquet(path)
-    same = docs["doc_id"].eqNullSafe(gone["_dropped_id"]) & (key == gone["_dropped_key"])
-    return docs.join(gone, same, "left_anti")
+    gone = listed(
+        dropped.select(F.col("doc_id").alias("_dropped_id"), F.col("text_key").alias("_dropped_key")).distinct(), "dropped"
+    )
+    ids = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_dropped_id")).count()
+    repeated = stored(ids.where("count > 1").select("_dropped_id"))
+    only_without_id = F.when(F.col("_dropped_id").isNull(), F.col("_dropped_key")).alias("_dropped_key")
+    lists = [
+        (gone.join(repeated, "_dropped_id", "left_anti").select("_dropped_id", only_without_id), F.when(docs["doc_id"].isNull(), key)),
+        (gone.join(repeated, "_dropped_id", "left_semi"), key),
+    ]
+    kept = docs
+    for rows, own_key in lists:
+        rows = listed(rows, "dropped")
+        same = docs["doc_id"].eqNullSafe(rows["_dropped_id"]) & own_key.eqNullSafe(rows["_dropped_key"])
+        kept = kept.join(rows, same, "left_anti")
+    return kept
 
 
 def find_package(spark: SparkSession) -> None:

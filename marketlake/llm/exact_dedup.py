@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import ascii_lower, stored, text_key, text_or_empty, without
+from marketlake.llm.common import ascii_lower, stored, text_or_empty, without
 
 #: A digest counts as frequent from this share of all rows on, so there are at most 1 / FREQUENT of them.
 FREQUENT = 1 / 1000
@@ -68,5 +68,5 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows that agree in doc_id and text, all or none."""
-    dropped = exact_groups(docs).where("not kept").withColumn("text_key", text_key("text_sha256"))
-    return without(docs, dropped, text_key(text_digest()))
+    dropped = exact_groups(docs).where("not kept").withColumn("text_key", F.unhex("text_sha256"))
+    return without(docs, dropped, F.unhex(text_digest()))

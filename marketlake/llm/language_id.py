@@ -160,7 +160,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return map_batches(
         docs.select(F.col("doc_id").cast("long"), text, text_key()),
         predicted,
-        "doc_id long, lang_pred string, score double, text_key int",
+        "doc_id long, lang_pred string, score double, text_key binary",
     )
 
 

@@ -77,7 +77,7 @@ def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "fingerprint", "text_key"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_key())
-    return map_batches(texts, hashed, "doc_id long, fingerprint long, text_key int")
+    return map_batches(texts, hashed, "doc_id long, fingerprint long, text_key binary")
 
 
 class _Forest:

@@ -132,6 +132,19 @@ def test_dropping_copies_spares_other_texts_with_the_same_doc_id(spark):
     assert kept(language_id.drop_unidentified(docs)) == sorted(rows[:6], key=str)
 
 
+@pytest.mark.parametrize(
+    ("drop", "copied", "other"),
+    [
+        (exact_dedup.drop_exact_copies, "page 76213", "page 224883"),
+        (simhash.drop_near_copies, "page 54078", "page 251448"),
+    ],
+)
+def test_texts_with_equal_short_hashes_are_told_apart(spark, drop, copied, other):
+    # The 32-bit hashes of both texts, or of their digests, are equal.
+    docs = spark.createDataFrame([(1, copied), (None, copied), (None, other)], "doc_id long, text string")
+    assert sorted((tuple(r) for r in drop(docs).collect()), key=str) == [(1, copied), (None, other)]
+
+
 def test_tiles_find_every_close_pair():
     random = np.random.default_rng(5)
     centres = random.integers(0, 2**63, 300, dtype=np.uint64)
