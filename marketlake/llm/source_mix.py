@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import stored, text_or_empty, word_count
+from marketlake.llm.common import listed, stored, text_key, text_or_empty, word_count
 
 BLOCKS = 2**16
 #: A source is split into shards with about so many documents each, but at least so many blocks.
@@ -77,19 +77,21 @@ def highest_quotients(claims: DataFrame, party: str, votes: str, seats: Column,
     return ranked.groupBy(*within, party).agg(F.count("*").alias("won"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 17
-) -> DataFrame:
-    """doc_id, size, source_size, target and taken of every row of ``docs`` (doc_id, text, source; others are ignored).
+def _taken_words(docs: DataFrame, weights: Sequence[float], most_repeats: int, seed: int) -> DataFrame:
+    """doc_id, source, text_key, size, rows, source_size, target, before, passes and last_pass of all distinct documents.
 
-    ``taken`` counts the words of a document in the mix: up to ``most_repeats``
-    times its size, and part of it where a quota ends within it. A null text has
-    no words; a null source is a source of its own. Same rows, weights and seed
-    give the same mix.
+    ``rows`` documents are equal in doc_id, source and text. ``before`` counts
+    the words that come earlier in their shard. The mix takes each word
+    ``passes`` times, and once more while the shard's words are within ``last_pass``.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(text_or_empty()).alias("size")))
+    sized = stored(
+        docs.select("doc_id", "source", text_key().alias("text_key"), word_count(text_or_empty()).alias("size"))
+        .groupBy("doc_id", "source", "text_key", "size")
+        .agg(F.count("*").alias("rows"))
+    )
+    words_of_all = F.col("size") * F.col("rows")
     targets = source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")),
+        sized.groupBy("source").agg(F.sum(words_of_all).alias("source_size"), F.sum("rows").alias("documents")),
         weights,
         most_repeats,
     )
@@ -108,14 +110,14 @@ def mix_sources(
     )
     dealt = stored(
         sized.join(sources, sized["source"].eqNullSafe(sources["_source"]))
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "shards"))
-        .drop("_source", "source", "shards")
+        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), "shards"))
+        .drop("_source", "shards")
     )
     words = dealt.groupBy("source_no", "shard").agg(
-        F.sum("size").alias("words"),
+        F.sum(words_of_all).alias("words"),
         F.first("won").alias("blocks"),
         F.first("target").alias("source_target"),
-        (F.sum("size") * F.first("target") / F.greatest(F.first("source_size"), F.lit(1))).alias("share"),
+        (F.sum(words_of_all) * F.first("target") / F.greatest(F.first("source_size"), F.lit(1))).alias("share"),
     )
     won = highest_quotients(words, "shard", "words", F.col("blocks"), ["source_no"])
     # Shards without a block take their exact share first; the blocks divide what is left.
@@ -131,27 +133,77 @@ def mix_sources(
             F.col("words") * F.lit(float(most_repeats)),
         ).alias("quota"),
     )
-    seeded = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    in_seeded_order = (F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), "doc_id", "text_key")
+    seeded = Window.partitionBy("source_no", "shard").orderBy(*in_seeded_order)
     passes = F.floor(F.col("quota") / F.greatest("words", F.lit(1)))
-    last_pass = F.round(F.col("quota") - passes * F.col("words"))
-    before = F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    before = F.sum(words_of_all).over(seeded.rowsBetween(Window.unboundedPreceding, 0)) - words_of_all
     return (
         dealt.withColumn("before", before)
         .join(quotas, ["source_no", "shard"])
-        .withColumn("taken", passes * F.col("size") + F.greatest(F.lit(0), F.least("size", last_pass - F.col("before"))))
-        .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"))
+        .withColumn("passes", passes)
+        .withColumn("last_pass", F.round(F.col("quota") - F.col("passes") * F.col("words")))
     )
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
+def _taken(size: Column, before: Column) -> Column:
+    """Words taken of ``size`` words that have ``before`` words of their shard before them."""
+    return (F.col("passes") * size + F.greatest(F.lit(0), F.least(size, F.col("last_pass") - before))).cast("long")
+
+
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 17
+) -> DataFrame:
+    """doc_id, size, source_size, target and taken of every row of ``docs`` (doc_id, text, source; others are ignored).
+
+    ``taken`` counts the words of a document in the mix: up to ``most_repeats``
+    times its size, and part of it where a quota ends within it. A null text has
+    no words; a null source is a source of its own. Same rows, weights and seed
+    give the same mix.
+    """
+    each = _taken_words(docs, weights, most_repeats, seed).withColumn(
+        "row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))
+    )
+    taken = _taken(F.col("size"), F.col("before") + F.col("row") * F.col("size"))
+    return each.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 17
+) -> DataFrame:
     """The documents of the mix with all their columns, each repeated as often as the mix takes it, to the nearest whole.
 
-    Rows that agree in doc_id are all repeated equally often. Documents without
-    words, of which a mix by words takes nothing, are left out.
+    Rows that agree in doc_id, source and text share the copies that the mix
+    takes of them all, as evenly as whole copies allow. Documents without words,
+    of which a mix by words takes nothing, are left out.
     """
-    taken = mix_sources(docs, weights, most_repeats).where("size > 0")
-    repeats = taken.groupBy(F.col("doc_id").alias("_mixed_id")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_repeats")
+    copies = F.round(_taken(F.col("size") * F.col("rows"), F.col("before")) / F.col("size")).cast("long")
+    taken = stored(
+        _taken_words(docs, weights, most_repeats, seed)
+        .where("size > 0")
+        .select(
+            F.col("doc_id").alias("_id"),
+            F.col("source").alias("_source"),
+            F.col("text_key").alias("_key"),
+            F.col("rows").alias("_rows"),
+            copies.alias("_copies"),
+        )
+        .where("_copies > 0")
+    )
+
+    def found(rows: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(rows["_id"]) & docs["source"].eqNullSafe(rows["_source"])
+        return docs.join(rows, same & (text_key() == rows["_key"]))
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+
+    even = F.col("_copies") % F.col("_rows") == 0
+    alike = found(taken.where(even).withColumn("_copies", F.expr("_copies div _rows")))
+    # Equal rows are counted first, so that no task has to number a very frequent document's rows.
+    kinds = found(listed(taken.where(~even), "mixed")).groupBy(*docs.columns, "_key", "_rows", "_copies").agg(F.count("*").alias("_equal"))
+    in_order = Window.partitionBy("doc_id", "source", "_key").orderBy(F.xxhash64(*docs.columns), *docs.columns)
+    upto = F.sum("_equal").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    shared = kinds.withColumn("_upto", upto).withColumn(
+        "_copies", F.expr("_copies * _upto div _rows - _copies * (_upto - _equal) div _rows")
     )
-    joined = docs.join(repeats.where("_repeats > 0"), docs["doc_id"].eqNullSafe(repeats["_mixed_id"]))
-    return joined.withColumn("_repeat", F.explode(F.sequence(F.lit(1), "_repeats"))).select(*[docs[c] for c in docs.columns])
+    return repeated(alike).unionByName(repeated(shared.where("_copies > 0")))

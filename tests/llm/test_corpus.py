@@ -304,6 +304,18 @@ def test_rows_that_share_a_doc_id_are_mixed_alike(spark):
     assert sorted(mixed, key=str) == sorted(rows[:4], key=str)
 
 
+def test_documents_without_doc_id_are_mixed_one_by_one(spark):
+    rows = [(None, f"text {i}", source) for source in "ab" for i in range(300)] + [(None, "same text", "a")] * 300
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r["source"]: r["target"] for r in source_mix.source_targets(
+        spark.createDataFrame([("a", 1200), ("b", 600)], "source string, source_size long"), (1, 2), 3
+    ).collect()}
+    mixed = Counter(tuple(r) for r in source_mix.mixed_documents(docs, weights=(1, 2)).collect())
+    for source, target in targets.items():
+        assert abs(2 * sum(n for r, n in mixed.items() if r[2] == source) - target) <= 0.01 * target
+    assert set(mixed) <= set(rows) and sum(source_mix.mix_sources(docs, (1, 2)).toPandas()["taken"]) == pytest.approx(1800, rel=0.01)
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490), ("c", 0)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in source_mix.source_targets(sizes, (5, 2, 1), 3).collect()}
