@@ -33,10 +33,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def listed(df: DataFrame, purpose: str) -> DataFrame:
+def listed(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """The rows written to a new folder and read back: Spark knows the size of such a list before it plans a join with it."""
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 

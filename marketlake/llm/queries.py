@@ -85,13 +85,19 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = warc.write_archives(read_table(spark, tables_dir, "pages"), fresh_folder(spark, "warc"))
     records = stored(
         warc.read_archives(listed).select(
-            "page_id", F.octet_length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to"
+            "page_id",
+            F.octet_length("payload").cast("long").alias("own_bytes"),
+            "payload_digest",
+            "record_type",
+            "refers_to",
+            "record_id",
+            "refers_to_record",
         )
     )
     referred = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("referred_bytes")
+        F.col("record_id").alias("refers_to_record"), F.col("own_bytes").alias("referred_bytes")
     )
-    return records.join(referred, "refers_to", "left").select(
+    return records.join(referred, "refers_to_record", "left").select(
         "page_id",
         F.coalesce("own_bytes", "referred_bytes").alias("payload_bytes"),
         "payload_digest",

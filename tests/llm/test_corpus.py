@@ -18,6 +18,7 @@ from marketlake.llm import (
     exact_dedup,
     language_id,
     pieces,
+    queries,
     shards,
     simhash,
     source_mix,
@@ -393,6 +394,17 @@ def test_warc_round_trip(spark):
         assert found[i]["payload"] == (payload if first == i else None)
 
 
+def test_warc_pages_without_or_with_repeated_page_id(spark, tmp_path):
+    long = "y" * 70_000
+    pages = [(None, long), (None, "a"), (None, "a"), (5, long + "z"), (5, long + "z"), (5, "b"), (7, long + "z"), (None, "b")]
+    table = spark.createDataFrame([(i, "http://a.org/", h) for i, h in pages], "page_id long, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.warc_round_trip(spark, str(tmp_path)).select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+    refers_to = [None] * 6 + [5, 5]
+    expected = [(i, len(h), "revisit" if r else "response", r) for (i, h), r in zip(pages, refers_to, strict=True)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_damaged_framing_is_an_error():
     body = warc.chunked(b"abc" * 5000)
     assert warc.unchunked(body) == b"abc" * 5000
