@@ -10,7 +10,7 @@ even the lower end of its posterior range lies above the allowed share.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,35 @@ PRODUCTION_RULES = {
     "net/fr/": "block",
 }
 MAX_BAD_SHARE = 0.4
+#: Common public suffixes of several labels, by their last label. A complete list can be given instead.
+PUBLIC_SUFFIXES = frozenset(
+    f"{label}.{country}"
+    for country, labels in {
+        "ar": "com edu gob gov net org",
+        "au": "asn com edu gov id net org",
+        "br": "com edu gov net org",
+        "cn": "ac com edu gov net org",
+        "hk": "com edu gov idv net org",
+        "id": "ac co go or sch web",
+        "il": "ac co gov muni net org",
+        "in": "ac co edu firm gen gov ind net org res",
+        "jp": "ac ad co ed go gr lg ne or",
+        "ke": "ac co go ne or sc",
+        "kr": "ac co go ne or pe re",
+        "mx": "com edu gob net org",
+        "my": "com edu gov net org",
+        "nz": "ac co geek gen govt iwi maori net org school",
+        "pl": "com edu gov net org",
+        "sg": "com edu gov net org per",
+        "th": "ac co go in net or",
+        "tr": "av bel com edu gen gov info k12 name net org web",
+        "tw": "com edu gov idv net org",
+        "ua": "com edu gov in net org",
+        "uk": "ac co gov ltd me net nhs org plc police",
+        "za": "ac co gov net org web",
+    }.items()
+    for label in labels.split()
+)
 #: Standard deviations from the posterior mean to its lower bound: about 95% one-sided.
 BOUND_WIDTH = 1.645
 #: Limits of the estimated prior strengths, in pages.
@@ -60,13 +89,30 @@ def _prior_strength(units: DataFrame, mean: str) -> float:
     return min(max(1 / correlation - 1, WEAKEST), STRONGEST) if correlation > 0 else STRONGEST
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """host, bad_share and bad_share_low for every host of ``outcomes`` (host, bad: true, false or null for no label)."""
+def suffix_labels(host: Column, suffixes: Collection[str]) -> Column:
+    """How many labels the longest of ``suffixes`` that ends the host has; 1 if none does."""
+    by_length: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_length.setdefault(suffix.count(".") + 1, []).append(suffix)
+    found = F.lit(1)
+    for labels, same_length in sorted(by_length.items()):
+        found = F.when(F.substring_index(host, ".", -labels).isin(sorted(same_length)), labels).otherwise(found)
+    return found
+
+
+def host_reputation(outcomes: DataFrame, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
+    """host, bad_share and bad_share_low for every host of ``outcomes`` (host, bad: true, false or null for no label).
+
+    The registered domain is the longest of the public ``suffixes`` that ends
+    the host, or else its last label, and one label more.
+    """
     hosts = stored(
         outcomes.groupBy("host")
         .agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
-        .withColumn("domain", F.substring_index("host", ".", -2))
+        .withColumn("labels", suffix_labels(F.col("host"), suffixes))
+        .withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+        .withColumn("domain", F.expr("substring_index(host, '.', -labels - 1)"))
+        .drop("labels")
     )
     overall = hosts.agg(F.sum("bad"), F.sum("pages")).first()
     units = hosts.withColumn("parent_mean", F.lit(((overall[0] or 0) + 1) / ((overall[1] or 0) + 2)))
@@ -105,7 +151,10 @@ def document_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    outcomes: DataFrame, rules: Mapping[str, str] = PRODUCTION_RULES, max_bad_share: float = MAX_BAD_SHARE
+    outcomes: DataFrame,
+    rules: Mapping[str, str] = PRODUCTION_RULES,
+    max_bad_share: float = MAX_BAD_SHARE,
+    suffixes: Collection[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """page_id, host, path, rule, verdict, bad_share and bad_share_low of every row of ``outcomes`` (page_id, url, bad).
 
@@ -119,7 +168,7 @@ def judge_urls(
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_host = F.when(F.col("bad_share_low") > max_bad_share, "block").otherwise("allow")
     return (
-        pages.join(host_reputation(pages.select("host", "bad")), "host")
+        pages.join(host_reputation(pages.select("host", "bad"), suffixes), "host")
         .withColumn("rule", rule)
         .select(
             "page_id",

@@ -217,6 +217,17 @@ def test_host_reputation_shrinks_and_blocks(spark):
     assert found["none.y.org"]["verdict"] == "allow" and found["none.y.org"]["bad_share"] < 0.2 < found["new.x.org"]["bad_share"]
 
 
+def test_domains_under_a_suffix_of_two_labels(spark):
+    rows = [(f"h{i % 20}.bad.co.uk", True) for i in range(400)] + [(f"h{i % 20}.good.co.uk", False) for i in range(400)]
+    rows += [("new.bad.co.uk", None), ("new.good.co.uk", None), ("a.b.city.test", None)]
+    outcomes = spark.createDataFrame(rows, "host string, bad boolean")
+    found = {r["host"]: r["bad_share"] for r in url_filter.host_reputation(outcomes).collect()}
+    assert found["new.bad.co.uk"] > 0.8 and found["new.good.co.uk"] < 0.2
+    labels = url_filter.suffix_labels(F.col("host"), ["co.uk", "b.city.test", "city.test"])
+    counted = {r[0]: r[1] for r in outcomes.select("host", labels).distinct().collect()}
+    assert (counted["new.bad.co.uk"], counted["a.b.city.test"]) == (2, 3)
+
+
 def test_token_files(spark, tokenizers):
     from tokenizers import Tokenizer
 
