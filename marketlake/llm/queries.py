@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import (
     exact_dedup,
     language_id,
+    main_text,
     pieces,
     shards,
     simhash,
@@ -118,3 +119,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", vector_search.quantised(F.col("embedding")).alias("vector")
     )
     return vector_search.search(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(read_table(spark, tables_dir, "pages"))
