@@ -1,64 +1,77 @@
 """Language identification by prediction with partial matching.
 
-Every language has a tree of byte contexts up to ORDER bytes long, grown from a
+Every language has a tree of byte contexts up to three bytes long, grown from a
 bounded sample of labelled texts. A byte's probability comes from the longest
 context seen in that language; bytes new to a context are reached by its escape
 probability and the next shorter context, without the bytes already ruled out.
 After fitting, the statistics are frozen: a text's code length in a language is
 then a sum of fixed costs, looked up for whole texts at once. The language with
 the shortest code wins.
+
+Every labelled language is learned, and its tree holds only its own bytes and contexts.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import map_batches, text_key, without
+from marketlake.llm.common import find_package, map_batches, text_key, without
 
 ORDER = 3
-#: Texts drawn for each language, about; texts over SAMPLE_BYTES bytes aren't drawn.
-SAMPLE_TEXTS = 300
-SAMPLE_BYTES = 20_000
-#: Languages are learned from the most frequent on, up to this number.
-MOST_LANGUAGES = 200
+#: A language learns from so many pieces of texts at most. All languages together have MOST_PIECES (or one each).
+SAMPLE_PIECES = 300
+MOST_PIECES = 30_000
+#: Characters of a piece. A longer text gives a piece from a place drawn by a hash.
+PIECE = 2_000
 #: A context needs this many bytes in a language's sample.
 LEAST_SEEN = 4
 #: Bytes' worth of evidence that the score rests on. Longer texts count as if they had so many.
 EVIDENCE = 30
 #: Bytes coded at a time, which bounds the memory that a very long text takes.
-CHUNK = 2**20
+CHUNK = 2**18
 UNDETERMINED = "und"
+#: What comes before a text.
+START = b"\n" * ORDER
 
 
-class Model(NamedTuple):
-    languages: list[str]
+class Tree(NamedTuple):
     #: Symbol of each byte; 0 for bytes that the sample doesn't have.
     symbol: np.ndarray
-    #: Node of the longest known context, by the last ORDER symbols.
+    #: Node of the longest known context, by the last two symbols.
     node: np.ndarray
-    #: Bits for a symbol after a node, for each language.
+    #: Node of the longest known context, by the node for the last two symbols and the symbol before them.
+    longer: np.ndarray
+    #: Bits for a symbol after a node.
     cost: np.ndarray
 
 
-def sample_texts(labelled: DataFrame) -> dict[str, list[bytes]]:
-    """About SAMPLE_TEXTS lower-cased texts for each language of ``labelled`` (doc_id, text, lang), by a hash of doc_id."""
-    usable = labelled.where(F.octet_length("text").between(1, SAMPLE_BYTES) & F.col("lang").isNotNull())
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not counts:
-        return {}
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], SAMPLE_TEXTS / r["count"])])
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    drawn = usable.where(place < F.try_element_at(share, F.col("lang"))).select("lang", F.lower("text").alias("text"))
-    texts: dict[str, list[bytes]] = {r["lang"]: [] for r in counts}
-    for row in drawn.collect():
-        texts[row["lang"]].append(row["text"].encode())
-    return {language: sorted(found) for language, found in sorted(texts.items()) if found}
+def sample_pieces(labelled: DataFrame) -> DataFrame:
+    """lang and piece: lower-cased parts of texts of every language in ``labelled`` (doc_id, text, lang), drawn by a hash.
+
+    The sample has at most MOST_PIECES pieces, or one for each language if there are more.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") > 0)).select("doc_id", "lang", "text")
+    counts = usable.groupBy("lang").count().collect()
+    each = min(SAMPLE_PIECES, max(1, MOST_PIECES // max(1, len(counts))))
+    # More texts than needed are drawn, so that even the rarest draw leaves enough.
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], 2 * (each + 10) / r["count"]) for r in counts], "lang string, share double")
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003))
+    start = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.char_length("text") - PIECE, F.lit(0)) + 1) + 1
+    drawn = (
+        usable.join(F.broadcast(shares), "lang")
+        .withColumn("place", place)
+        .where(F.col("place") < F.col("share") * 1_000_003)
+        .select("lang", "place", F.lower(F.substring("text", start.cast("int"), F.lit(PIECE))).alias("piece"))
+    )
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "piece"))
+    return drawn.withColumn("turn", turn).where(F.col("turn") <= each).select("lang", "piece")
 
 
 def _windows(symbols: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -69,75 +82,65 @@ def _windows(symbols: np.ndarray, length: int, size: int) -> np.ndarray:
     return number
 
 
-def fit(texts: dict[str, list[bytes]]) -> Model:
-    """Context trees of every language, merged: nodes are the contexts that any language has."""
-    if not texts:
-        return Model([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
-    languages = list(texts)
-    samples = [np.frombuffer(b"\n" * ORDER + (b"\n" * ORDER).join(texts[x]), np.uint8) for x in languages]
-    known = np.unique(np.concatenate(samples))
-    symbol = np.zeros(256, np.int64)
+def fit(texts: list[bytes]) -> Tree:
+    """The context tree of one language. Below order 0, all bytes are equally likely."""
+    sample = np.frombuffer(START + START.join(texts), np.uint8)
+    known = np.unique(sample)
+    symbol = np.zeros(256, np.int32)
     symbol[known] = np.arange(1, len(known) + 1)
     size = len(known) + 1
-    node = np.zeros(1, np.int64)
-    # Order 0 rests on all symbols being equally likely.
-    shorter = np.full((len(languages), 1, size), 1 / size)
-    chances = []
+    #: Bytes that a symbol stands for.
+    width = np.append(256 - len(known), np.ones(len(known)))
+    chances, node = np.full((1, size), 1 / 256), np.zeros(1, np.int32)
     for order in range(ORDER + 1):
-        counts = [np.unique(_windows(symbol[s], order + 1, size), return_counts=True) for s in samples]
-        seen = [np.unique(w // size, return_inverse=True) for w, _ in counts]
-        enough = [c[np.bincount(at, n, len(c)) >= LEAST_SEEN] for (c, at), (_, n) in zip(seen, counts, strict=True)]
-        contexts = np.unique(np.concatenate(enough)) if order else np.zeros(1, np.int64)
+        windows, numbers = np.unique(_windows(symbol[sample], order + 1, size), return_counts=True)
+        contexts, row = np.unique(windows // size, return_inverse=True)
+        enough = np.bincount(row, numbers) >= (LEAST_SEEN if order else 1)
+        seen = np.zeros((len(contexts), size))
+        seen[row, windows % size] = numbers
+        contexts, seen = contexts[enough], seen[enough]
         # The parent of a context is the context without its first symbol.
         parent = node[contexts % size ** max(order - 1, 0)]
-        first_row = sum(map(len, (c[0] for c in chances)))
-        level = np.empty((len(languages), len(contexts), size))
-        for k, (windows, numbers) in enumerate(counts):
-            table = np.zeros((len(contexts), size))
-            row = np.searchsorted(contexts, windows // size)
-            inside = row < len(contexts)
-            inside[inside] = contexts[row[inside]] == windows[inside] // size
-            table[row[inside], windows[inside] % size] = numbers[inside]
-            total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-            below = shorter[k, parent]
-            unseen = np.where(table > 0, 0, below)
-            left = unseen.sum(1, keepdims=True)
-            escape = np.where(left > 0, kinds, 0) / np.maximum(total + np.where(left > 0, kinds, 0), 1)
-            mixed = np.where(
-                table > 0, table / np.maximum(total, 1) * (1 - escape), escape * unseen / np.maximum(left, 1e-300)
-            )
-            level[k] = np.where(total >= (LEAST_SEEN if order else 1), mixed, below)
-        chances.append(level)
-        shorter = np.concatenate(chances, axis=1)
-        longest = np.tile(node, size) if order else np.zeros(1, np.int64)
-        longest[contexts] = first_row + np.arange(len(contexts))
-        node = longest
-    cost = -np.log2(np.maximum(shorter, 1e-12)).astype(np.float32)
-    return Model(languages, symbol, node.astype(np.int32), np.ascontiguousarray(cost.transpose(1, 2, 0)))
-
-
-def code_lengths(model: Model, text: bytes) -> np.ndarray:
-    """Bits that each language takes for a lower-cased text, as if it followed an empty line."""
-    size = model.cost.shape[1]
-    costs = model.cost.reshape(-1, len(model.languages))
-    bits = np.zeros(len(model.languages))
-    raw = np.frombuffer(b"\n" * ORDER + text, np.uint8)
+        unseen = np.where(seen > 0, 0, chances[parent])
+        left = (unseen * width).sum(1, keepdims=True)
+        total = seen.sum(1, keepdims=True)
+        kinds = np.where(left > 0, (seen > 0).sum(1, keepdims=True), 0)
+        mixed = np.where(seen > 0, seen, kinds * unseen / np.maximum(left, 1e-300)) / (total + kinds)
+        if order == 0:
+            chances = mixed
+            continue
+        new = len(chances) + np.arange(len(contexts), dtype=np.int32)
+        if order < ORDER:
+            node = np.tile(node, size)
+            node[contexts] = new
+        else:
+            longer = np.repeat(np.arange(len(chances), dtype=np.int32)[:, None], size, axis=1)
+            longer[parent, contexts // size ** (ORDER - 1)] = new
+        chances = np.concatenate((chances, mixed))
+    return Tree(symbol, node, longer, -np.log2(np.maximum(chances, 1e-12)).astype(np.float32))
+
+
+def code_length(tree: Tree, text: bytes) -> float:
+    """Bits that a language takes for a lower-cased text, as if it followed an empty line."""
+    size, bits = tree.cost.shape[1], 0.0
+    raw = np.frombuffer(START + text, np.uint8)
     for at in range(0, len(text), CHUNK):
-        symbols = model.symbol[raw[at : at + CHUNK + ORDER]]
-        contexts = _windows(symbols[:-1], ORDER, size)
-        bits += costs[model.node[contexts].astype(np.int64) * size + symbols[ORDER:]].sum(axis=0, dtype=np.float64)
+        symbols = tree.symbol[raw[at : at + CHUNK + ORDER]]
+        node = tree.node[symbols[1:-2] * size + symbols[2:-1]]
+        node = tree.longer.ravel()[node * size + symbols[:-3]]
+        bits += float(tree.cost.ravel()[node * size + symbols[3:]].sum(dtype=np.float64))
     return bits
 
 
-def predict(model: Model, text: bytes) -> tuple[str, float]:
+def predict(model: dict[str, Tree], text: bytes) -> tuple[str, float]:
     """The language with the shortest code, and its share of the probability that EVIDENCE bytes like these give."""
-    bits = code_lengths(model, text)
+    bits = np.array([code_length(tree, text) for tree in model.values()])
     best = int(bits.argmin())
     odds = np.exp2((bits[best] - bits) * min(1, EVIDENCE / len(text)))
-    return model.languages[best], float(1 / odds.sum())
+    return list(model)[best], float(1 / odds.sum())
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+def identify(docs: DataFrame, model: dict[str, Tree]) -> DataFrame:
     """doc_id, lang_pred, score (0 to 1) and text_key of every row of ``docs`` (doc_id, text; others are ignored).
 
     Null texts, texts without a letter, and all texts when nothing could be
@@ -155,7 +158,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             names = ["doc_id", "lang_pred", "score", "text_key"]
             yield pa.record_batch([batch.column(0), *columns, batch.column(2)], names)
 
-    has_letter = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
+    has_letter = F.col("text").rlike(r"\p{L}") & F.lit(bool(model))
     text = F.when(has_letter, F.lower("text")).cast("binary").alias("text")
     return map_batches(
         docs.select(F.col("doc_id").cast("long"), text, text_key()),
@@ -169,9 +172,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def fit_languages(docs: DataFrame) -> Model:
-    """A model of the languages in ``docs`` (doc_id, text, lang), learned without the held-out quarter."""
-    return fit(sample_texts(docs.where(~held_out(F.col("doc_id")))))
+def fit_languages(docs: DataFrame) -> dict[str, Tree]:
+    """A tree for every language in ``docs`` (doc_id, text, lang), learned without the held-out quarter."""
+    find_package(docs.sparkSession)
+
+    def fitted(pieces: pa.Table) -> pa.Table:
+        tree = fit(sorted(piece.encode() for piece in pieces.column("piece").to_pylist()))
+        return pa.table({"lang": pieces.column("lang")[:1], "tree": [pickle.dumps(tuple(tree))]})
+
+    pieces = sample_pieces(docs.where(~held_out(F.col("doc_id"))))
+    trees = pieces.groupBy("lang").applyInArrow(fitted, "lang string, tree binary").collect()
+    return {r["lang"]: Tree(*pickle.loads(r["tree"])) for r in sorted(trees)}
 
 
 def drop_unidentified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:

@@ -7,7 +7,8 @@ import math
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -167,10 +168,59 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 100 for i in range(101, 161)} | {i: 7 for i in range(200, 260)} | {261: 260}
 
 
-def test_language_model_gives_true_probabilities():
-    model = language_id.fit({"a": [b"abab abba " * 30], "b": [b"xyxy abx " * 30]})
-    assert np.allclose(np.exp2(-model.cost.astype(float)).sum(axis=1), 1, atol=1e-4)
-    assert language_id.predict(model, b"abba ab")[0] == "a" and language_id.predict(model, b"xy xy")[0] == "b"
+def plain_code_length(texts, text):
+    """Bits by counting byte after byte: the longest known context, else an escape to the next shorter one."""
+    start = b"\n" * 3
+    sample = start + start.join(texts)
+    counts = defaultdict(Counter)
+    for i in range(len(sample)):
+        for order in range(4):
+            if i >= order:
+                counts[sample[i - order : i]][sample[i]] += 1
+
+    @cache
+    def chance(context, byte):
+        seen = counts[context]
+        total = sum(seen.values())
+        if context and total < 4:
+            return chance(context[1:], byte)
+        left = set(range(256)) - set(seen)
+        if byte in seen:
+            return seen[byte] / (total + (len(seen) if left else 0))
+        below = {b: chance(context[1:], b) if context else 1 / 256 for b in left}
+        return len(seen) / (total + len(seen)) * below[byte] / sum(below.values())
+
+    coded = start + text
+    return -sum(math.log2(chance(coded[i - 3 : i], coded[i])) for i in range(3, len(coded)))
+
+
+def test_code_lengths_equal_those_of_a_plain_count():
+    texts = [b"abab abba " * 3, b"bab a"]
+    tree = language_id.fit(texts)
+    width = np.append(256 - (tree.symbol > 0).sum(), np.ones(tree.cost.shape[1] - 1))
+    assert np.allclose((np.exp2(-tree.cost.astype(float)) * width).sum(axis=1), 1, atol=1e-4)
+    for text in (b"abba ab", b"bbbb", b"ab xyz ab", b""):
+        assert math.isclose(language_id.code_length(tree, text), plain_code_length(texts, text), rel_tol=1e-5)
+
+
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    """250 made-up languages with three letters each, one of them with a single text far longer than a piece."""
+    letters = [chr(0x4E00 + i) for i in range(750)]
+
+    def words(language, seed, count):
+        own = letters[3 * language : 3 * language + 3]
+        return " ".join("".join(own[(seed * 7 + i * i + k) % 3] for k in range(4)) for i in range(count))
+
+    rows = [(i, words(i % 250, i, 30), f"l{i % 250:03}") for i in range(250, 1750)]
+    rows = [r for r in rows if r[2] != "l007"] + [(0, words(7, 1, 20_000), "l007"), (7, words(7, 2, 9), None), (8, words(8, 2, 9), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    monkeypatch.setattr(language_id, "MOST_PIECES", 1000)
+    sample = language_id.sample_pieces(docs).groupBy("lang").agg(F.count("*").alias("n"), F.max(F.char_length("piece")).alias("longest")).collect()
+    assert len(sample) == 250 and max(r["n"] for r in sample) == 4 and max(r["longest"] for r in sample) == language_id.PIECE
+    model = language_id.fit_languages(docs)
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, model).collect()}
+    assert found[0] == found[7] == "l007" and found[8] == "l008"
+    assert sum(a.nbytes for tree in model.values() for a in tree) < 10e6
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
