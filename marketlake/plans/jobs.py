@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 STORED_COLUMNS = ["ticker", "date", *BAR_COLUMNS]
 PRODUCTION_COLUMNS = [*CLEAN_COLUMNS, *FEATURE_COLUMNS]
+# The stored set that a daily update continues by default, and the day it is brought up to.
+DEFAULT_MARK, DEFAULT_AS_OF = "2024-04-30", "2025-04-30"
 
 
 @dataclass
@@ -120,14 +122,18 @@ def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | No
     )
 
 
-def daily_step(
-    stored: DataFrame,
-    new: DataFrame,
-    members: DataFrame,
-    as_of,
-    since,
-) -> tuple[DataFrame | None, DataFrame]:
-    """One daily update over a stored set and new rows: findings, then the new production plan.
+def production_rows(stored: DataFrame, new: DataFrame, as_of) -> DataFrame:
+    """The production set after a daily update: stored and new rows, trimmed, cleaned and given features.
+
+    Every ticker's rows follow from its own rows alone.
+    """
+    stacked = stored.select(*STORED_COLUMNS).unionByName(new.select(*STORED_COLUMNS))
+    trimmed = cleaning.retention(stacked, as_of)
+    return features.feature_panel(cleaning.process_prices(trimmed)).select(*PRODUCTION_COLUMNS)
+
+
+def daily_step(stored: DataFrame, new: DataFrame, members: DataFrame, as_of) -> tuple[DataFrame | None, DataFrame]:
+    """One daily update over a stored set and new rows: the new production plan and findings.
 
     Returns ``(None, findings)`` when the new rows have a critical finding.
     """
@@ -135,18 +141,15 @@ def daily_step(
     findings = quality.validate_daily(new, members, as_of)
     if quality.has_critical(findings):
         return None, findings
-    stacked = stored.select(*STORED_COLUMNS).unionByName(new.select(*STORED_COLUMNS))
-    trimmed = cleaning.retention(stacked, as_of)
-    production = features.feature_panel(cleaning.process_prices(trimmed))
-    return production.select(*PRODUCTION_COLUMNS), findings
+    return production_rows(stored, new, as_of), findings
 
 
 def daily_update(
     spark: SparkSession,
     root: str,
     universe: str = "broad",
-    mark="2024-06-28",
-    as_of="2024-07-31",
+    mark=DEFAULT_MARK,
+    as_of=DEFAULT_AS_OF,
     out_root: str | None = None,
     stored_path: str | None = None,
 ) -> JobResult:
@@ -177,7 +180,7 @@ def daily_update(
     late = landed.join(members, "ticker", "left_semi").filter(F.col("date") <= last).select("ticker", "date").distinct().count()
     log.info("daily update: %d landed bars dated on or before %s are not caught up", late, last)
     new = rows.filter(F.col("date") > F.lit(last))
-    production, findings = daily_step(stored, new, members, as_of, last)
+    production, findings = daily_step(stored, new, members, as_of)
     if production is None:
         log.error("daily update stopped: critical findings, nothing written")
         return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), findings, stopped=True)
@@ -203,5 +206,5 @@ def backfill_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_update_query(spark: SparkSession, root: str) -> DataFrame:
-    """Production set after the default daily update (mark 2024-06-28, as of 2024-07-31)."""
+    """Production set after the default daily update: a year of new bars on the set of DEFAULT_MARK."""
     return daily_update(spark, root).output

@@ -81,15 +81,20 @@ def version_path(base: str, number: int) -> str:
     return os.path.join(base, f"v{number:010d}")
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    v = versions(spark, base)
+def version_number(path: str) -> int:
+    return int(os.path.basename(path)[1:])
+
+
+def latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:
+    """The latest committed version, or the latest with a number ``below`` the given one."""
+    v = [path for path in versions(spark, base) if below is None or version_number(path) < below]
     return v[-1] if v else None
 
 
 def next_version(spark: SparkSession, base: str) -> str:
     """Folder for the version after the latest committed one: nothing that readers may use is overwritten."""
     latest = latest_version(spark, base)
-    return version_path(base, 0 if latest is None else int(os.path.basename(latest)[1:]) + 1)
+    return version_path(base, 0 if latest is None else version_number(latest) + 1)
 
 
 def write_report(spark: SparkSession, counts: dict[str, int], path: str) -> DataFrame:

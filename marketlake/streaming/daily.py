@@ -8,8 +8,8 @@ maintains, reacting to the keys each micro-batch changed:
   are those of the latest batch that touched it, so late landings revise the
   day they belong to.
 * ``daily_update_stream`` applies each trigger's new bars as one daily update
-  step and publishes the result as a new production version, only when the
-  new rows pass validation.
+  step to the tickers they belong to and publishes the result as a new
+  production version, only when the new rows pass validation.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import datetime as dt
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators import quality
+from marketlake.functions import PRICE_COLUMNS
+from marketlake.operators import cleaning, quality
 from marketlake.operators.cleaning import as_date
 from marketlake.plans import jobs
 from marketlake.sources import reference as ref
@@ -71,8 +72,8 @@ def daily_update_stream(
     root: str,
     work: str,
     universe: str = "broad",
-    mark="2024-06-28",
-    as_of="2024-07-31",
+    mark=jobs.DEFAULT_MARK,
+    as_of=jobs.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Daily update driven by arriving landings; returns the last published production version.
 
@@ -81,36 +82,81 @@ def daily_update_stream(
     the newer bars applied. Late corrections of older bars thus reach it, and a
     restart at any point ends with what the batch job gives. Batches without a
     changed bar publish nothing.
+
+    Only tickers with a changed bar are cleaned and given features again; the
+    other rows are those of the version before. All tickers are, when the last
+    stored day itself changes, as it decides which bars are new.
     """
-    production_root = os.path.join(work, "production")
     members = ref.universe_members(read_table(spark, root, "universe_members"), universe)
-    table = os.path.join(work, "bars")
-    in_time = (F.col("date") >= as_date(HISTORY_START)) & (F.col("date") <= as_date(as_of))
+    update = _IncrementalUpdate(spark, work, members, as_date(mark), as_date(as_of))
+    run_upserts(spark, root, work, update.on_batch)
+    latest = sinks.latest_version(spark, update.production)
+    if latest is None:
+        no_rows = as_panel(read_keyed(spark, update.bars)).select(*jobs.STORED_COLUMNS)
+        return jobs.empty_production(no_rows).select(*jobs.PRODUCTION_COLUMNS)
+    return jobs.read_set(spark, latest, jobs.PRODUCTION_COLUMNS)
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        landed = ref.equity_universe(as_panel(changed.filter(in_time)), members)
-        known = as_panel(read_keyed(spark, table, in_time, before_batch=batch_id))
-        if landed.exceptAll(known).isEmpty():
-            return
-        rows = sinks.materialize(ref.equity_universe(as_panel(read_keyed(spark, table, in_time)), members), "stream_bars")
-        seed_root = os.path.join(work, "seed", f"batch={batch_id:012d}")
-        seed = jobs.backfill_rows(rows.filter(F.col("date") <= as_date(mark)), members, mark, seed_root)
-        if seed.stopped:
-            log.warning("batch %d skipped: critical findings on the history", batch_id)
+
+class _IncrementalUpdate:
+    """Batches applied to the production set, ticker by ticker.
+
+    Folders under ``work``: ``production`` (published versions), ``marks`` (the last
+    stored day of every ticker, a version for each batch that changed one) and
+    ``changed`` (tickers by batch). Versions are numbered by batch, so a repeated batch writes its own again.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, members: DataFrame, mark: Column, as_of: Column):
+        self.spark, self.members, self.mark, self.as_of = spark, members, mark, as_of
+        self.bars, self.production = os.path.join(work, "bars"), os.path.join(work, "production")
+        self.marks, self.changed = os.path.join(work, "marks"), os.path.join(work, "changed")
+        self.in_time = (F.col("date") >= as_date(HISTORY_START)) & (F.col("date") <= as_of)
+
+    def member_bars(self, tickers: DataFrame, where: Column, before_batch: int | None = None) -> DataFrame:
+        return as_panel(read_keyed(self.spark, self.bars, self.in_time & where, before_batch, tickers))
+
+    def on_batch(self, landed: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        landed = ref.equity_universe(as_panel(landed.filter(self.in_time)), self.members)
+        known = self.member_bars(landed.select("ticker").distinct(), F.lit(True), before_batch=batch_id)
+        changed = sinks.write_and_read(
+            landed.exceptAll(known).select("ticker").distinct(), sinks.version_path(self.changed, version)
+        )
+        if changed.isEmpty():
             return
-        stored = jobs.read_set(spark, seed.paths["production"])
-        last = stored.agg(F.max("date")).first()[0]
-        if last is None or last >= dt.date.fromisoformat(str(as_of)[:10]):
+        last = self.last_stored_day(changed, version)
+        if last is None:
+            log.warning("batch %d skipped: no bars up to the mark", batch_id)
             return
-        production, _ = jobs.daily_step(stored, rows.filter(F.col("date") > F.lit(last)), members, as_of, last)
-        if production is None:
+        new = sinks.materialize(self.member_bars(self.members, F.col("date") > last).select(*jobs.STORED_COLUMNS), "new_rows")
+        if quality.has_critical(quality.validate_daily(new, self.members, self.as_of)):
             log.warning("batch %d skipped: critical findings on its new rows", batch_id)
             return
-        jobs.write_set(production, sinks.version_path(production_root, batch_id + 1))
-
-    run_upserts(spark, root, work, on_batch)
-    latest = sinks.latest_version(spark, production_root)
-    if latest is None:
-        no_rows = as_panel(read_keyed(spark, table)).select(*jobs.STORED_COLUMNS)
-        return jobs.empty_production(no_rows).select(*jobs.PRODUCTION_COLUMNS)
-    return jobs.read_set(spark, latest, jobs.PRODUCTION_COLUMNS)
+        before = sinks.latest_version(self.spark, self.production, below=version)
+        tickers, rest = self.members, None
+        if before is not None and self.day_of(sinks.version_number(before)) == last:
+            # Batches that were skipped since then left their changes to this one.
+            skipped = range(sinks.version_number(before) + 1, version + 1)
+            paths = [p for p in sinks.versions(self.spark, self.changed) if sinks.version_number(p) in skipped]
+            tickers = self.spark.read.parquet(*paths).distinct()
+            rest = jobs.read_set(self.spark, before, jobs.PRODUCTION_COLUMNS).join(tickers, "ticker", "left_anti")
+        history = self.member_bars(tickers, F.col("date") <= self.mark).select(*jobs.STORED_COLUMNS)
+        stored = cleaning.retention(cleaning.process_prices(history), self.mark)
+        updated = jobs.production_rows(stored, new.join(tickers, "ticker", "left_semi"), self.as_of)
+        jobs.write_set(updated if rest is None else rest.unionByName(updated), sinks.version_path(self.production, version))
+
+    def last_stored_day(self, changed: DataFrame, version: int) -> dt.date | None:
+        """The last day that the set as of the mark has; brings the tickers' own last days up to date.
+
+        A ticker without any price up to the mark isn't in that set.
+        """
+        priced = F.max(F.coalesce(*PRICE_COLUMNS).isNotNull()).alias("priced")
+        days = self.member_bars(changed, F.col("date") <= self.mark).groupBy("ticker").agg(F.max("date").alias("last"), priced)
+        days = cleaning.retention(days.filter("priced"), self.mark, time="last").select("ticker", "last")
+        before = sinks.latest_version(self.spark, self.marks, below=version)
+        if before is not None:
+            days = days.unionByName(self.spark.read.parquet(before).join(changed, "ticker", "left_anti"))
+        sinks.write_parquet(days, sinks.version_path(self.marks, version))
+        return self.day_of(version)
+
+    def day_of(self, version: int) -> dt.date | None:
+        return self.spark.read.parquet(sinks.version_path(self.marks, version)).agg(F.max("last")).first()[0]

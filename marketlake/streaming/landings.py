@@ -71,7 +71,11 @@ def base_folder(table: str) -> str:
 
 
 def read_keyed(
-    spark: SparkSession, table: str, where: Column | None = None, before_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    where: Column | None = None,
+    before_batch: int | None = None,
+    tickers: DataFrame | None = None,
 ) -> DataFrame:
     """The keyed table: per (ticker, date) the row with the latest stamp.
 
@@ -79,8 +83,8 @@ def read_keyed(
     later batches (older deltas are pruned by their ``batch`` folder).
     ``where`` (a condition on ``date`` or ``ticker``) is applied before the
     rows are combined, so it reaches the Parquet reader and only matching
-    keys are aggregated. ``before_batch`` gives the table as it was before that
-    batch.
+    keys are aggregated; so are only the keys of ``tickers`` (column ``ticker``),
+    if given. ``before_batch`` gives the table as it was before that batch.
     """
     parts = []
     until = before_batch if before_batch is not None else 2**62
@@ -98,6 +102,8 @@ def read_keyed(
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if where is not None:
         rows = rows.filter(where)
+    if tickers is not None:
+        rows = rows.join(tickers, "ticker", "left_semi")
     return latest_landing(rows, ["ticker", "date"], ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"])
 
 

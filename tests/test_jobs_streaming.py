@@ -108,23 +108,62 @@ def test_daily_update_stream_survives_stops_anywhere(spark, data_dir, tmp_path):
     assert sorted(os.listdir(os.path.join(work, "production"))) == published
 
 
-def test_three_daily_updates_in_one_folder(spark, tmp_path):
-    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
-    # Two invented instruments with a bar each weekday; the close of day i is 100 + i and 50.
-    days = [d for i in range(40) if (d := dt.date(2024, 6, 3) + dt.timedelta(i)).weekday() < 5]
+WEEKDAYS = [d for i in range(40) if (d := dt.date(2024, 6, 3) + dt.timedelta(i)).weekday() < 5]
+
+
+def _land(spark, root, closes, request_id=1):
+    """Adds landings of invented instruments: ``closes`` has ticker, day and close."""
     rows = [
-        (n, t, "STK", f"{d:%Y%m%d}", float(c), float(c), float(c), float(c), 10.0, 1, dt.datetime(2024, 7, 30))
-        for i, d in enumerate(days)
-        for n, (t, c) in enumerate((("AAA", 100 + i), ("BBB", 50)))
+        (1, t, "STK", f"{d:%Y%m%d}", float(c), float(c), float(c), float(c), 10.0, request_id, dt.datetime(2024, 7, 30))
+        for t, d, c in closes
     ]
     schema = (
         "con_id long, symbol string, sec_type string, bar_date string, open double, high double, low double, "
         "close double, volume double, request_id long, fetched_at timestamp"
     )
     bars = spark.createDataFrame(rows, schema).selectExpr("*", "'USD' as currency", "string(null) as sec_id")
-    bars.write.parquet(os.path.join(root, "broker_bars.parquet"))
+    bars.coalesce(1).write.mode("append").parquet(os.path.join(root, "broker_bars.parquet"))
+
+
+def _two_instruments(spark, root):
+    """Two invented instruments with a bar each weekday; the close of day i is 100 + i and 50."""
+    _land(spark, root, [(t, d, c) for i, d in enumerate(WEEKDAYS) for t, c in (("AAA", 100 + i), ("BBB", 50))])
     members = spark.createDataFrame([("core", "AAA"), ("core", "BBB")], "universe string, symbol string")
     members.write.parquet(os.path.join(root, "universe_members.parquet"))
+
+
+def test_stream_recomputes_only_changed_tickers(spark, tmp_path):
+    root, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    _two_instruments(spark, root)
+    settings = {"universe": "core", "mark": WEEKDAYS[20], "as_of": WEEKDAYS[-1]}
+
+    def run():
+        rows = daily.daily_update_stream(spark, root, work, **settings).collect()
+        return {(r.ticker, r.date): (r.close, r.ret) for r in rows}
+
+    first = run()
+    assert len(first) == 2 * len(WEEKDAYS)
+    # A mark in the stored rows shows whether they are computed again.
+    production = os.path.join(work, "production")
+    (version,) = os.listdir(production)
+    stored = jobs.read_set(spark, os.path.join(production, version), jobs.PRODUCTION_COLUMNS)
+    jobs.write_set(stored.withColumn("ret", F.lit(9.0)), str(tmp_path / "marked"))
+    shutil.rmtree(os.path.join(production, version))
+    shutil.copytree(tmp_path / "marked", os.path.join(production, version))
+    _land(spark, root, [("AAA", WEEKDAYS[3], 206.0), ("BBB", WEEKDAYS[4], 50.0)], request_id=2)
+    second = run()
+    assert {k for k, (_, ret) in second.items() if ret == 9.0} == {k for k in first if k[0] == "BBB"}
+    assert second["AAA", WEEKDAYS[3]] == (206.0, 206 / 102 - 1)
+    assert second["AAA", WEEKDAYS[-1]] == first["AAA", WEEKDAYS[-1]]
+    # A bar that lands again unchanged publishes nothing.
+    _land(spark, root, [("AAA", WEEKDAYS[3], 206.0)], request_id=3)
+    assert run() == second and len(os.listdir(production)) == 2
+
+
+def test_three_daily_updates_in_one_folder(spark, tmp_path):
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    days = WEEKDAYS
+    _two_instruments(spark, root)
     mark, *next_days = days[-4:]
     paths, before = [], {}
     for as_of in next_days:
