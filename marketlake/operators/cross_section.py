@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import TUESDAY, safe_div, weekday_is
 from marketlake.operators.ranking import average_ranks
+from marketlake.sources.sinks import materialize
 
 HOLDINGS_COLUMNS = ["ticker", "date", "signal_value", "rank", "quintile", "position", "w_eq", "z", "w_stdz"]
 RANK_WEIGHT_COLUMNS = ["ticker", "date", "signal_value", "pct_rank", "bucket", "w_eq", "w_rank"]
@@ -56,21 +57,28 @@ def portfolio_holdings(
 ) -> DataFrame:
     """Quintile long/short book per date with equal and z-score weights.
 
-    Rows with a missing signal are left out. ``rank`` is the average rank,
+    Rows with a missing signal are left out; see :func:`ranked_book`.
+    """
+    return ranked_book(_signal_rows(features, signal, time), [time], long_leg).select("ticker", time, *HOLDINGS_COLUMNS[2:])
+
+
+def ranked_book(rows: DataFrame, groups: list[str], long_leg: int = 5) -> DataFrame:
+    """``rows`` with the quintile book of every group: rank, quintile, position, z and both weights.
+
+    ``rank`` is the average rank of ``signal_value``, which no row lacks,
     ``position`` is +1 in quintile ``long_leg`` (5 for momentum, 1 for reversal)
     and -1 in the opposite one, ``z`` standardises
-    the rank within the date (sample deviation) and both weightings put +0.5
-    on the long leg and -0.5 on the short leg.
+    the rank within the group (sample deviation) and both weightings put +0.5
+    on the long leg and -0.5 on the short leg. Groups are dates, or dates of several
+    signals that are ranked in one pass.
     """
-    df = _signal_rows(features, signal, time)
-    ranked = average_ranks(df, [time], "signal_value")
-    per_date = ranked.groupBy(time).agg(
+    # Stored, as the group's totals, its legs and the result all read the ranks.
+    ranked = materialize(average_ranks(rows, groups, "signal_value"), "ranks")
+    per_group = ranked.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"), F.avg("rank").alias("_mean"), F.stddev_samp("rank").alias("_sd")
     )
-    positioned = ranked.join(F.broadcast(per_date), time).select(
-        "ticker",
-        time,
-        "signal_value",
+    positioned = ranked.join(F.broadcast(per_group), groups).select(
+        *rows.columns,
         "rank",
         quintile_of(F.col("min_rank"), F.col("_n")).alias("quintile"),
         safe_div(F.col("rank") - F.col("_mean"), F.col("_sd")).alias("z"),
@@ -78,16 +86,16 @@ def portfolio_holdings(
     positioned = positioned.withColumn("position", position_of(F.col("quintile"), long_leg))
     is_long = F.col("position") == 1
     is_short = F.col("position") == -1
-    legs = positioned.groupBy(time).agg(
+    legs = positioned.groupBy(*groups).agg(
         F.count_if(is_long).alias("_n_long"),
         F.count_if(is_short).alias("_n_short"),
         F.sum(F.when(is_long, F.col("z"))).alias("_z_long"),
         F.sum(F.when(is_short, F.col("z"))).alias("_z_short"),
     )
-    positioned = positioned.join(F.broadcast(legs), time)
+    positioned = positioned.join(F.broadcast(legs), groups)
     n_long, n_short, z_long, z_short = (F.col(c) for c in ["_n_long", "_n_short", "_z_long", "_z_short"])
     w_eq, w_stdz = leg_weights(is_long, is_short, F.col("z"), n_long, n_short, z_long, z_short)
-    return positioned.select("*", w_eq.alias("w_eq"), w_stdz.alias("w_stdz")).select(*HOLDINGS_COLUMNS)
+    return positioned.select("*", w_eq.alias("w_eq"), w_stdz.alias("w_stdz")).drop(*[c for c in legs.columns if c[0] == "_"])
 
 
 def rank_weight_portfolio(features: DataFrame, signal: str = "mom_21_252", time: str = "date") -> DataFrame:

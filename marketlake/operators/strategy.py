@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import TUESDAY, WEEKS_PER_YEAR, by_ticker, nan_to_null, running, weekday_is
-from marketlake.operators.cross_section import portfolio_holdings
+from marketlake.operators.cross_section import ranked_book
+from marketlake.sources.sinks import materialize
 
 # Weight column of each weighting scheme in the quintile book.
 SCHEMES = {"equal": "w_eq", "zscore": "w_stdz"}
@@ -47,6 +48,39 @@ def weekly_ticker_returns(features: DataFrame, signal: str = "mom_21_252", key:
     )
 
 
+def signal_periods(features: DataFrame, signals: list[str], key: str = "ticker") -> DataFrame:
+    """Every ticker's holding periods for each of several signals, in one pass over the features.
+
+    The periods are those of :func:`weekly_ticker_returns`. Rows are first
+    combined per ticker and week; a week whose Tuesday lacks a signal then adds
+    to that signal's period before. Columns: signal, ticker, date (the
+    Tuesday), signal_value and period_ret.
+    """
+    grown = F.lit(1.0) + F.coalesce(F.col("ret"), F.lit(0.0))
+    tuesday = F.last(F.when(weekday_is("date", TUESDAY), F.col("date")), ignorenulls=True).over(running(key))
+    weeks = (
+        features.select(key, "date", "ret", *signals, tuesday.alias("week"))
+        .filter(F.col("week").isNotNull())
+        .groupBy(key, "week")
+        .agg(
+            *[F.max(F.when(F.col("date") == F.col("week"), F.col(s))).alias(f"value_{s}") for s in signals],
+            *[F.coalesce(F.product(F.when(F.col(s).isNotNull(), grown)), F.lit(1.0)).alias(f"growth_{s}") for s in signals],
+        )
+    )
+    each = [
+        F.struct(F.lit(s).alias("signal"), F.col(f"value_{s}").alias("signal_value"), F.col(f"growth_{s}").alias("growth"))
+        for s in signals
+    ]
+    start = F.last(F.when(F.col("signal_value").isNotNull(), F.col("week")), ignorenulls=True)
+    by_signal = Window.partitionBy(key, "signal").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    periods = weeks.select(key, "week", F.inline(F.array(*each))).withColumn("date", start.over(by_signal))
+    return (
+        periods.filter(F.col("date").isNotNull())
+        .groupBy("signal", key, "date")
+        .agg(F.max("signal_value").alias("signal_value"), (F.product("growth") - F.lit(1.0)).alias("period_ret"))
+    )
+
+
 def position_returns(
     features: DataFrame,
     signal: str = "mom_21_252",
@@ -61,26 +95,30 @@ def position_returns(
     turnover``. Columns: ticker, date, period_ret and, per scheme ``s``,
     ``w_s``, ``turnover_s``, ``net_s``.
     """
-    feats = lag_signal(features, signal, signal_lag)
-    holdings = portfolio_holdings(feats, signal, long_leg=long_leg).filter(weekday_is("date", TUESDAY))
-    periods = weekly_ticker_returns(feats, signal).withColumnRenamed("period_start", "date")
-    book = holdings.join(periods.select("ticker", "date", "period_ret"), ["ticker", "date"], "left")
-    prev = Window.partitionBy("ticker").orderBy("date")
-    cols = [F.col("ticker"), F.col("date"), F.col("period_ret")]
+    return signal_positions(features, [signal], cost, signal_lag, long_leg).drop("signal")
+
+
+def signal_positions(
+    features: DataFrame, signals: list[str], cost: float = DEFAULT_COST, signal_lag: int = 0, long_leg: int = 5
+) -> DataFrame:
+    """:func:`position_returns` of several signals together, told apart by a column ``signal``.
+
+    Only Tuesday rows are ranked, those of all signals in one pass. The missing ticker of
+    unnamed instruments takes part in the ranking but has no return.
+    """
+    for signal in signals:
+        features = lag_signal(features, signal, signal_lag)
+    periods = materialize(signal_periods(features, signals), "signal_periods")
+    book = ranked_book(periods, ["signal", "date"], long_leg)
+    prev = Window.partitionBy("ticker", "signal").orderBy("date")
+    weights, nets = [], []
     for scheme, wcol in SCHEMES.items():
-        w = F.col(wcol)
-        turnover = F.abs(w - F.coalesce(F.lag(wcol).over(prev), F.lit(0.0)))
-        cols += [
-            w.alias(f"w_{scheme}"),
-            turnover.alias(f"turnover_{scheme}"),
-        ]
-    out = book.select(*cols)
-    for scheme in SCHEMES:
-        out = out.withColumn(
-            f"net_{scheme}",
-            F.col(f"w_{scheme}") * F.col("period_ret") - F.lit(cost) * F.col(f"turnover_{scheme}"),
-        )
-    return out
+        w, turnover = F.col(f"w_{scheme}"), F.col(f"turnover_{scheme}")
+        change = F.abs(F.col(wcol) - F.coalesce(F.lag(wcol).over(prev), F.lit(0.0)))
+        weights += [F.col(wcol).alias(f"w_{scheme}"), change.alias(f"turnover_{scheme}")]
+        nets.append((w * F.col("period_ret") - F.lit(cost) * turnover).alias(f"net_{scheme}"))
+    period_ret = F.when(F.col("ticker").isNotNull(), F.col("period_ret")).alias("period_ret")
+    return book.select("signal", "ticker", "date", period_ret, *weights).select("*", *nets)
 
 
 def _stack(df: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
@@ -94,8 +132,8 @@ def _stack(df: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
     return out
 
 
-def weekly_strategy_rows(positions: DataFrame, cost: float = DEFAULT_COST) -> DataFrame:
-    """Per (scheme, Tuesday): summed net return and turnover, cost and open positions."""
+def weekly_strategy_rows(positions: DataFrame, cost: float = DEFAULT_COST, *by: str) -> DataFrame:
+    """Per (scheme, Tuesday) and ``by``: summed net return and turnover, cost and open positions."""
     aggs = []
     for s in SCHEMES:
         aggs += [
@@ -103,8 +141,8 @@ def weekly_strategy_rows(positions: DataFrame, cost: float = DEFAULT_COST) -> Da
             F.sum(f"turnover_{s}").alias(f"turnover_{s}"),
             F.count_if(F.col(f"w_{s}").isNotNull() & (F.col(f"w_{s}") != 0)).alias(f"n_positions_{s}"),
         ]
-    per_date = positions.groupBy("date").agg(*aggs)
-    stacked = _stack(per_date, ["date"], ["net_ret", "turnover", "n_positions"])
+    per_date = positions.groupBy("date", *by).agg(*aggs)
+    stacked = _stack(per_date, ["date", *by], ["net_ret", "turnover", "n_positions"])
     return stacked.withColumn("cost", F.lit(cost) * F.col("turnover"))
 
 

@@ -163,18 +163,14 @@ BACKTESTED_SIGNALS = [
 def signal_backtests(spark: SparkSession, root: str, cost: float = strategy.DEFAULT_COST) -> DataFrame:
     """Every model feature, one row late, as a signal with its top (5) or bottom (1) quintile held long."""
     feats = stored_feature_panel(spark, root, *BACKTESTED_SIGNALS)
-    out = None
-    for signal in BACKTESTED_SIGNALS:
-        weekly = strategy.weekly_strategy_rows(strategy.position_returns(feats, signal, cost, signal_lag=1), cost)
-        weekly = sinks.materialize(weekly, "signal_weeks")
-        # The other leg holds the same positions with opposite signs, at the same cost.
-        other = weekly.withColumn("net_ret", -F.col("net_ret") - F.lit(2.0) * F.col("cost"))
-        for long_leg, weeks in ((5, weekly), (1, other)):
-            part = strategy.performance_summary(weeks).select(
-                F.lit(signal).alias("signal"), F.lit(long_leg).alias("long_leg"), "*"
-            )
-            out = part if out is None else out.unionByName(part)
-    return out
+    positions = strategy.signal_positions(feats, BACKTESTED_SIGNALS, cost, signal_lag=1)
+    weekly = strategy.weekly_strategy_rows(positions, cost, "signal")
+    # The other leg holds the same positions with opposite signs, at the same cost.
+    other = -F.col("net_ret") - F.lit(2.0) * F.col("cost")
+    legs = [F.struct(F.lit(leg).alias("long_leg"), ret.alias("net_ret")) for leg, ret in ((5, F.col("net_ret")), (1, other))]
+    weeks = weekly.select("signal", "scheme", "date", F.inline(F.array(*legs)))
+    summary = strategy.performance_summary(weeks, "signal", "long_leg")
+    return summary.select("signal", "long_leg", *[c for c in summary.columns if c not in ("signal", "long_leg")])
 
 
 def vendor_reconciliation(spark: SparkSession, root: str) -> DataFrame:
