@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import datasets, metrics, models, strategy
 from marketlake.operators.features import MODEL_FEATURES
+from marketlake.operators.network import NetworkClassifier
 from marketlake.plans.research import feature_panel, stored_feature_panel
 from marketlake.sources import sinks
 
 log = logging.getLogger(__name__)
 
+Classifier = models.DirectionModel | NetworkClassifier
+
 # Logistic regression settings compared side by side: label, C, l1_ratio.
 COMPARED_SETTINGS = [
     ("lr_none", math.inf, 0.0),
@@ -73,7 +76,7 @@ def signal_classification_metrics(spark: SparkSession, root: str, score: str = "
     return metrics.classification_metrics(ds, ["split"], score, pred)
 
 
-def _fit_and_score(spark: SparkSession, root: str, model: models.DirectionModel) -> tuple[models.DirectionModel, DataFrame]:
+def _fit_and_score(spark: SparkSession, root: str, model: Classifier) -> tuple[Classifier, DataFrame]:
     ds = _stored_dataset(spark, root)
     model.fit(ds.filter(F.col("split") == "train"))
     return model, model.score(ds).select(*models.SCORE_COLUMNS)
@@ -113,15 +116,15 @@ def tree_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Small feed-forward network, scoring every row; the training loss per iteration is stored as a small table."""
-    model, scored = _fit_and_score(spark, root, models.mlp_classifier())
-    history = [(i, float(loss)) for i, loss in enumerate(model.model.summary().objectiveHistory)]
-    stored = sinks.materialize(spark.createDataFrame(history, "iteration int, loss double"), "network_loss")
-    log.info("network training loss: %s (history in %s)", history[-1:], stored.inputFiles()[:1])
+    """Small feed-forward network, scoring every row; the training loss per epoch is stored as a small table."""
+    model, scored = _fit_and_score(spark, root, NetworkClassifier())
+    history = spark.createDataFrame(list(enumerate(model.losses)), "epoch int, loss double")
+    stored = sinks.materialize(history, "network_loss")
+    log.info("network training loss: %s after %d epochs (history in %s)", model.losses[-1], len(model.losses), stored.inputFiles()[:1])
     return scored
 
 
-def _compare(ds: DataFrame, candidates: Mapping[str, models.DirectionModel]) -> DataFrame:
+def _compare(ds: DataFrame, candidates: Mapping[str, Classifier]) -> DataFrame:
     """Each candidate fitted on the train rows of a stored ``ds``: accuracy and AUC per split, and the overfitting gap."""
     train = ds.filter(F.col("split") == "train")
     scored = [
@@ -147,7 +150,7 @@ def model_comparison(spark: SparkSession, root: str, settings=COMPARED_SETTINGS)
     return _compare(_stored_dataset(spark, root), {label: models.logistic_regression(C, l1) for label, C, l1 in settings})
 
 
-def model_families() -> dict[str, models.DirectionModel]:
+def model_families() -> dict[str, Classifier]:
     """Unfitted models of every family; names give depth and rows per leaf, rounds and learning rate, or hidden layers."""
     return {
         "lr": models.logistic_regression(),
@@ -156,9 +159,9 @@ def model_families() -> dict[str, models.DirectionModel]:
         "rf_3_100": models.random_forest(max_depth=3, min_samples_leaf=100),
         "gb_100_0.1": models.gradient_boosting(n_estimators=100, learning_rate=0.1),
         "gb_200_0.05": models.gradient_boosting(n_estimators=200, learning_rate=0.05),
-        "nn_16": models.mlp_classifier((16,), epochs=50),
-        "nn_32_16": models.mlp_classifier((32, 16)),
-        "nn_64_32_16": models.mlp_classifier((64, 32, 16)),
+        "nn_16": NetworkClassifier((16,), epochs=50),
+        "nn_32_16": NetworkClassifier(),
+        "nn_64_32_16": NetworkClassifier((64, 32, 16)),
     }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,11 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return os.path.join(shared_root(spark), purpose, uuid.uuid4().hex)
+
+
+def find_package(spark: SparkSession) -> None:
+    """Lets Python workers import this package from the driver's folder, where they share it (local mode, shared disks)."""
+    environment, folder = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))
