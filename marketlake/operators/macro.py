@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions import WEEKS_PER_YEAR
+
 
 def span_days(series: DataFrame) -> DataFrame:
     """Every calendar day of ``series`` (series_id, date, value) with the span it falls in.
@@ -53,3 +55,34 @@ def macro_betas(returns: DataFrame, days: DataFrame) -> DataFrame:
         F.when(varies, F.try_divide("_cov", "_var")).alias("beta"),
         F.when(varies & F.col("_return_varies"), bounded).alias("correlation"),
     )
+
+
+def regime_days(series: DataFrame, until) -> DataFrame:
+    """Every calendar day up to ``until`` with the regime of each series (series_id, date, value) on that day.
+
+    The latest observation before the day is compared with the latest one at
+    least a year older. Days without either have no row.
+    """
+    known = series.filter(F.col("value").isNotNull()).withColumn("day", F.unix_date("date"))
+    w = Window.partitionBy("series_id").orderBy("day")
+    year_ago = F.last("value").over(w.rangeBetween(Window.unboundedPreceding, -365))
+    move = F.col("value") - F.col("old")
+    regime = F.when(move > 0, "rising").when(move < 0, "falling").when(move == 0, "flat")
+    spans = known.select("series_id", "date", "value", year_ago.alias("old"), F.lead("date").over(w).alias("next"))
+    last = F.least(F.coalesce("next", F.lit(until)), F.lit(until))
+    spans = spans.select("series_id", "date", last.alias("last"), regime.alias("regime")).filter("regime is not null and last > date")
+    return spans.select("series_id", F.explode(F.sequence(F.date_add("date", 1), "last")).alias("date"), "regime")
+
+
+def regime_performance(weekly: DataFrame, days: DataFrame) -> DataFrame:
+    """Weekly net returns (scheme, date, net_ret) summed up per series, regime and scheme."""
+    return (
+        weekly.join(days, "date")
+        .groupBy("series_id", "regime", "scheme")
+        .agg(
+            F.count(F.lit(1)).alias("n_weeks"),
+            F.avg("net_ret").alias("mean_ret"),
+            (F.product(F.lit(1.0) + F.col("net_ret")) - F.lit(1.0)).alias("total_return"),
+            (F.stddev_samp("net_ret") * F.sqrt(F.lit(float(WEEKS_PER_YEAR)))).alias("ann_vol"),
+        )
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -287,3 +287,44 @@ def per_day_findings(rows: DataFrame, expected: DataFrame, key: str = "ticker")
         ),
     ]
     return _union(parts)
+
+
+def refetch_ranges(panel: DataFrame) -> DataFrame:
+    """Trading days that a ticker misses within its span, or has without a close, as ranges to fetch again.
+
+    A trading day is one on which more than half of the tickers whose span
+    includes it have a row. Days are numbered, so that a range holds all missing days without a priced one
+    between them. ``panel`` (ticker, date, close) has each ticker and date once.
+    """
+    spans = panel.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    # Tables with one row per date are bounded by the calendar.
+    until, before = (Window.orderBy("date").rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    rows = panel.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    starts = spans.groupBy(F.col("first").alias("date")).agg(F.count(F.lit(1)).alias("starts"))
+    ends = spans.groupBy(F.col("last").alias("date")).agg(F.count(F.lit(1)).alias("ends"))
+    dates = rows.join(starts, "date", "left").join(ends, "date", "left")
+    running_now = F.sum(F.coalesce("starts", F.lit(0))).over(until) - F.coalesce(F.sum(F.coalesce("ends", F.lit(0))).over(before), F.lit(0))
+    dates = dates.withColumn("trading", F.lit(2) * F.col("rows") > running_now)
+    dates = dates.select("date", "trading", F.sum(F.col("trading").cast("int")).over(until).alias("day"))
+    numbered = panel.join(F.broadcast(dates), "date").filter("trading").select("ticker", "day", F.col("close").isNotNull().alias("priced"))
+    # A priced day on either side of the span closes the ranges at its ends.
+    edges = spans.join(F.broadcast(dates.select(F.col("date").alias("first"), (F.col("day") - F.col("trading").cast("int")).alias("low"))), "first")
+    edges = edges.join(F.broadcast(dates.select(F.col("date").alias("last"), (F.col("day") + 1).alias("high"))), "last")
+    edges = edges.select("ticker", F.explode(F.array("low", "high")).alias("day"), F.lit(True).alias("priced"))
+    w = Window.partitionBy("ticker").orderBy("day")
+    marked = numbered.unionByName(edges).select(
+        "ticker",
+        "day",
+        "priced",
+        F.last(F.when(F.col("priced"), F.col("day")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("since"),
+        F.count_if(~F.col("priced")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("unpriced"),
+    )
+    gaps = marked.filter("priced").withColumn("n_unpriced", F.col("unpriced") - F.lag("unpriced", 1, 0).over(w)).filter("day - since > 1")
+    day_dates = dates.filter("trading").select("day", "date")
+    first, last = (F.broadcast(day_dates.select(F.col("day").alias(f"{c}_day"), F.col("date").alias(f"{c}_missing"))) for c in ("first", "last"))
+    return (
+        gaps.withColumns({"first_day": F.col("since") + 1, "last_day": F.col("day") - 1})
+        .join(first, "first_day")
+        .join(last, "last_day")
+        .select("ticker", "first_missing", "last_missing", (F.col("day") - F.col("since") - 1 - F.col("n_unpriced")).alias("n_absent"), "n_unpriced")
+    )

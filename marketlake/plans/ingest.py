@@ -43,7 +43,16 @@ def crsp_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def crsp_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Clean the security-file extracts, write the research table and check it by reading it back."""
-    clean = crsp_clean(spark, root)
+    return _stored_security_file(crsp_clean(spark, root), out_path)
+
+
+def security_files_ingest(spark: SparkSession, paths: list[str], out_path: str | None = None) -> DataFrame:
+    """:func:`crsp_ingest` from the delivered text extracts; nothing is written when a file lacks a column."""
+    return _stored_security_file(ref.crsp_clean(ref.read_security_csv(spark, paths)), out_path)
+
+
+def _stored_security_file(clean: DataFrame, out_path: str | None) -> DataFrame:
+    spark = clean.sparkSession
     expected = clean.count()
     out_path = out_path or os.path.join(fresh_folder(spark, "crsp_ingest"), "crsp_daily")
     sinks.write_parquet(clean, out_path, partition_by=None)

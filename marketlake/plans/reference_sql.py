@@ -673,6 +673,150 @@ SELECT scheme, date, coalesce(sector, 'unknown') AS sector,
   coalesce(sum(w * period_ret - 0.001::DOUBLE * turnover), 0.0::DOUBLE) AS net_ret
 FROM pos LEFT JOIN sectors USING (ticker) GROUP BY scheme, date, coalesce(sector, 'unknown')"""
 
+REBALANCE_ORDERS = f"""WITH {HOLDINGS_CTES},
+book AS (
+  SELECT h.ticker, h.date, h.w_eq, f.close FROM holdings h LEFT JOIN feat f ON h.ticker = f.ticker AND h.date = f.date
+  WHERE isodow(h.date) = 2
+),
+grid AS (
+  SELECT t.ticker, d.date FROM (SELECT DISTINCT ticker FROM book WHERE ticker IS NOT NULL) t, (SELECT DISTINCT date FROM book) d
+),
+wanted AS (
+  SELECT g.ticker, g.date, b.close AS price,
+    CASE WHEN b.ticker IS NULL THEN 0 WHEN b.close > 0 THEN CAST(trunc(b.w_eq * 1000000.0::DOUBLE / b.close) AS BIGINT) END AS shares
+  FROM grid g LEFT JOIN book b ON g.ticker = b.ticker AND g.date = b.date
+),
+targets AS (
+  SELECT ticker, date, price, coalesce(last_value(shares IGNORE NULLS) OVER (
+    PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS target
+  FROM wanted
+)
+SELECT date, ticker, quantity, target, price FROM (
+  SELECT *, target - lag(target, 1, 0) OVER (PARTITION BY ticker ORDER BY date) AS quantity FROM targets
+) WHERE quantity <> 0"""
+
+TREND_FOLLOWING_BACKTEST = f"""WITH {FEATURE_CTES},
+days AS (
+  SELECT ticker, date, ret, lag(mom_21_252) OVER w AS trend, lag(vol_63d) OVER w AS vol,
+    last_value(CASE WHEN isodow(date) = 2 THEN date END IGNORE NULLS) OVER w AS week
+  FROM feat WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+starts AS (
+  SELECT *, count(*) OVER (PARTITION BY date) AS n FROM days WHERE isodow(date) = 2 AND trend IS NOT NULL AND vol > 0.0001
+),
+periods AS (SELECT ticker, week, product(1 + coalesce(ret, 0)) - 1 AS period_ret FROM days WHERE week IS NOT NULL GROUP BY ticker, week),
+positions AS (
+  SELECT s.ticker, s.date, sign(s.trend) * 0.1::DOUBLE / s.vol / s.n AS w, p.period_ret
+  FROM starts s JOIN periods p ON s.ticker IS NOT DISTINCT FROM p.ticker AND s.date = p.week
+),
+costed AS (SELECT *, abs(w - lag(w, 1, 0.0::DOUBLE) OVER (PARTITION BY ticker ORDER BY date)) AS change FROM positions),
+weeks AS (
+  SELECT date, CAST(count(CASE WHEN w > 0 THEN 1 END) AS BIGINT) AS n_long, CAST(count(CASE WHEN w < 0 THEN 1 END) AS BIGINT) AS n_short,
+    sum(abs(w)) AS gross, sum(w * period_ret - 0.001::DOUBLE * change) AS net_ret
+  FROM costed GROUP BY date
+)
+SELECT *, product(1 + net_ret) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity FROM weeks"""
+
+PORTFOLIO_RISK = f"""WITH {HOLDINGS_CTES},
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM feat)),
+book AS (SELECT h.*, c.day AS until FROM holdings h JOIN calendar c USING (date) WHERE isodow(date) = 2),
+replayed AS (
+  SELECT b.date, c.day, sum(coalesce(b.w_eq, 0) * coalesce(f.ret, 0)) AS equal, sum(coalesce(b.w_stdz, 0) * coalesce(f.ret, 0)) AS zscore
+  FROM book b JOIN calendar c ON c.day BETWEEN b.until - 252 AND b.until - 1
+  LEFT JOIN feat f ON f.ticker IS NOT DISTINCT FROM b.ticker AND f.date = c.date
+  GROUP BY b.date, c.day
+),
+stacked AS (SELECT 'equal' AS scheme, date, equal AS ret FROM replayed UNION ALL SELECT 'zscore', date, zscore FROM replayed)
+SELECT scheme, date, CAST(count(*) AS BIGINT) AS n_days, stddev_samp(ret) * sqrt(252.0::DOUBLE) AS ann_vol,
+  -quantile_cont(ret, 0.05) AS var_95, min(ret) AS worst_ret
+FROM stacked GROUP BY scheme, date"""
+
+VOLATILITY_FORECAST = f"""WITH {FEATURE_CTES},
+ahead AS (
+  SELECT ticker, date, vol_21d, vol_63d, lead(vol_21d, 21) OVER w AS later_vol, lead(date, 21) OVER w AS later_date
+  FROM feat WHERE ticker IS NOT NULL WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY date, ticker) AS k, count(*) OVER () AS n
+  FROM ahead WHERE vol_21d > 0.0001 AND vol_63d > 0.0001 AND later_vol > 0.0001
+),
+divided AS (SELECT *, CASE WHEN k <= floor(n * 0.8::DOUBLE) THEN 'train' ELSE 'test' END AS split FROM numbered),
+known AS (
+  SELECT ln(vol_21d) AS a, ln(vol_63d) AS b, ln(later_vol) AS y FROM divided
+  WHERE split = 'train' AND later_date < (SELECT min(date) FROM divided WHERE split = 'test')
+),
+sums AS (
+  SELECT avg(a) AS ma, avg(b) AS mb, avg(y) AS my, var_pop(a) AS aa, var_pop(b) AS bb, covar_pop(a, b) AS ab,
+    covar_pop(a, y) AS ay, covar_pop(b, y) AS "by" FROM known
+),
+slopes AS (SELECT *, (ay * bb - "by" * ab) / (aa * bb - ab * ab) AS sa, ("by" * aa - ay * ab) / (aa * bb - ab * ab) AS sb FROM sums)
+SELECT ticker, date, split, later_vol, exp(my + sa * (ln(vol_21d) - ma) + sb * (ln(vol_63d) - mb)) AS forecast FROM divided, slopes"""
+
+REGIME_PERFORMANCE = f"""WITH {WEEKLY_CTES}, {LATEST_OBS_CTE},
+observed AS (SELECT series_id, obs_date, value FROM latest_obs WHERE value IS NOT NULL AND NOT isnan(value)),
+newest AS (
+  SELECT s.series_id, w.date, max(o.obs_date) AS obs_date
+  FROM (SELECT DISTINCT date FROM weekly_net) w, (SELECT DISTINCT series_id FROM observed) s, observed o
+  WHERE o.series_id = s.series_id AND o.obs_date < w.date GROUP BY s.series_id, w.date
+),
+compared AS (
+  SELECT n.series_id, n.date, o.value AS new_value, (
+    SELECT max_by(p.value, p.obs_date) FROM observed p WHERE p.series_id = n.series_id AND p.obs_date <= n.obs_date - 365) AS old_value
+  FROM newest n JOIN observed o USING (series_id, obs_date)
+),
+regimes AS (
+  SELECT series_id, date, CASE WHEN new_value > old_value THEN 'rising' WHEN new_value < old_value THEN 'falling' ELSE 'flat' END AS regime
+  FROM compared WHERE old_value IS NOT NULL
+)
+SELECT series_id, regime, scheme, CAST(count(*) AS BIGINT) AS n_weeks, avg(net_ret) AS mean_ret, product(1 + net_ret) - 1 AS total_return,
+  stddev_samp(net_ret) * sqrt(52.0::DOUBLE) AS ann_vol
+FROM regimes JOIN weekly_net USING (date) GROUP BY series_id, regime, scheme"""
+
+REFETCH_LIST = f"""WITH {PANEL_CTES},
+stocks AS (SELECT ticker, date, close FROM panel WHERE sec_type = 'STK' AND ticker IS NOT NULL),
+spans AS (SELECT ticker, min(date) AS first, max(date) AS last FROM stocks GROUP BY ticker),
+trading AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS day FROM (
+    SELECT d.date FROM (SELECT date, count(*) AS n FROM stocks GROUP BY date) d JOIN spans s ON d.date BETWEEN s.first AND s.last
+    GROUP BY d.date, d.n HAVING 2 * d.n > count(*))
+),
+missing AS (
+  SELECT s.ticker, t.date, t.day, k.ticker IS NULL AS absent,
+    t.day - row_number() OVER (PARTITION BY s.ticker ORDER BY t.day) AS stretch
+  FROM spans s JOIN trading t ON t.date BETWEEN s.first AND s.last
+  LEFT JOIN stocks k ON k.ticker = s.ticker AND k.date = t.date WHERE k.close IS NULL
+)
+SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, CAST(count(CASE WHEN absent THEN 1 END) AS BIGINT) AS n_absent,
+  CAST(count(CASE WHEN NOT absent THEN 1 END) AS BIGINT) AS n_unpriced
+FROM missing GROUP BY ticker, stretch"""
+
+CRSP_MARKET_INDEX = f"""WITH {CRSP_CLEAN_CTE.replace("FROM crsp_daily", ", file_name FROM crsp_daily")},
+shares AS (
+  SELECT permno, date, prc * shrout AS worth, (1 + coalesce(ret, 0)) * (1 + coalesce(dlret, 0)) - 1 AS r FROM (
+    SELECT *, row_number() OVER (PARTITION BY permno, date ORDER BY file_name DESC) AS rn FROM crsp_clean WHERE shrcd IN (10, 11)
+  ) WHERE rn = 1
+),
+capped AS (SELECT *, lag(worth) OVER (PARTITION BY permno ORDER BY date) AS cap FROM shares),
+per_date AS (
+  SELECT date, CAST(count(*) AS BIGINT) AS n_securities, sum(cap * r) / sum(cap) AS vw_ret, avg(r) AS ew_ret
+  FROM capped WHERE cap > 0 AND NOT isnan(cap) GROUP BY date
+)
+SELECT *, product(1 + vw_ret) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM per_date"""
+
+TICKER_HISTORY = f"""WITH {CRSP_CLEAN_CTE.replace("FROM crsp_daily", ", file_name FROM crsp_daily")},
+named AS (
+  SELECT permno, date, upper(trim(ticker)) AS ticker, comnam FROM (
+    SELECT *, row_number() OVER (PARTITION BY permno, date ORDER BY file_name DESC) AS rn FROM crsp_clean
+  ) WHERE rn = 1 AND trim(ticker) <> ''
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY permno ORDER BY date) - row_number() OVER (PARTITION BY permno, ticker ORDER BY date) AS stretch
+  FROM named
+)
+SELECT permno, ticker, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS BIGINT) AS n_days, max_by(comnam, date) AS company,
+  (SELECT count(DISTINCT o.permno) FROM named o WHERE o.ticker = numbered.ticker) > 1 AS reused
+FROM numbered GROUP BY permno, ticker, stretch"""
+
 QUERIES = {
     "normalize_broker_bars": NORMALIZE_BROKER_BARS,
     "instrument_ids": INSTRUMENT_IDS,
@@ -718,6 +862,14 @@ QUERIES = {
     "crsp_momentum_backtest": CRSP_MOMENTUM_BACKTEST,
     "macro_betas": MACRO_BETAS,
     "sector_attribution": SECTOR_ATTRIBUTION,
+    "rebalance_orders": REBALANCE_ORDERS,
+    "trend_following_backtest": TREND_FOLLOWING_BACKTEST,
+    "portfolio_risk": PORTFOLIO_RISK,
+    "volatility_forecast": VOLATILITY_FORECAST,
+    "regime_performance": REGIME_PERFORMANCE,
+    "refetch_list": REFETCH_LIST,
+    "crsp_market_index": CRSP_MARKET_INDEX,
+    "ticker_history": TICKER_HISTORY,
 }
 
 

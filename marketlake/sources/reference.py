@@ -8,7 +8,7 @@ broadcasts them while their size in bytes allows and shuffles beyond that.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import clean_symbol, nan_to_null
@@ -72,15 +72,23 @@ CRSP_CSV_TYPES = {
 def read_security_csv(spark, paths: list[str]) -> DataFrame:
     """Stack security-file CSV extracts into the landed table shape.
 
-    Every file is read with a header and all columns as text (no inference),
-    the twelve kept columns are selected and typed, the source file name is
-    kept in ``file_name``, and files are stacked by column name. Repeats
-    across files are kept.
+    Every file has its own order of columns: they are found by the names in its
+    header, others are ignored, and files are stacked by name with all repeats.
+    Empty fields are NULL. Quoted text may hold line breaks. A file that lacks a column raises ``ValueError`` before any row is read.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
-    cols = {c.lower(): c for c in raw.columns}
-    picked = [F.col(cols[name.lower()]).cast(t).alias(name.lower()) for name, t in CRSP_CSV_TYPES.items()]
-    return raw.select(*picked, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"))
+    stacked = None
+    for path in paths:
+        raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+        found = {c.lower(): c for c in raw.columns}
+        missing = [name for name in CRSP_CSV_TYPES if name.lower() not in found]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        picked = [F.nullif(F.col(f"`{found[n.lower()]}`"), F.lit("")).cast(t).alias(n.lower()) for n, t in CRSP_CSV_TYPES.items()]
+        rows = raw.select(*picked, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    if stacked is None:
+        raise ValueError("no files to read")
+    return stacked
 
 
 def numeric_text(c: str):
@@ -115,16 +123,57 @@ def crsp_clean(raw: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def common_share_returns(raw: DataFrame) -> DataFrame:
+def latest_extract(raw: DataFrame, *columns: str) -> DataFrame:
+    """permno, date and ``columns`` of the cleaned rows; of extracts that overlap, the one with the largest file name counts."""
+    row = raw.groupBy("permno", "date").agg(F.max(F.struct("file_name", *columns)).alias("row"))
+    return row.select("permno", "date", *[F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def common_share_returns(raw: DataFrame, *also: str) -> DataFrame:
     """permno, date and ret, delisting return included, of the common shares on the main exchanges.
 
-    Of extracts that overlap, the one with the largest file name counts. A
-    missing return or delisting return counts as zero.
+    A missing return or delisting return counts as zero. Columns named in ``also`` are kept.
     """
     shares = crsp_clean(raw, "file_name").filter(F.col("shrcd").isin(COMMON_SHARES))
-    row = shares.groupBy("permno", "date").agg(F.max(F.struct("file_name", "ret", "dlret")).alias("row"))
-    grown = [F.lit(1.0) + F.coalesce(f"row.{c}", F.lit(0.0)) for c in ("ret", "dlret")]
-    return row.select("permno", "date", (grown[0] * grown[1] - F.lit(1.0)).alias("ret"))
+    grown = [F.lit(1.0) + F.coalesce(c, F.lit(0.0)) for c in ("ret", "dlret")]
+    rows = latest_extract(shares, "ret", "dlret", *also)
+    return rows.select("permno", "date", (grown[0] * grown[1] - F.lit(1.0)).alias("ret"), *also)
+
+
+def market_index(raw: DataFrame) -> DataFrame:
+    """Per date: securities, capitalisation-weighted and equal-weighted return of common shares, and the index level.
+
+    A security weighs what it was worth on its previous row; without a positive worth it is left out.
+    """
+    before = Window.partitionBy("permno").orderBy("date")
+    shares = common_share_returns(raw, "prc", "shrout")
+    rows = shares.withColumn("cap", F.lag(F.col("prc") * F.col("shrout")).over(before))
+    rows = rows.filter((F.col("cap") > 0) & ~F.isnan("cap"))
+    per_date = rows.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_securities"),
+        (F.sum(F.col("cap") * F.col("ret")) / F.sum("cap")).alias("vw_ret"),
+        F.avg("ret").alias("ew_ret"),
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_date.withColumn("level", F.product(F.lit(1.0) + F.col("vw_ret")).over(so_far))
+
+
+def ticker_history(raw: DataFrame) -> DataFrame:
+    """Every unbroken stretch of days on which a security had a ticker, and whether other securities had it too."""
+    ticker = F.upper(F.regexp_replace("ticker", r"^\s+|\s+$", ""))
+    rows = latest_extract(crsp_clean(raw, "file_name"), "ticker", "comnam").withColumn("ticker", ticker).filter("ticker <> ''")
+    w = Window.partitionBy("permno").orderBy("date")
+    changed = (~F.lag("ticker").over(w).eqNullSafe(F.col("ticker"))).cast("int")
+    rows = rows.withColumn("changed", changed).withColumn("stretch", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    named = F.when(F.col("comnam").isNotNull(), F.struct("date", "comnam"))
+    stretches = rows.groupBy("permno", "ticker", "stretch").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max(named)["comnam"].alias("company"),
+    )
+    owners = stretches.groupBy("ticker").agg((F.min("permno") < F.max("permno")).alias("reused"))
+    return stretches.join(owners, "ticker").select("permno", "ticker", "first_date", "last_date", "n_days", "company", "reused")
 
 
 def non_numeric_codes(raw: DataFrame, columns=("siccd", "ret", "dlret")) -> DataFrame:

@@ -53,6 +53,14 @@ JOBS = {
     "crsp_momentum_backtest": studies.crsp_momentum_backtest,
     "macro_betas": studies.macro_betas,
     "sector_attribution": studies.sector_attribution,
+    "rebalance_orders": studies.rebalance_orders,
+    "trend_following_backtest": studies.trend_following_backtest,
+    "portfolio_risk": studies.portfolio_risk,
+    "volatility_forecast": studies.volatility_forecast,
+    "regime_performance": studies.regime_performance,
+    "crsp_market_index": studies.crsp_market_index,
+    "ticker_history": studies.ticker_history,
+    "refetch_list": studies.refetch_list,
 }
 
 # Queries checked on the odd tables too (nulls, repeated rows, repeated keys).
@@ -83,6 +91,14 @@ ODD = [
     "crsp_momentum_backtest",
     "macro_betas",
     "sector_attribution",
+    "rebalance_orders",
+    "trend_following_backtest",
+    "portfolio_risk",
+    "volatility_forecast",
+    "regime_performance",
+    "crsp_market_index",
+    "ticker_history",
+    "refetch_list",
 ]
 
 
