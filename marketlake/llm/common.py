@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import string
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.session import fresh_folder, shared_root
+from marketlake.session import find_package, fresh_folder, shared_root
 
 #: Words are separated by ASCII white space only: tab to carriage return, and space.
 SPACE = r"\x20\x09-\x0D"
@@ -70,14 +68,6 @@ def without(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
     return kept
 
 
-def find_package(spark: SparkSession) -> None:
-    """Lets Python workers import this package from the driver's folder, where they share it (local mode, shared disks)."""
-    environment, folder = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    known = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if folder not in known:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))
-
-
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

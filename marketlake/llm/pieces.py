@@ -7,7 +7,9 @@ probability. The draws are hashes of the row's key and the place in the text,
 so a row gets the same pieces wherever and whenever it is encoded.
 
 No piece crosses from a word into the space after it. The lattice therefore
-falls apart into words, which are filtered once however often they occur.
+falls apart into words, which are filtered once however often they occur. Long
+words, such as whole texts without spaces, fall apart further: between two
+characters that stand side by side in no piece.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ LITERAL_SIGN = 0x110000
 #: Characters without a piece are written as the pieces of their bytes; until then they count from here on.
 BY_BYTES = 2**24
 #: Bytes of text segmented at a time.
-GROUP_BYTES = 2**22
+GROUP_BYTES = 2**21
+#: Words with more characters are taken apart where no piece can cross.
+LONG_WORD = 64
 HASH_BITS = 18
 _WORDS = re.compile(" +[^ ]*").findall
 
@@ -46,6 +50,8 @@ class Vocabulary(NamedTuple):
     sieves: list[tuple[np.ndarray, np.ndarray]]
     #: Log weight of a character written by its bytes.
     byte_weight: float
+    #: Pairs of characters that stand side by side in some piece, sorted.
+    pairs: np.ndarray
 
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -62,6 +68,26 @@ def _codes(texts: str) -> np.ndarray:
     return np.frombuffer(texts.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
 
 
+def _piece_codes(text: str) -> np.ndarray:
+    """Characters as pieces have them: spaces are space signs, and a sign in the text itself matches none."""
+    codes = _codes(text)
+    return np.where(codes == ord(SPACE_SIGN), LITERAL_SIGN, np.where(codes == 32, ord(SPACE_SIGN), codes)).astype(np.uint64)
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    return codes[:-1] << np.uint64(21) | codes[1:]
+
+
+def _parts(word: str, vocabulary: Vocabulary) -> list[str]:
+    """A word, taken apart where no piece can cross if it is long. Its segmentations are those of its parts."""
+    if len(word) <= LONG_WORD:
+        return [word]
+    pairs = _pairs(_piece_codes(word))
+    known = vocabulary.pairs[np.minimum(np.searchsorted(vocabulary.pairs, pairs), len(vocabulary.pairs) - 1)] == pairs
+    cuts = [0, *(np.flatnonzero(~known) + 1).tolist(), len(word)]
+    return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+
+
 def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
     """Pieces of a byte-pair model with bytes to fall back on.
 
@@ -93,7 +119,8 @@ def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
         hashes, pieces, logs = zip(*sorted(by_length.get(length, [(0, 0, 0.0)])), strict=True)
         tables.append((np.array(hashes, np.uint64), np.array(pieces, np.int32), np.array(logs, np.float32)))
         sieves.append((_sieve(hashes), _sieve(starts.get(length, ()))))
-    return Vocabulary(content, byte_piece, tables, sieves, -sharpness * 2 * np.log(len(names)))
+    pairs = np.unique(np.concatenate([np.zeros(1, np.uint64), *[_pairs(_codes(names[i])) for i in usual]]))
+    return Vocabulary(content, byte_piece, tables, sieves, -sharpness * 2 * np.log(len(names)), pairs)
 
 
 def _sieve(hashes: Iterable[int]) -> np.ndarray:
@@ -119,8 +146,7 @@ def filter_forward(words: Sequence[str], vocabulary: Vocabulary) -> Lattices:
     lengths = np.array([len(w) for w in words])
     # Longest words first: those that have a k-th character are then always the first so many.
     order = np.argsort(-lengths, kind="stable")
-    codes = _codes("".join([words[i] for i in order.tolist()]))
-    codes = np.where(codes == ord(SPACE_SIGN), LITERAL_SIGN, np.where(codes == 32, ord(SPACE_SIGN), codes)).astype(np.uint64)
+    codes = _piece_codes("".join([words[i] for i in order.tolist()]))
     lengths = lengths[order]
     start = np.cumsum(lengths) - lengths
     room = (np.repeat(start + lengths, lengths) - np.arange(len(codes))).astype(np.int32)
@@ -208,7 +234,7 @@ def encode(texts: Sequence[str], keys: np.ndarray, vocabulary: Vocabulary) -> li
     """Piece ids of every text, sampled by its key (unsigned 64-bit)."""
     words, sizes = [], []
     for text in texts:
-        found = _WORDS(SPACE + text)
+        found = [part for word in _WORDS(SPACE + text) for part in _parts(word, vocabulary)]
         words += found
         sizes.append(len(found))
     number = {word: i for i, word in enumerate(dict.fromkeys(words))}

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import find_package, map_batches, stored, text_key, without
+from marketlake.llm.common import map_batches, stored, text_key, without
 from marketlake.llm.components import connected_components
+from marketlake.session import find_package
 
 WORDS = 4
 RADIUS = 4

@@ -17,7 +17,8 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import find_package, stored
+from marketlake.llm.common import stored
+from marketlake.session import find_package
 
 #: Most vectors of a shard and most queries that meet it in one task, about.
 SHARD, QUERIES = 8192, 4096
@@ -82,11 +83,13 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both tables have vec_id and vector (an array of longs of up to about 20
     bits); rows without either take no part, and a missing component counts as
-    zero. Every query meets every shard, in tasks of bounded size.
+    zero. A query that occurs more than once is answered once, for its smallest
+    vector; a vector that does is found as often. Every query meets every shard, in tasks of bounded size.
     """
     find_package(vectors.sparkSession)
     present = "vec_id is not null and vector is not null"
-    queries = stored(queries.where(present).select(F.col("vec_id").cast("long"), "vector"))
+    asked_once = queries.where(present).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("vector").alias("vector"))
+    queries = stored(asked_once)
     vectors = stored(vectors.where(present).select(F.col("vec_id").cast("long"), "vector"))
     sizes = [t.agg(F.count("*"), F.max(F.size("vector"))).first() for t in (queries, vectors)]
     width = max(s[1] or 0 for s in sizes) or 1

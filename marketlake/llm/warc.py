@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import find_package, listed as written, map_batches
+from marketlake.llm.common import listed as written, map_batches
 from marketlake.llm.files import open_file, read_files, write_files
+from marketlake.session import find_package
 
 SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024

@@ -332,6 +332,26 @@ def test_pieces_follow_their_exact_distribution(tokenizers):
     assert max(abs(sampled[way] / draws - c / sum(chances.values())) for way, c in chances.items()) < 0.01
 
 
+def test_long_words_fall_apart_where_no_piece_crosses(tokenizers):
+    vocabulary = pieces.load_vocabulary(f"{tokenizers}/piece_bpe_32k.model")
+    known = set(vocabulary.content)
+    # Made up of all signs that the pieces have, so that some neighbours do and others don't share a piece.
+    signs = sorted({c for piece in known if len(piece) > 2 for c in piece.decode(errors="ignore")} - {" "})
+    random = np.random.default_rng(2)
+    word = " " + "".join(signs[i] for i in random.integers(0, len(signs), 3000)) + "international" * 20
+    parts = pieces._parts(word, vocabulary)
+    assert "".join(parts) == word and len(parts) > 100
+    seam = 0
+    for part in parts[:-1]:
+        seam += len(part)
+        around = [(i, j) for i in range(max(0, seam - 12), seam) for j in range(seam + 1, seam + 13)]
+        assert not any(word[i:j].encode() in known for i, j in around)
+    # A text without spaces takes about as long as one with them.
+    text = "".join(chr(0x3041 + i) for i in random.integers(0, 80, 1_000_000))
+    (found,) = pieces.encode([text], np.ones(1, np.uint64), vocabulary)
+    assert pieces.decode(found, vocabulary) == text
+
+
 def test_source_mix(spark):
     docs = documents(spark, [" ".join(WORDS[: 1 + i % 12]) for i in range(900)] + [None, ""])
     rows = source_mix.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
@@ -436,6 +456,8 @@ def test_vector_search(spark):
         expected += [(i, n, j, int(scores[j])) for n, j in enumerate(best, 1)]
     assert found == expected
     assert vector_search.search(table.where("vec_id = 7"), table.where("vec_id < 3"), 5).count() == 3
+    repeated = table.where("vec_id = 7").unionByName(table.where("vec_id = 7"))
+    assert sorted(tuple(r) for r in vector_search.search(repeated, table, 5).collect()) == expected[5:10]
     assert vector_search.search(table, table.where("vec_id < 0"), 5).count() == 0
 
 
