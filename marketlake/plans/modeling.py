@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ from marketlake.sources import sinks
 log = logging.getLogger(__name__)
 
 Classifier = models.DirectionModel | NetworkClassifier
+T = TypeVar("T")
+# Models fitted at the same time.
+FITS_AT_ONCE = 4
 
 # Logistic regression settings compared side by side: label, C, l1_ratio.
 COMPARED_SETTINGS = [
@@ -124,12 +130,23 @@ def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+def side_by_side(tasks: Iterable[Callable[[], T]]) -> list[T]:
+    """Results of independent ``tasks``, in order, with FITS_AT_ONCE of them submitting Spark jobs at a time.
+
+    A single fit has many short jobs and leaves most of a cluster idle.
+    """
+    in_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return [f.result() for f in [pool.submit(in_session(task)) for task in tasks]]
+
+
 def _compare(ds: DataFrame, candidates: Mapping[str, Classifier]) -> DataFrame:
     """Each candidate fitted on the train rows of a stored ``ds``: accuracy and AUC per split, and the overfitting gap."""
     train = ds.filter(F.col("split") == "train")
+    fitted = side_by_side(partial(m.fit, train) for m in candidates.values())
     scored = [
-        m.fit(train).score(ds).select("split", "target", "probability", "prediction", F.lit(label).alias("model"))
-        for label, m in candidates.items()
+        m.score(ds).select("split", "target", "probability", "prediction", F.lit(label).alias("model"))
+        for label, m in zip(candidates, fitted)
     ]
     allscored = sinks.materialize(reduce(DataFrame.unionByName, scored), "model_scores")
     groups = ["model", "split"]
@@ -190,20 +207,21 @@ def walk_forward_eval(spark: SparkSession, root: str, make_model=models.logistic
     """Refit on each walk-forward fold's training rows and measure its test rows.
 
     Each fold's scaler and model see only that fold's training rows. Fold
-    boundaries are a few numbers, so the refits are a loop on the driver; the
+    boundaries are a few numbers, so the driver submits the refits side by side; the
     rows themselves stay in Spark, and only the dates a fold boundary cuts
     through are ordered row by row.
     """
     rows = sinks.materialize(datasets.complete_model_rows(feature_panel(spark, root)), "model_rows")
     folds = datasets.fold_layout(rows).collect()
     ds = sinks.materialize(datasets.with_boundary_position(rows, datasets.fold_boundaries(folds)), "fold_rows")
-    scored = []
-    for f in folds:
-        pos = F.col("position")
-        train = ds.filter((pos >= f["train_lo"]) & (pos < f["test_lo"]))
+    pos = F.col("position")
+
+    def scored_fold(f) -> DataFrame:
+        model = make_model().fit(ds.filter((pos >= f["train_lo"]) & (pos < f["test_lo"])))
         test = ds.filter((pos >= f["test_lo"]) & (pos < f["test_lo"] + f["n_test"]))
-        m = make_model().fit(train)
-        scored.append(m.score(test).select("target", "probability", "prediction", F.lit(f["fold"]).alias("fold")))
+        return model.score(test).select("target", "probability", "prediction", F.lit(f["fold"]).alias("fold"))
+
+    scored = side_by_side(partial(scored_fold, f) for f in folds)
     if not scored:
         return spark.createDataFrame([], "fold int, n_test bigint, accuracy double, roc_auc double")
     allscored = reduce(DataFrame.unionByName, scored)

@@ -182,3 +182,10 @@ def test_forest_does_not_depend_on_the_rows_layout(spark):
         scored = model.fit(layout).score(table)
         scores.append({(r.ticker, r.date): r.probability for r in scored.collect()})
     assert scores[0] == scores[1]
+
+
+def test_independent_fits_keep_their_order(spark):
+    from marketlake.plans.modeling import side_by_side
+
+    counts = side_by_side((lambda n=n: spark.range(n).count()) for n in (30, 1, 20, 3, 7, 5))
+    assert counts == [30, 1, 20, 3, 7, 5]
