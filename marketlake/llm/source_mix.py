@@ -1,7 +1,7 @@
 """Mixing sources to target weights with the Sainte-Laguë method.
 
-The mix consists of BLOCKS blocks of equal size in words. Sources get blocks by
-highest quotient (target / 1, / 3, / 5, ...), and each source's blocks are dealt
+The mix consists of blocks of equal size in words, whose number grows with the
+documents. Sources get blocks by highest quotient (target / 1, / 3, / 5, ...), and each source's blocks are dealt
 in the same way to its shards, by the words a shard has. Sources and shards too
 small to win a block get their exact share instead. A shard then takes its quota
 from its documents in seeded order, again from the start when the documents are
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.common import listed, stored, text_key, text_or_empty, word_count
 
-BLOCKS = 2**16
+LEAST_BLOCKS = 2**16
 #: A source is split into shards with about so many documents each, but at least so many blocks.
+#: Above a million documents, shards grow as the square root does, and so does their number.
 DOCUMENTS_PER_SHARD = 1000
 BLOCKS_PER_SHARD = 64
 
@@ -56,25 +57,27 @@ def highest_quotients(claims: DataFrame, party: str, votes: str, seats: Column,
     """Sainte-Laguë: ``within``, ``party`` and won, the number of ``seats`` that each party with any gets.
 
     The seats of a party differ from votes / divisor by at most a half, and the
-    divisor from the mean votes of a seat by so little that no party gets more
-    than the ``most`` quotients written out here.
+    divisor from the mean votes of a seat by so little that a party's seats are
+    known but for a few. Only the quotients of those few are ranked, about four
+    for each party however many seats there are.
     """
     group = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
     share = F.col(votes) * F.col("_seats") / F.col("_votes")
-    most = F.ceil(share * (1 + F.col("_parties") / (2 * F.col("_seats"))) + 0.5)
+    leeway = F.col("_parties") / (2 * F.col("_seats"))
     quotients = (
         claims.where(F.col(votes) > 0)
         .withColumn("_seats", seats)
         .where("_seats > 0")
         .withColumn("_votes", F.sum(votes).over(group))
         .withColumn("_parties", F.count("*").over(group))
-        .select(*within, party, votes, "_seats", F.explode(F.sequence(F.lit(0), most.cast("int"))).alias("_seat"))
+        .withColumn("_sure", F.greatest(F.lit(0), F.floor(share * (1 - leeway) - 0.5)).cast("long"))
+        .withColumn("_open", F.col("_seats") - F.sum("_sure").over(group))
+        .withColumn("_seat", F.explode(F.sequence("_sure", F.ceil(share * (1 + leeway) + 0.5).cast("long"))))
         .withColumn("_quotient", F.col(votes) / (2 * F.col("_seat") + 1))
     )
-    ranked = quotients.withColumn(
-        "_rank", F.row_number().over(group.orderBy(F.desc("_quotient"), party))
-    ).where("_rank <= _seats")
-    return ranked.groupBy(*within, party).agg(F.count("*").alias("won"))
+    ranked = quotients.withColumn("_won", F.row_number().over(group.orderBy(F.desc("_quotient"), party)) <= F.col("_open"))
+    won = F.first("_sure") + F.count_if("_won")
+    return ranked.groupBy(*within, party).agg(won.alias("won")).where("won > 0")
 
 
 def _taken_words(docs: DataFrame, weights: Sequence[float], most_repeats: int, seed: int) -> DataFrame:
@@ -95,7 +98,12 @@ def _taken_words(docs: DataFrame, weights: Sequence[float], most_repeats: int, s
         weights,
         most_repeats,
     )
-    blocks = highest_quotients(targets, "source_no", "target", F.lit(BLOCKS))
+    documents = F.sum("documents").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    per_shard = F.greatest(F.lit(DOCUMENTS_PER_SHARD), F.sqrt(documents))
+    targets = targets.withColumn("per_shard", per_shard).withColumn(
+        "all_blocks", F.greatest(F.lit(LEAST_BLOCKS), F.ceil(documents / F.col("per_shard")) * BLOCKS_PER_SHARD)
+    )
+    blocks = highest_quotients(targets, "source_no", "target", F.col("all_blocks"))
     sources = stored(
         targets.join(blocks, "source_no", "left")
         .withColumn("won", F.coalesce("won", F.lit(1)))
@@ -103,7 +111,7 @@ def _taken_words(docs: DataFrame, weights: Sequence[float], most_repeats: int, s
             "shards",
             F.greatest(
                 F.lit(1),
-                F.least(F.floor(F.col("won") / BLOCKS_PER_SHARD), F.ceil(F.col("documents") / DOCUMENTS_PER_SHARD)),
+                F.least(F.floor(F.col("won") / BLOCKS_PER_SHARD), F.ceil(F.col("documents") / F.col("per_shard"))),
             ),
         )
         .withColumnRenamed("source", "_source")

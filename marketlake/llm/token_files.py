@@ -30,6 +30,8 @@ END_OF_DOCUMENT = 2
 REMEMBERED = 600_000
 IDS_MAGIC, SEEK_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
+#: Bytes of frames asked from storage at a time when a whole file is read.
+READ_BYTES = 2**23
 #: Written for a row without doc_id.
 NO_ID = -(2**63)
 
@@ -124,14 +126,29 @@ class TokenFile:
         index = self.file.read_at(int(table[-1, 0]) - 8, int(self.offsets[-2]) + 8)
         self.doc_ids = np.frombuffer(index, "<i8")
 
-    def ids(self, place: int) -> bytes:
-        """Ids of the document at a place in the file; an error if they don't match their checksum."""
-        start, end = self.offsets[place : place + 2].tolist()
-        ids = zstandard.ZstdDecompressor().decompress(self.file.read_at(end - start, start))
+    def _checked(self, place: int, frame: bytes) -> bytes:
+        ids = zstandard.ZstdDecompressor().decompress(frame)
         if xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF != self.checksums[place]:
             raise ValueError(f"document {self.doc_ids[place]} is damaged")
         return ids
 
+    def ids(self, place: int) -> bytes:
+        """Ids of the document at a place in the file; an error if they don't match their checksum."""
+        start, end = self.offsets[place : place + 2].tolist()
+        return self._checked(place, self.file.read_at(end - start, start))
+
+    def all_ids(self) -> Iterator[bytes]:
+        """Ids of every document in the order of the file, from reads of about READ_BYTES or one longer document."""
+        place, documents = 0, len(self.doc_ids)
+        while place < documents:
+            start = int(self.offsets[place])
+            fitting = int(np.searchsorted(self.offsets, start + READ_BYTES, "right")) - 1
+            after = min(max(fitting, place + 1), documents)
+            frames = memoryview(self.file.read_at(int(self.offsets[after]) - start, start))
+            for at in range(place, after):
+                yield self._checked(at, frames[int(self.offsets[at]) - start : int(self.offsets[at + 1]) - start])
+            place = after
+
     def find(self, doc_ids: Sequence[int]) -> dict[int, np.ndarray]:
         """Ids of those of the given documents that the file has."""
         places = {x: bisect.bisect_left(self.doc_ids, x) for x in doc_ids}
@@ -172,8 +189,7 @@ def read_token_files(listed: DataFrame) -> DataFrame:
 
     def read(path: str, start: int) -> Iterator[tuple]:
         file = TokenFile(path)
-        for place, doc_id in enumerate(file.doc_ids.tolist()):
-            ids = file.ids(place)
+        for doc_id, ids in zip(file.doc_ids.tolist(), file.all_ids(), strict=True):
             yield None if doc_id == NO_ID else doc_id, start, ids
             start += len(ids) // 4
 

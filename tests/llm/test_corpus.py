@@ -267,6 +267,41 @@ def test_host_reputation_shrinks_and_blocks(spark):
     assert found["none.y.org"]["verdict"] == "allow" and found["none.y.org"]["bad_share"] < 0.2 < found["new.x.org"]["bad_share"]
 
 
+def plain_reputation(outcomes):
+    """Posterior mean and lower bound of the bad share of every host, level by level. All suffixes have one label."""
+    pages, bad = Counter(h for h, b in outcomes if b is not None), Counter(h for h, b in outcomes if b)
+    hosts = {h for h, _ in outcomes}
+    means = dict.fromkeys(hosts, (sum(bad.values()) + 1) / (sum(pages.values()) + 2))
+    for labels in (1, 2, 9):
+        units = defaultdict(list)
+        for host in hosts:
+            units[".".join(host.split(".")[-labels:])].append(host)
+        counted = [(means[own[0]], sum(pages[h] for h in own), sum(bad[h] for h in own), own) for own in units.values()]
+        excess = sum((b - n * m) ** 2 - n * m * (1 - m) for m, n, b, _ in counted)
+        scale = sum(n * (n - 1) * m * (1 - m) for m, n, _, _ in counted)
+        strength = min(max(scale / excess - 1, 1), 10_000) if excess > 0 else 10_000
+        means = {h: (m * strength + b) / (strength + n) for m, n, b, own in counted for h in own}
+    deviation = {h: math.sqrt(m * (1 - m) / (strength + pages[h] + 1)) for h, m in means.items()}
+    return {h: (m, max(0, m - 1.645 * deviation[h])) for h, m in means.items()}
+
+
+def test_host_reputation_equals_a_plain_calculation(spark):
+    random = np.random.default_rng(5)
+    outcomes = [("unseen.a.net", None), ("", True), ("", None)]
+    for host, share in itertools.product(["x.a.net", "y.a.net", "b.net", "x.c.org", "y.c.org", "d.org"], (0.1, 0.7)):
+        host = f"h{share}".replace(".", "") + "." + host
+        outcomes += [(host, bool(b)) for b in random.random(random.integers(1, 60)) < share]
+    found = url_filter.host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean")).collect()
+    expected = plain_reputation(outcomes)
+    assert len(found) == len(expected)
+    for r in found:
+        assert (r["bad_share"], r["bad_share_low"]) == pytest.approx(expected[r["host"]])
+
+
+def test_url_verdicts_of_no_pages(spark):
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, bad boolean")).count() == 0
+
+
 def test_domains_under_a_suffix_of_two_labels(spark):
     rows = [(f"h{i % 20}.bad.co.uk", True) for i in range(400)] + [(f"h{i % 20}.good.co.uk", False) for i in range(400)]
     rows += [("new.bad.co.uk", None), ("new.good.co.uk", None), ("a.b.city.test", None)]
@@ -296,6 +331,30 @@ def test_token_files(spark, tokenizers):
     assert sorted(asked) == [3, 11] and (asked[11] == ids[11]).all()
 
 
+def test_whole_token_files_are_read_in_large_pieces(tmp_path, monkeypatch):
+    random = np.random.default_rng(2)
+    ids = [random.integers(0, 50_000, 40_000 if i == 77 else i % 50).astype("<u4").tobytes() for i in range(2000)]
+    with open(tmp_path / "ids", "wb") as file:
+        token_files.write_frames(file, enumerate(ids))
+    monkeypatch.setattr(token_files, "READ_BYTES", 2**15)
+    opened = token_files.TokenFile(f"file://{tmp_path}/ids")
+    reads = []
+
+    class Counted:
+        def read_at(self, size, start, file=opened.file):
+            reads.append(size)
+            return file.read_at(size, start)
+
+    opened.file = Counted()
+    assert list(opened.all_ids()) == ids
+    assert len(reads) < 20 and sorted(reads)[-2] <= 2**15 < max(reads)
+
+
+def test_token_files_of_no_documents(spark, tokenizers):
+    listed = token_files.write_token_files(empty(spark), fresh_folder(spark, "tokens"), f"{tokenizers}/word_bpe_49k.json")
+    assert token_files.read_token_files(listed).count() == 0
+
+
 def test_short_way_of_words(tokenizers):
     words = token_files.WordTokenizer(f"{tokenizers}/word_bpe_49k.json")
     assert words.short_way
@@ -366,6 +425,25 @@ def test_source_mix(spark):
     assert source_mix.mix_sources(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("seats", [1, 7, 100, 5000])
+def test_blocks_equal_a_seat_by_seat_award(spark, seats):
+    random = np.random.default_rng(seats)
+    claims = {
+        "even": [10.0] * 9,
+        "skewed": [0.0, 1.0, 1.0, 3.0, 1e6],
+        "mixed": (random.pareto(1, 60) + 0.01).round(2).tolist(),
+        "alone": [5.0],
+    }
+    rows = [(group, party, votes) for group, all_votes in claims.items() for party, votes in enumerate(all_votes)]
+    df = spark.createDataFrame(rows, "own string, party int, votes double")
+    found = {(r["own"], r["party"]): r["won"] for r in source_mix.highest_quotients(df, "party", "votes", F.lit(seats), ["own"]).collect()}
+    expected = Counter()
+    for group, votes in claims.items():
+        for _ in range(seats):
+            expected[group, max(range(len(votes)), key=lambda i: (votes[i] / (2 * expected[group, i] + 1), -i))] += 1
+    assert found == {key: won for key, won in expected.items() if won}
+
+
 def test_small_sources_and_shards_reach_their_targets(spark):
     # One long document outweighs its source's other shards, and the source outweighs the other two.
     sizes = [("huge", 3_000_000)] + [("huge", 2)] * 3000 + [("small", 1)] * 9 + [("tiny", 3)]
@@ -477,6 +555,11 @@ def test_warc_round_trip(spark):
         assert found[i]["payload"] == (payload if first == i else None)
 
 
+def test_archives_of_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/none")).count() == 0
+
+
 def test_warc_pages_without_or_with_repeated_page_id(spark, tmp_path):
     long = "y" * 70_000
     pages = [(None, long), (None, "a"), (None, "a"), (5, long + "z"), (5, long + "z"), (5, "b"), (7, long + "z"), (None, "b")]
