@@ -7,7 +7,9 @@
   version so the set being read is never overwritten.
 
 The gates are small actions on findings; everything else is one lazy plan per
-write. Sets are written partitioned by year so retention filters prune files.
+write. Research sets are partitioned by year so retention filters prune files.
+Production sets lie in buckets by ticker, so that a daily update shuffles its
+new rows only, not two years of history.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from marketlake.operators import cleaning, features, quality
 from marketlake.operators.cleaning import CLEAN_COLUMNS, as_date, cleaning_report
 from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.session import fresh_folder
-from marketlake.sources import broker, sinks
+from marketlake.sources import broker, buckets, sinks
 from marketlake.sources import reference as ref
 from marketlake.sources.tables import read_table
 
@@ -48,7 +50,7 @@ class JobResult:
 
 
 def _empty(spark: SparkSession, columns: list[str], like: DataFrame) -> DataFrame:
-    return like.select(*columns).limit(0)
+    return spark.createDataFrame([], like.select(*columns).schema)
 
 
 def write_set(df: DataFrame, path: str) -> DataFrame:
@@ -67,7 +69,7 @@ def read_set(spark: SparkSession, path: str, columns: list[str] = STORED_COLUMNS
     """Load a stored price set, keeping ``columns``; a missing set raises ``FileNotFoundError``."""
     if not sinks.is_committed(spark, path):
         raise FileNotFoundError(f"no stored set at {path}")
-    return spark.read.parquet(path).select(*columns)
+    return buckets.read_buckets(spark, path).select(*columns)
 
 
 def universe_rows(spark: SparkSession, root: str, universe: str, start=None, end=None) -> tuple[DataFrame, DataFrame]:
@@ -97,8 +99,12 @@ def backfill(
 
 def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | None = None) -> JobResult:
     """:func:`backfill` of panel rows of a universe's members."""
+    with sinks.temporary_copies(rows.sparkSession):
+        return _backfill_rows(rows, members, as_of, out_root or fresh_folder(rows.sparkSession, "backfill"))
+
+
+def _backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str) -> JobResult:
     spark = rows.sparkSession
-    out_root = out_root or fresh_folder(spark, "backfill")
     rows = sinks.materialize(rows.select(*STORED_COLUMNS), "stitched")
     findings = quality.validate_backfill(rows, members)
     findings_path = sinks.next_version(spark, os.path.join(out_root, "findings"))
@@ -110,7 +116,8 @@ def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | No
     research_path = sinks.next_version(spark, os.path.join(out_root, "research"))
     research = write_set(clean, research_path)
     production_path = sinks.next_version(spark, os.path.join(out_root, "production"))
-    write_set(cleaning.retention(research, as_of), production_path)
+    recent = cleaning.retention(research, as_of)
+    buckets.write_buckets(recent, production_path, buckets.enough_buckets(spark, recent.count()))
     counts = cleaning_report(cleaning.cleaning_steps(rows)).first().asDict()
     log.info("backfill cleaned %s", counts)
     sinks.write_report(spark, counts, sinks.next_version(spark, os.path.join(out_root, "cleaning_counts")))
@@ -132,16 +139,14 @@ def production_rows(stored: DataFrame, new: DataFrame, as_of) -> DataFrame:
     return features.feature_panel(cleaning.process_prices(trimmed)).select(*PRODUCTION_COLUMNS)
 
 
-def daily_step(stored: DataFrame, new: DataFrame, members: DataFrame, as_of) -> tuple[DataFrame | None, DataFrame]:
-    """One daily update over a stored set and new rows: the new production plan and findings.
+def publish_update(stored: DataFrame, new: DataFrame, as_of, path: str, stored_buckets: int | None = None) -> DataFrame:
+    """Write :func:`production_rows` and return the stored set.
 
-    Returns ``(None, findings)`` when the new rows have a critical finding.
+    It keeps the number of buckets of the set before, so that only ``new`` rows
+    have to move; a set without buckets gets them.
     """
-    new = sinks.materialize(new.select(*STORED_COLUMNS), "daily_new_rows")
-    findings = quality.validate_daily(new, members, as_of)
-    if quality.has_critical(findings):
-        return None, findings
-    return production_rows(stored, new, as_of), findings
+    count = stored_buckets or buckets.enough_buckets(stored.sparkSession, stored.count())
+    return buckets.write_buckets(production_rows(stored, new.repartition(count, "ticker"), as_of), path, count)
 
 
 def daily_update(
@@ -180,18 +185,21 @@ def daily_update(
     late = landed.join(members, "ticker", "left_semi").filter(F.col("date") <= last).select("ticker", "date").distinct().count()
     log.info("daily update: %d landed bars dated on or before %s are not caught up", late, last)
     new = rows.filter(F.col("date") > F.lit(last))
-    production, findings = daily_step(stored, new, members, as_of)
-    if production is None:
-        log.error("daily update stopped: critical findings, nothing written")
-        return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), findings, stopped=True)
-    version = sinks.next_version(spark, production_root)
-    published = write_set(production, version)
+    with sinks.temporary_copies(spark):
+        new = sinks.materialize(new.select(*STORED_COLUMNS), "daily_new_rows")
+        findings_path = sinks.next_version(spark, os.path.join(out_root, "daily_findings"))
+        findings = sinks.write_and_read(quality.validate_daily(new, members, as_of), findings_path)
+        if quality.has_critical(findings):
+            log.error("daily update stopped: critical findings, nothing written")
+            return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), findings, stopped=True)
+        version = sinks.next_version(spark, production_root)
+        published = publish_update(stored, new, as_of, version, buckets.bucket_count(spark, stored_path))
     sinks.write_report(spark, {"late_bars": late}, sinks.next_version(spark, os.path.join(out_root, "late_bars")))
     return JobResult(
         published.select(*PRODUCTION_COLUMNS),
         findings,
         counts={"late_bars": late},
-        paths={"production": version, "stored": stored_path},
+        paths={"production": version, "stored": stored_path, "findings": findings_path},
     )
 
 

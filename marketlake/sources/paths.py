@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

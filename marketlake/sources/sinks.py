@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,8 @@ from marketlake.session import fresh_folder
 from marketlake.sources import paths
 
 COMMITTED = "_SUCCESS"
+# Folders of the copies that the running job made.
+_job_copies: ContextVar[list[str] | None] = ContextVar("job_copies", default=None)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -33,14 +38,36 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Removes the copies that :func:`materialize` makes within the block when the block ends, also by an error.
+
+    For jobs that store what they return: nothing that outlives the block may
+    still read a copy. Published versions are no copies and stay. Copies that
+    other threads make within the block stay too.
+    """
+    copies: list[str] = []
+    outer = _job_copies.set(copies)
+    try:
+        yield
+    finally:
+        _job_copies.reset(outer)
+        for path in copies:
+            paths.remove(spark, path)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared root and return the stored copy.
 
     Used where a plan branches into several passes over the same rows: each
     pass then scans the stored table instead of recomputing it, and lineage
-    for recovery starts at that table.
+    for recovery starts at that table. Within :func:`temporary_copies`, the copy
+    goes when the job ends.
     """
-    return write_and_read(df, fresh_folder(df.sparkSession, purpose))
+    path = fresh_folder(df.sparkSession, purpose)
+    if (copies := _job_copies.get()) is not None:
+        copies.append(path)
+    return write_and_read(df, path)
 
 
 def raw_dataset_path(root: str, name: str, run_date: dt.date | None = None) -> str:

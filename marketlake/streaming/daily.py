@@ -50,9 +50,10 @@ def daily_validation_stream(spark: SparkSession, root: str, work: str, universe:
         if not touched:
             return
         rows = ref.equity_universe(as_panel(read_keyed(spark, table, F.col("date").isin(touched))), members)
-        rows = sinks.materialize(rows, "revalidated_days")
-        found = quality.per_day_findings(rows, members).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        found.write.mode("overwrite").parquet(os.path.join(findings_table, f"batch={batch_id:012d}"))
+        with sinks.temporary_copies(spark):
+            rows = sinks.materialize(rows, "revalidated_days")
+            found = quality.per_day_findings(rows, members).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            found.write.mode("overwrite").parquet(os.path.join(findings_table, f"batch={batch_id:012d}"))
 
     run_upserts(spark, root, work, on_batch)
     return current_findings(spark, findings_table)
@@ -115,6 +116,10 @@ class _IncrementalUpdate:
         return as_panel(read_keyed(self.spark, self.bars, self.in_time & where, before_batch, tickers))
 
     def on_batch(self, landed: DataFrame, batch_id: int) -> None:
+        with sinks.temporary_copies(self.spark):
+            self.publish(landed, batch_id)
+
+    def publish(self, landed: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         landed = ref.equity_universe(as_panel(landed.filter(self.in_time)), self.members)
         known = self.member_bars(landed.select("ticker").distinct(), F.lit(True), before_batch=batch_id)

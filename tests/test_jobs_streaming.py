@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import quality
+from marketlake.operators import cleaning, features, quality
 from marketlake.plans import ingest, jobs, research
-from marketlake.sources import broker
+from marketlake.session import shared_root
+from marketlake.sources import broker, buckets, paths, sinks
 from marketlake.streaming import daily, landings
 
 
@@ -307,3 +308,56 @@ def test_only_committed_versions_are_read(spark, tmp_path):
     spark.range(5).write.parquet(sinks.version_path(base, 3))
     assert sinks.latest_version(spark, base) == sinks.version_path(base, 3)
     assert sinks.latest_version(spark, str(tmp_path / "none")) is None
+
+
+def exchanges(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+
+
+def test_features_and_updates_of_a_stored_set_leave_it_where_it_is(spark, tmp_path):
+    rows = spark.range(3000).selectExpr(
+        "concat('T', id % 30) AS ticker",
+        "date_add(date'2024-01-01', cast(id div 30 AS int)) AS date",
+        "1.0D + id % 7 AS open", "9.0D AS high", "0.5D AS low", "2.0D + id % 5 AS close", "100.0D AS volume",
+    )
+    path = str(tmp_path / "set")
+    buckets.write_buckets(rows.filter("date < '2024-04-01'"), path, 5)
+    stored = jobs.read_set(spark, path)
+    assert spark.catalog.listTables() == [] and buckets.bucket_count(spark, path) == 5
+    assert exchanges(features.feature_panel(cleaning.process_prices(stored))) == []
+    new = rows.filter("date >= '2024-04-01'")
+    updated = jobs.production_rows(stored, new.repartition(5, "ticker"), "2024-04-09")
+    moved = exchanges(updated.repartition(5, "ticker"))
+    assert len(moved) == 1 and "REPARTITION_BY_NUM" in moved[0]
+    published = jobs.publish_update(stored, new, "2024-04-09", str(tmp_path / "next"), 5)
+    plain = jobs.production_rows(spark.read.parquet(path), new, "2024-04-09")
+    assert published.count() == plain.count() == 3000
+    assert published.exceptAll(plain).isEmpty()
+    # Sets without buckets are read and continued too.
+    jobs.write_set(stored, str(tmp_path / "plain"))
+    continued = jobs.publish_update(jobs.read_set(spark, str(tmp_path / "plain")), new, "2024-04-09", str(tmp_path / "other"))
+    assert continued.exceptAll(plain).isEmpty()
+
+
+def test_jobs_remove_their_copies_and_keep_what_they_publish(spark, data_dir, tmp_path):
+    def copies():
+        return [paths.list_names(spark, f"{shared_root(spark)}/{name}") for name in ("stitched", "daily_new_rows")]
+
+    before, out = copies(), str(tmp_path / "out")
+    result = jobs.daily_update(spark, os.path.join(data_dir, "sf0.01"), universe="core", out_root=out)
+    assert copies() == before
+    assert result.output.count() > 0 and result.findings.count() >= 0
+    assert len(sinks.versions(spark, f"{out}/production")) == 2 and len(sinks.versions(spark, f"{out}/research")) == 1
+
+
+def test_copies_go_with_the_job_that_made_them(spark):
+    def exists(copy):
+        return os.path.exists(copy.inputFiles()[0].removeprefix("file://"))
+
+    with pytest.raises(ZeroDivisionError), sinks.temporary_copies(spark):
+        outer = sinks.materialize(spark.range(3), "copy")
+        with sinks.temporary_copies(spark):
+            inner = sinks.materialize(spark.range(3), "copy")
+        assert exists(outer) and not exists(inner)
+        raise ZeroDivisionError
+    assert not exists(outer) and exists(sinks.materialize(spark.range(3), "copy"))
