@@ -278,6 +278,18 @@ def test_boundary_positions_decide_like_exact_positions(spark):
         assert all((p < b) == (got[k] < b) for b in bounds)
 
 
+@pytest.mark.parametrize("test_size", [0.2, 0.5, 0.25, 0.0])
+def test_stored_rows_are_split_without_moving_them(spark, test_size):
+    rows = [(t, day(d)) for d in range(4) for t in ("A", "B", None)] + [("C", day(1))]
+    df = spark.createDataFrame(rows, "ticker string, date date")
+    split, plain = datasets.split_stored_rows(df, test_size), datasets.time_split(df, test_size)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    exact = {r.position: (r.date, r.ticker) for r in datasets.with_position(df).collect()}
+    found = datasets.rows_at(df, [0, 4, 5, 12, 13])
+    assert {p: (r.date, r.ticker) for p, r in found.items()} == {p: exact[p] for p in (0, 4, 5, 12)}
+
+
 def test_every_backfill_check_fires_on_a_faulty_panel(spark):
     # Made-up faulty panel: a tripled close, a short history, a negative price, an all-null ticker and a repeat.
     good = [("GOOD", day(i), 10.0, 10.0, 10.0, 10.0, 1.0) for i in range(10)]
