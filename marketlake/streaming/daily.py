@@ -28,7 +28,7 @@ from marketlake.plans import jobs
 from marketlake.sources import reference as ref
 from marketlake.sources import paths, sinks
 from marketlake.sources.tables import read_table
-from marketlake.streaming.landings import as_panel, read_keyed, run_upserts
+from marketlake.streaming.landings import as_panel, read_keyed, run_upserts, winning_landings
 
 log = logging.getLogger(__name__)
 
@@ -112,8 +112,8 @@ class _IncrementalUpdate:
         self.marks, self.changed = os.path.join(work, "marks"), os.path.join(work, "changed")
         self.in_time = (F.col("date") >= as_date(HISTORY_START)) & (F.col("date") <= as_of)
 
-    def member_bars(self, tickers: DataFrame, where: Column, before_batch: int | None = None) -> DataFrame:
-        return as_panel(read_keyed(self.spark, self.bars, self.in_time & where, before_batch, tickers))
+    def member_bars(self, tickers: DataFrame, where: Column) -> DataFrame:
+        return as_panel(read_keyed(self.spark, self.bars, self.in_time & where, tickers=tickers))
 
     def on_batch(self, landed: DataFrame, batch_id: int) -> None:
         with sinks.temporary_copies(self.spark):
@@ -121,11 +121,12 @@ class _IncrementalUpdate:
 
     def publish(self, landed: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        landed = ref.equity_universe(as_panel(landed.filter(self.in_time)), self.members)
-        known = self.member_bars(landed.select("ticker").distinct(), F.lit(True), before_batch=batch_id)
-        changed = sinks.write_and_read(
-            landed.exceptAll(known).select("ticker").distinct(), sinks.version_path(self.changed, version)
-        )
+        landed = landed.filter(self.in_time).join(self.members, "ticker", "left_semi")
+        known = read_keyed(self.spark, self.bars, self.in_time, batch_id, landed.select("ticker").distinct())
+        # A landing older than the known one of its day changes nothing.
+        now = landed if known.isEmpty() else winning_landings(known.unionByName(landed.select(*known.columns)))
+        changed = as_panel(now).exceptAll(as_panel(known)).select("ticker").distinct()
+        changed = sinks.write_and_read(changed, sinks.version_path(self.changed, version))
         if changed.isEmpty():
             return
         last = self.last_stored_day(changed, version)

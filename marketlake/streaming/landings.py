@@ -1,13 +1,12 @@
 """Keeping bar tables current from a stream of landings.
 
 Landed broker bar files are read with the Structured Streaming file source.
-A streaming aggregation keyed by ``(ticker, date)`` keeps, in Spark's
-checkpointed state store, the landing with the greatest ``(fetched_at,
-request_id)``; in ``update`` mode each micro-batch emits the keys that received
-a landing, with their winner. Those rows are written per batch into a delta folder
+Each micro-batch gives, for the keys ``(ticker, date)`` that received a landing,
+the one with the greatest ``(fetched_at, request_id)``. Those rows are written into a delta folder
 named by the batch id, so a replayed batch rewrites the same folder and a
 restart from the checkpoint neither loses nor repeats a landing. The keyed
-table is the latest row per key over the deltas.
+table is the latest row per key over the deltas. It is all the state there is:
+the stream itself keeps none beside the list of files it has read.
 
 The cost of a micro-batch is proportional to the landings it carries, not to
 the size of the table.
@@ -42,10 +41,10 @@ def landing_stream(spark: SparkSession, root: str, name: str = "broker_bars", ma
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def winning_landings(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per (ticker, date) the latest landing so far, with its stamp."""
+def winning_landings(landed: DataFrame) -> DataFrame:
+    """Per (ticker, date) the latest of some landings, with its stamp."""
     values = ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
-    return latest_landing(dated_landings(stream), ["ticker", "date"], values)
+    return latest_landing(landed, ["ticker", "date"], values)
 
 
 def delta_path(table: str, batch_id: int) -> str:
@@ -86,7 +85,7 @@ def read_keyed(
     keys are aggregated; so are only the keys of ``tickers`` (column ``ticker``),
     if given. ``before_batch`` gives the table as it was before that batch.
     """
-    parts = []
+    parts, tables = [], 0
     until = before_batch if before_batch is not None else 2**62
     bases = [v for v in sinks.versions(spark, base_folder(table)) if int(os.path.basename(v)[1:]) < until]
     base = bases[-1] if bases else None
@@ -94,9 +93,12 @@ def read_keyed(
     if base is not None:
         after = int(os.path.basename(base)[1:])
         parts.append(spark.read.parquet(base).select(*STAMPED_COLUMNS))
-    if any(n.startswith("batch=") for n in paths.list_names(spark, table)):
+        tables += 1
+    batches = [int(n.removeprefix("batch=")) for n in paths.list_names(spark, table) if n.startswith("batch=")]
+    if batches:
         deltas = spark.read.parquet(table)
         parts.append(deltas.filter((F.col("batch") > after) & (F.col("batch") < until)).select(*STAMPED_COLUMNS))
+        tables += sum(after < b < until for b in batches)
     if not parts:
         return _empty_keyed(spark)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -104,7 +106,8 @@ def read_keyed(
         rows = rows.filter(where)
     if tickers is not None:
         rows = rows.join(tickers, "ticker", "left_semi")
-    return latest_landing(rows, ["ticker", "date"], ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"])
+    # A single snapshot or delta already has one row per key.
+    return winning_landings(rows) if tables > 1 else rows
 
 
 def compact(spark: SparkSession, table: str, batch_id: int) -> str:
@@ -133,24 +136,23 @@ def run_upserts(
     """Consume all available landings into the keyed table under ``work``; returns the table folder.
 
     ``on_batch(changed, batch_id)`` runs after each batch's delta is written,
-    with the batch's changed keys, for jobs that react to new bars. Every
+    with the latest landing of each key in the batch, for jobs that react to new bars. Every
     ``compact_every`` batches the table is compacted into a snapshot, which
     bounds the deltas a read has to combine.
     """
     table = os.path.join(work, "bars")
     checkpoint = os.path.join(work, "checkpoint")
 
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        write_delta(changed, table, batch_id)
+    def each_batch(landed: DataFrame, batch_id: int) -> None:
+        write_delta(winning_landings(landed), table, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table, batch_id)
         if on_batch is not None:
             on_batch(spark.read.parquet(delta_path(table, batch_id)), batch_id)
 
-    stream = winning_landings(landing_stream(spark, root, max_files_per_trigger=max_files_per_trigger))
+    stream = dated_landings(landing_stream(spark, root, max_files_per_trigger=max_files_per_trigger))
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(each_batch)
         .trigger(availableNow=True)
         .start()

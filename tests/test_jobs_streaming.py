@@ -161,6 +161,15 @@ def test_stream_recomputes_only_changed_tickers(spark, tmp_path):
     assert run() == second and len(os.listdir(production)) == 2
 
 
+def test_streams_keep_no_second_copy_of_the_bars(spark, tmp_path):
+    root, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    _two_instruments(spark, root)
+    table = landings.run_upserts(spark, root, work)
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
+    plan = landings.read_keyed(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_three_daily_updates_in_one_folder(spark, tmp_path):
     root, out = str(tmp_path / "tables"), str(tmp_path / "out")
     days = WEEKDAYS
