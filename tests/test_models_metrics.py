@@ -184,6 +184,20 @@ def test_forest_does_not_depend_on_the_rows_layout(spark):
     assert scores[0] == scores[1]
 
 
+def test_a_forest_reads_its_training_rows_once(spark):
+    df, _, _ = _planted(spark, n=400)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(target):
+        read.add(1)
+        return target
+
+    # The count of rows leaves the label out; the fit needs it.
+    models.random_forest(n_estimators=2).fit(df.withColumn("target", counted("target")))
+    assert read.value == 400
+
+
 def test_independent_fits_keep_their_order(spark):
     from marketlake.plans.modeling import side_by_side
 
