@@ -161,6 +161,16 @@ def test_stream_recomputes_only_changed_tickers(spark, tmp_path):
     assert run() == second and len(os.listdir(production)) == 2
 
 
+def test_a_landing_older_than_the_known_one_publishes_nothing(spark, tmp_path):
+    root, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    _two_instruments(spark, root)
+    settings = {"universe": "core", "mark": WEEKDAYS[20], "as_of": WEEKDAYS[-1]}
+    first = daily.daily_update_stream(spark, root, work, **settings).collect()
+    _land(spark, root, [("AAA", WEEKDAYS[3], 999.0)], request_id=0)
+    assert sorted(daily.daily_update_stream(spark, root, work, **settings).collect()) == sorted(first)
+    assert len(os.listdir(os.path.join(work, "production"))) == 1
+
+
 def test_streams_keep_no_second_copy_of_the_bars(spark, tmp_path):
     root, work = str(tmp_path / "tables"), str(tmp_path / "work")
     _two_instruments(spark, root)
