@@ -54,8 +54,8 @@ def supervised_dataset(spark: SparkSession, root: str, horizon: int = 1, test_si
 
 def _stored_dataset(spark: SparkSession, root: str) -> DataFrame:
     """:func:`supervised_dataset` for many passes: its rows are stored once, and the split is read off each row."""
-    rows = sinks.materialize(datasets.complete_model_rows(feature_panel(spark, root)), "model_table")
-    return datasets.split_stored_rows(rows)
+    rows = datasets.complete_model_rows(feature_panel(spark, root)).drop("forward_return")
+    return datasets.split_stored_rows(sinks.materialize(rows, "model_table"))
 
 
 def walk_forward_splits(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def conflicting_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_panel(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned panel of all instruments, as a lazy plan."""
-    return cleaning.process_prices(normalize_broker_bars(spark, root))
+    return cleaning.process_prices(broker.normalize_broker_bars(bars(spark, root), by_ticker=True))
 
 
 def process_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,8 @@ def test_no_python_in_panel_and_portfolio_plans(spark, data_dir):
 def test_feature_panel_shuffles_twice(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     text = plan_text(research.feature_panel(spark, root))
-    # One exchange to combine landings per (ticker, date), one to lay out each ticker's rows.
-    assert text.count("Exchange hashpartitioning") == 2, text
+    # Landings are laid out by ticker, which serves both their combination per (ticker, date) and all windows.
+    assert text.count("Exchange hashpartitioning") == 1, text
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
