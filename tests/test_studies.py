@@ -58,3 +58,13 @@ def test_macro_betas_by_hand(spark):
     # Two spans: returns 0.21 and 0.5 with changes 1 and 3.
     assert (row["ticker"], row["n_obs"]) == ("a", 2)
     assert abs(row["beta"] - 0.145) < 1e-12 and abs(row["correlation"] - 1) < 1e-12
+
+
+def test_macro_betas_keeps_one_row_for_each_return(spark):
+    series = spark.createDataFrame([(s, d, float(d)) for s in "xyz" for d in range(4)], "series_id string, day int, value double")
+    series = series.select("series_id", F.date_from_unix_date("day").alias("date"), "value")
+    returns = spark.range(4).select(F.lit(None).cast("string").alias("ticker"), F.date_from_unix_date(F.col("id").cast("int")).alias("date"), F.lit(0.5).alias("ret"))
+    found = macro.macro_betas(returns, macro.span_days(series))
+    assert sorted((r["ticker"], r["series_id"], r["n_obs"], r["beta"]) for r in found.collect()) == [(None, s, 3, None) for s in "xyz"]
+    # Returns aren't joined with the days of the series, which would repeat them for every series.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
