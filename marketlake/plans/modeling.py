@@ -22,7 +22,7 @@ from marketlake.operators import datasets, metrics, models, strategy
 from marketlake.operators.boosting import BoostedTrees
 from marketlake.operators.features import MODEL_FEATURES
 from marketlake.operators.network import NetworkClassifier
-from marketlake.plans.research import feature_panel, stored_feature_panel
+from marketlake.plans.research import feature_panel
 from marketlake.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -196,11 +196,15 @@ def model_signal_backtest(spark: SparkSession, root: str, cost: float = strategy
     A day's signal is the probability given to the instrument's previous row,
     so no position rests on its own day's close.
     """
-    feats = stored_feature_panel(spark, root, "close", *MODEL_FEATURES)
-    ds = datasets.split_stored_rows(sinks.materialize(datasets.complete_model_rows(feats), "model_table"))
+    columns = ["ticker", "date", "ret", *MODEL_FEATURES, "forward_return", "target"]
+    panel = sinks.materialize(datasets.forward_target(feature_panel(spark, root)).select(*columns), "model_table")
+    ds = datasets.split_stored_rows(datasets.complete_rows(panel, [*MODEL_FEATURES, "forward_return"]))
     model = models.logistic_regression().fit(ds.filter(F.col("split") == "train"))
-    scores = model.score(ds.filter(F.col("split") == "test")).select("ticker", "date", "probability")
-    rows = feats.select("ticker", "date", "ret").join(scores, ["ticker", "date"], "left")
+    test = ds.filter(F.col("split") == "test")
+    # No row before the first test date has a signal.
+    first = test.agg(F.min("date")).first()[0]
+    scores = model.score(test).select("ticker", "date", "probability")
+    rows = panel.filter(F.col("date") >= F.lit(first)).select("ticker", "date", "ret").join(scores, ["ticker", "date"], "left")
     signal = sinks.materialize(strategy.lag_signal(rows, "probability", 1), "model_signal")
     weekly = strategy.weekly_strategy_rows(strategy.position_returns(signal, "probability", cost), cost)
     return strategy.performance_summary(weekly)

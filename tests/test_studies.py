@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import macro, models
 from marketlake.operators.features import MODEL_FEATURES
 from marketlake.plans import modeling
+from marketlake.sources import sinks
 
 
 def test_model_signal_trades_only_after_the_first_test_date(spark, data_dir):
@@ -18,6 +19,13 @@ def test_model_signal_trades_only_after_the_first_test_date(spark, data_dir):
     assert 0 < rows["equal"]["n_periods"] == rows["zscore"]["n_periods"] <= (last - first).days // 7 + 2
 
 
+def test_model_signal_stores_the_features_once(spark, data_dir, monkeypatch):
+    stored, write = [], sinks.write_parquet
+    monkeypatch.setattr(sinks, "write_parquet", lambda df, *args: stored.append(set(df.columns)) or write(df, *args))
+    modeling.model_signal_backtest(spark, os.path.join(data_dir, "sf0.001"))
+    assert sum(columns >= set(MODEL_FEATURES) for columns in stored) == 1
+
+
 def test_forest_folds_are_those_of_the_layout(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     found = {r["fold"]: r for r in modeling.walk_forward_forest(spark, root).collect()}
