@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 16
+# Range edges are off by a hundredth of a group at most. Finer ones would send most values along to find them.
+EDGE_ACCURACY = 100
 
 
 def value_counts_below(
@@ -43,7 +45,7 @@ def value_counts_below(
     sums = [F.count(F.lit(1)).alias("cnt"), *[F.count_if(cond).alias(f"{name}_cnt") for name, cond in weights.items()]]
     count_cols = ["cnt", *[f"{name}_cnt" for name in weights]]
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = present.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+    cuts = present.groupBy(*groups).agg(F.percentile_approx(value, probs, EDGE_ACCURACY).alias("_cuts"))
     range_id = reduce(
         lambda acc, i: acc + (F.col(value) > F.col("_cuts")[i]).cast("int"),
         range(1, n_ranges - 1),

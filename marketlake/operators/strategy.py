@@ -122,14 +122,9 @@ def signal_positions(
 
 
 def _stack(df: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
-    """One row per scheme from per-scheme columns named ``<field>_<scheme>``."""
-    parts = [
-        df.select(*keep, F.lit(s).alias("scheme"), *[F.col(f"{f}_{s}").alias(f) for f in fields]) for s in SCHEMES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per scheme from per-scheme columns named ``<field>_<scheme>``; ``df`` is computed once for all schemes."""
+    parts = [F.struct(F.lit(s).alias("scheme"), *[F.col(f"{f}_{s}").alias(f) for f in fields]) for s in SCHEMES]
+    return df.select(*keep, F.inline(F.array(*parts)))
 
 
 def weekly_strategy_rows(positions: DataFrame, cost: float = DEFAULT_COST, *by: str) -> DataFrame:

@@ -162,8 +162,8 @@ BACKTESTED_SIGNALS = [
 
 def signal_backtests(spark: SparkSession, root: str, cost: float = strategy.DEFAULT_COST) -> DataFrame:
     """Every model feature, one row late, as a signal with its top (5) or bottom (1) quintile held long."""
-    feats = stored_feature_panel(spark, root, *BACKTESTED_SIGNALS)
-    positions = strategy.signal_positions(feats, BACKTESTED_SIGNALS, cost, signal_lag=1)
+    # Only the holding periods are stored: they follow from the panel where its windows ran.
+    positions = strategy.signal_positions(feature_panel(spark, root), BACKTESTED_SIGNALS, cost, signal_lag=1)
     weekly = strategy.weekly_strategy_rows(positions, cost, "signal")
     # The other leg holds the same positions with opposite signs, at the same cost.
     other = -F.col("net_ret") - F.lit(2.0) * F.col("cost")

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from marketlake.operators import strategy
+from marketlake.operators.features import MODEL_FEATURES
 from marketlake.plans import research
+from marketlake.sources import sinks
 
 
 def test_periods_of_several_signals(spark, data_dir):
@@ -37,3 +39,12 @@ def test_only_tuesdays_are_ranked(spark, data_dir):
     periods = strategy.signal_periods(feats, ["mom_5d"])
     assert periods.filter(F.weekday("date") != 1).isEmpty()
     assert periods.count() < feats.count() / 4
+
+
+def test_signal_backtests_store_no_features_and_rank_once(spark, data_dir, monkeypatch):
+    stored, write = [], sinks.write_parquet
+    monkeypatch.setattr(sinks, "write_parquet", lambda df, *args: stored.append(set(df.columns)) or write(df, *args))
+    found = research.signal_backtests(spark, os.path.join(data_dir, "sf0.001"))
+    assert stored and not any(columns >= set(MODEL_FEATURES) for columns in stored)
+    # Both weightings come from the same positions.
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
