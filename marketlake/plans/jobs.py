@@ -72,10 +72,13 @@ def read_set(spark: SparkSession, path: str, columns: list[str] = STORED_COLUMNS
     return buckets.read_buckets(spark, path).select(*columns)
 
 
-def universe_rows(spark: SparkSession, root: str, universe: str, start=None, end=None) -> tuple[DataFrame, DataFrame]:
+def universe_rows(
+    spark: SparkSession, root: str, universe: str, start=None, end=None, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Panel rows of a universe's members, and these; with ``partitions``, the rows lie in so many by ticker."""
     members = ref.universe_members(read_table(spark, root, "universe_members"), universe)
     landed = broker.landed_between(read_table(spark, root, "broker_bars"), start, end)
-    return cleaning.date_range(broker.normalize_broker_bars(landed, members), start, end), members
+    return cleaning.date_range(broker.normalize_broker_bars(landed, members, partitions or False), start, end), members
 
 
 def backfill(
@@ -93,19 +96,23 @@ def backfill(
     ``out_root``, so readers of earlier ones aren't disturbed and the fresh
     production set is the one that the next daily update continues.
     """
-    rows, members = universe_rows(spark, root, universe, start, end)
-    return backfill_rows(rows, members, as_of if as_of is not None else end, out_root)
+    count = buckets.enough_buckets(spark, read_table(spark, root, "broker_bars").count())
+    rows, members = universe_rows(spark, root, universe, start, end, count)
+    return backfill_rows(rows, members, as_of if as_of is not None else end, out_root, count)
 
 
-def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | None = None) -> JobResult:
-    """:func:`backfill` of panel rows of a universe's members."""
-    with sinks.temporary_copies(rows.sparkSession):
-        return _backfill_rows(rows, members, as_of, out_root or fresh_folder(rows.sparkSession, "backfill"))
+def backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str | None = None, count: int | None = None) -> JobResult:
+    """:func:`backfill` of panel rows of a universe's members, kept in ``count`` buckets."""
+    spark = rows.sparkSession
+    count = count or buckets.enough_buckets(spark, rows.count())
+    with sinks.temporary_copies(spark):
+        return _backfill_rows(rows, members, as_of, out_root or fresh_folder(spark, "backfill"), count)
 
 
-def _backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str) -> JobResult:
+def _backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str, count: int) -> JobResult:
     spark = rows.sparkSession
-    rows = sinks.materialize(rows.select(*STORED_COLUMNS), "stitched")
+    # In buckets by ticker, the checks and the cleaning find each ticker's rows together and shuffle none.
+    rows = buckets.write_buckets(rows.select(*STORED_COLUMNS), sinks.copy_folder(spark, "stitched"), count)
     findings = quality.validate_backfill(rows, members)
     findings_path = sinks.next_version(spark, os.path.join(out_root, "findings"))
     findings = sinks.write_and_read(findings, findings_path)
@@ -116,8 +123,7 @@ def _backfill_rows(rows: DataFrame, members: DataFrame, as_of, out_root: str) ->
     research_path = sinks.next_version(spark, os.path.join(out_root, "research"))
     research = write_set(clean, research_path)
     production_path = sinks.next_version(spark, os.path.join(out_root, "production"))
-    recent = cleaning.retention(research, as_of)
-    buckets.write_buckets(recent, production_path, buckets.enough_buckets(spark, recent.count()))
+    buckets.write_buckets(cleaning.retention(clean, as_of), production_path, count)
     counts = cleaning_report(cleaning.cleaning_steps(rows)).first().asDict()
     log.info("backfill cleaned %s", counts)
     sinks.write_report(spark, counts, sinks.next_version(spark, os.path.join(out_root, "cleaning_counts")))

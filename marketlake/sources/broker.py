@@ -76,13 +76,13 @@ def landed_between(bars: DataFrame, start=None, end=None) -> DataFrame:
     return bars
 
 
-def normalize_broker_bars(bars: DataFrame, tickers: DataFrame | None = None, by_ticker: bool = False) -> DataFrame:
+def normalize_broker_bars(bars: DataFrame, tickers: DataFrame | None = None, by_ticker: bool | int = False) -> DataFrame:
     """One bar per (ticker, date): the latest landing, NaN prices as NULL.
 
     With ``tickers`` (column ``ticker``), landings of other instruments are
     dropped before the landings are shuffled. ``by_ticker`` partitions the panel
     by ticker, for windows over an instrument's days: its landings are shuffled
-    once, repeats included, and the panel isn't shuffled again.
+    once, repeats included, and the panel isn't shuffled again. A number makes so many partitions.
 
     Columns: ticker, date, sec_type, open, high, low, close, volume.
     """
@@ -90,7 +90,8 @@ def normalize_broker_bars(bars: DataFrame, tickers: DataFrame | None = None, by_
     if tickers is not None:
         landed = landed.join(tickers, "ticker", "left_semi")
     if by_ticker:
-        landed = landed.drop("con_id").repartition("ticker")
+        count = [] if by_ticker is True else [by_ticker]
+        landed = landed.drop("con_id").repartition(*count, "ticker")
     # The order of landings holds all values of the panel, so they travel once.
     latest = F.max(landing_order([*BAR_COLUMNS, "sec_type"])).alias("w")
     return landed.groupBy("ticker", "date").agg(latest).select("ticker", "date", "w.sec_type", *[f"w.{c}" for c in BAR_COLUMNS])

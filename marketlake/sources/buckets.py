@@ -46,12 +46,16 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 def write_buckets(df: DataFrame, path: str, buckets: int) -> DataFrame:
     """Write ``df`` in ``buckets`` buckets by ticker, each sorted by ticker and date, and return the stored set.
 
-    Rows that already are in so many partitions by ticker aren't shuffled again.
+    Rows that already are in so many partitions by ticker aren't shuffled again. A set without rows has no buckets.
     """
     spark = df.sparkSession
     by_ticker = df.repartition(buckets, "ticker").write.bucketBy(buckets, "ticker").sortBy("ticker", "date")
     with _catalog_entry(spark) as name:
         by_ticker.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    if not any(name.startswith("part-") for name in paths.list_names(spark, path)):
+        # Buckets without rows have no files, and so no columns.
+        df.limit(0).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     paths.touch(spark, f"{path}/{MARKER}{buckets}")
     return read_buckets(spark, path)
 

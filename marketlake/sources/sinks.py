@@ -56,6 +56,14 @@ def temporary_copies(spark: SparkSession) -> Iterator[None]:
             paths.remove(spark, path)
 
 
+def copy_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared root; within :func:`temporary_copies`, it goes when the job ends."""
+    path = fresh_folder(spark, purpose)
+    if (copies := _job_copies.get()) is not None:
+        copies.append(path)
+    return path
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared root and return the stored copy.
 
@@ -64,10 +72,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     for recovery starts at that table. Within :func:`temporary_copies`, the copy
     goes when the job ends.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    if (copies := _job_copies.get()) is not None:
-        copies.append(path)
-    return write_and_read(df, path)
+    return write_and_read(df, copy_folder(df.sparkSession, purpose))
 
 
 def raw_dataset_path(root: str, name: str, run_date: dt.date | None = None) -> str:

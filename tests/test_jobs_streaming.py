@@ -380,3 +380,17 @@ def test_copies_go_with_the_job_that_made_them(spark):
         assert exists(outer) and not exists(inner)
         raise ZeroDivisionError
     assert not exists(outer) and exists(sinks.materialize(spark.range(3), "copy"))
+
+
+def test_a_set_without_rows_keeps_its_columns(spark, tmp_path):
+    none = spark.createDataFrame([], "ticker string, date date, close double")
+    assert buckets.write_buckets(none, str(tmp_path / "none"), 3).columns == none.columns
+    assert buckets.read_buckets(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_universe_rows_are_shuffled_once_for_checks_and_cleaning(spark, data_dir, tmp_path):
+    rows, _ = jobs.universe_rows(spark, os.path.join(data_dir, "sf0.001"), "core", "2024-01-02", "2024-12-31", partitions=5)
+    moved = exchanges(rows.repartition(5, "ticker"))
+    assert len([line for line in moved if "REPARTITION" in line]) == 1
+    kept = buckets.write_buckets(rows.select(*jobs.STORED_COLUMNS), str(tmp_path / "rows"), 5)
+    assert exchanges(cleaning.process_prices(kept)) == [] and exchanges(quality.duplicate_findings(kept)) == []
