@@ -186,20 +186,21 @@ def daily_update(
         log.info("daily update: %s already stored, nothing to do", as_of)
         return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), None)
     last = stored.agg(F.max("date")).first()[0]
-    rows, members = universe_rows(spark, root, universe, last, as_of)
+    count = buckets.bucket_count(spark, stored_path) or buckets.enough_buckets(spark, stored.count())
+    rows, members = universe_rows(spark, root, universe, last, as_of, count)
     landed = broker.dated_landings(broker.landed_between(read_table(spark, root, "broker_bars"), end=last))
     late = landed.join(members, "ticker", "left_semi").filter(F.col("date") <= last).select("ticker", "date").distinct().count()
     log.info("daily update: %d landed bars dated on or before %s are not caught up", late, last)
     new = rows.filter(F.col("date") > F.lit(last))
     with sinks.temporary_copies(spark):
-        new = sinks.materialize(new.select(*STORED_COLUMNS), "daily_new_rows")
+        new = buckets.write_buckets(new.select(*STORED_COLUMNS), sinks.copy_folder(spark, "daily_new_rows"), count)
         findings_path = sinks.next_version(spark, os.path.join(out_root, "daily_findings"))
         findings = sinks.write_and_read(quality.validate_daily(new, members, as_of), findings_path)
         if quality.has_critical(findings):
             log.error("daily update stopped: critical findings, nothing written")
             return JobResult(_empty(spark, PRODUCTION_COLUMNS, empty_production(stored)), findings, stopped=True)
         version = sinks.next_version(spark, production_root)
-        published = publish_update(stored, new, as_of, version, buckets.bucket_count(spark, stored_path))
+        published = publish_update(stored, new, as_of, version, count)
     sinks.write_report(spark, {"late_bars": late}, sinks.next_version(spark, os.path.join(out_root, "late_bars")))
     return JobResult(
         published.select(*PRODUCTION_COLUMNS),
