@@ -26,9 +26,9 @@ from marketlake.operators import cleaning, quality
 from marketlake.operators.cleaning import as_date
 from marketlake.plans import jobs
 from marketlake.sources import reference as ref
-from marketlake.sources import paths, sinks
+from marketlake.sources import buckets, paths, sinks
 from marketlake.sources.tables import read_table
-from marketlake.streaming.landings import as_panel, read_keyed, run_upserts, winning_landings
+from marketlake.streaming.landings import as_panel, bucket_count, read_keyed, run_upserts, winning_landings
 
 log = logging.getLogger(__name__)
 
@@ -124,8 +124,11 @@ class _IncrementalUpdate:
         landed = landed.filter(self.in_time).join(self.members, "ticker", "left_semi")
         known = read_keyed(self.spark, self.bars, self.in_time, batch_id, landed.select("ticker").distinct())
         # A landing older than the known one of its day changes nothing.
-        now = landed if known.isEmpty() else winning_landings(known.unionByName(landed.select(*known.columns)))
-        changed = as_panel(now).exceptAll(as_panel(known)).select("ticker").distinct()
+        changed = landed
+        if not known.isEmpty():
+            now = winning_landings(known.unionByName(landed.select(*known.columns)))
+            changed = as_panel(now).exceptAll(as_panel(known))
+        changed = changed.select("ticker").distinct()
         changed = sinks.write_and_read(changed, sinks.version_path(self.changed, version))
         if changed.isEmpty():
             return
@@ -133,7 +136,9 @@ class _IncrementalUpdate:
         if last is None:
             log.warning("batch %d skipped: no bars up to the mark", batch_id)
             return
-        new = sinks.materialize(self.member_bars(self.members, F.col("date") > last).select(*jobs.STORED_COLUMNS), "new_rows")
+        new = self.member_bars(self.members, F.col("date") > last).select(*jobs.STORED_COLUMNS)
+        count = bucket_count(self.spark, self.bars)
+        new = buckets.write_buckets(new, sinks.copy_folder(self.spark, "new_rows"), count)
         if quality.has_critical(quality.validate_daily(new, self.members, self.as_of)):
             log.warning("batch %d skipped: critical findings on its new rows", batch_id)
             return
@@ -146,7 +151,9 @@ class _IncrementalUpdate:
             tickers = self.spark.read.parquet(*paths).distinct()
             rest = jobs.read_set(self.spark, before, jobs.PRODUCTION_COLUMNS).join(tickers, "ticker", "left_anti")
         history = self.member_bars(tickers, F.col("date") <= self.mark).select(*jobs.STORED_COLUMNS)
-        stored = cleaning.retention(cleaning.process_prices(history), self.mark)
+        stored = cleaning.retention(cleaning.process_prices(history), self.mark).select(*jobs.STORED_COLUMNS)
+        # In the same buckets, stored and new rows of a ticker meet without a shuffle.
+        stored = buckets.write_buckets(stored, sinks.copy_folder(self.spark, "stored_rows"), count)
         updated = jobs.production_rows(stored, new.join(tickers, "ticker", "left_semi"), self.as_of)
         jobs.write_set(updated if rest is None else rest.unionByName(updated), sinks.version_path(self.production, version))
 

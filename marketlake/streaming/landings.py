@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import BAR_COLUMNS, nan_to_null
-from marketlake.sources.broker import dated_landings, latest_landing
-from marketlake.sources import paths, sinks
-from marketlake.sources.tables import table_path
+from marketlake.sources import buckets, paths, sinks
+from marketlake.sources.broker import dated_landings, landing_order
+from marketlake.sources.tables import read_table, table_path
 
 STAMPED_COLUMNS = ["ticker", "date", "sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
 PANEL_COLUMNS = ["ticker", "date", "sec_type", *BAR_COLUMNS]
@@ -42,18 +42,26 @@ def landing_stream(spark: SparkSession, root: str, name: str = "broker_bars", ma
 
 
 def winning_landings(landed: DataFrame) -> DataFrame:
-    """Per (ticker, date) the latest of some landings, with its stamp."""
-    values = ["sec_type", *BAR_COLUMNS, "fetched_at", "request_id"]
-    return latest_landing(landed, ["ticker", "date"], values)
+    """Per (ticker, date) the latest of some landings, with its stamp; NaN prices as NULL."""
+    # The order of landings holds all values, so they travel once.
+    latest = F.max(landing_order([*BAR_COLUMNS, "sec_type"])).alias("w")
+    return landed.groupBy("ticker", "date").agg(latest).select("ticker", "date", *[f"w.{c}" for c in STAMPED_COLUMNS[2:]])
 
 
 def delta_path(table: str, batch_id: int) -> str:
     return os.path.join(table, f"batch={batch_id:012d}")
 
 
-def write_delta(changed: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changed keys; a replay of the batch overwrites the same folder."""
-    changed.select(*STAMPED_COLUMNS).write.mode("overwrite").parquet(delta_path(table, batch_id))
+def write_delta(landed: DataFrame, table: str, batch_id: int, count: int | None = None) -> None:
+    """Write the latest landing of each key of a micro-batch; a replay of the batch overwrites the same folder.
+
+    With ``count``, the rows lie in so many buckets by ticker.
+    """
+    path = delta_path(table, batch_id)
+    if count is None:
+        winning_landings(landed).write.mode("overwrite").parquet(path)
+    else:
+        buckets.write_buckets(winning_landings(landed.repartition(count, "ticker")), path, count)
 
 
 def _empty_keyed(spark: SparkSession) -> DataFrame:
@@ -64,6 +72,11 @@ def _empty_keyed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """Number of buckets of the keyed table's first batch."""
+    return buckets.bucket_count(spark, delta_path(table, 0)) or buckets.enough_buckets(spark, 0)
+
+
 def base_folder(table: str) -> str:
     """Where compacted snapshots of the keyed table live, one committed version per compaction."""
     return table + "_base"
@@ -85,7 +98,7 @@ def read_keyed(
     keys are aggregated; so are only the keys of ``tickers`` (column ``ticker``),
     if given. ``before_batch`` gives the table as it was before that batch.
     """
-    parts, tables = [], 0
+    parts, tables = [], []
     until = before_batch if before_batch is not None else 2**62
     bases = [v for v in sinks.versions(spark, base_folder(table)) if int(os.path.basename(v)[1:]) < until]
     base = bases[-1] if bases else None
@@ -93,21 +106,23 @@ def read_keyed(
     if base is not None:
         after = int(os.path.basename(base)[1:])
         parts.append(spark.read.parquet(base).select(*STAMPED_COLUMNS))
-        tables += 1
+        tables.append(base)
     batches = [int(n.removeprefix("batch=")) for n in paths.list_names(spark, table) if n.startswith("batch=")]
     if batches:
         deltas = spark.read.parquet(table)
         parts.append(deltas.filter((F.col("batch") > after) & (F.col("batch") < until)).select(*STAMPED_COLUMNS))
-        tables += sum(after < b < until for b in batches)
+        tables += [delta_path(table, b) for b in batches if after < b < until]
     if not parts:
         return _empty_keyed(spark)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if len(tables) == 1:
+        rows = buckets.read_buckets(spark, tables[0]).select(*STAMPED_COLUMNS)
     if where is not None:
         rows = rows.filter(where)
     if tickers is not None:
         rows = rows.join(tickers, "ticker", "left_semi")
     # A single snapshot or delta already has one row per key.
-    return winning_landings(rows) if tables > 1 else rows
+    return winning_landings(rows) if len(tables) > 1 else rows
 
 
 def compact(spark: SparkSession, table: str, batch_id: int) -> str:
@@ -138,13 +153,15 @@ def run_upserts(
     ``on_batch(changed, batch_id)`` runs after each batch's delta is written,
     with the latest landing of each key in the batch, for jobs that react to new bars. Every
     ``compact_every`` batches the table is compacted into a snapshot, which
-    bounds the deltas a read has to combine.
+    bounds the deltas a read has to combine. The first batch may hold years of landings: it is
+    stored in buckets by ticker, so that reading a ticker's history needs no shuffle.
     """
     table = os.path.join(work, "bars")
     checkpoint = os.path.join(work, "checkpoint")
 
     def each_batch(landed: DataFrame, batch_id: int) -> None:
-        write_delta(winning_landings(landed), table, batch_id)
+        count = buckets.enough_buckets(spark, read_table(spark, root, "broker_bars").count()) if batch_id == 0 else None
+        write_delta(landed, table, batch_id, count)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table, batch_id)
         if on_batch is not None:

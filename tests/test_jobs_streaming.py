@@ -388,6 +388,14 @@ def test_a_set_without_rows_keeps_its_columns(spark, tmp_path):
     assert buckets.read_buckets(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_the_first_landings_are_kept_by_ticker(spark, tmp_path):
+    root, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    _two_instruments(spark, root)
+    bars = landings.as_panel(landings.read_keyed(spark, landings.run_upserts(spark, root, work)))
+    assert bars.count() == 2 * len(WEEKDAYS)
+    assert exchanges(features.feature_panel(cleaning.process_prices(bars))) == []
+
+
 def test_universe_rows_are_shuffled_once_for_checks_and_cleaning(spark, data_dir, tmp_path):
     rows, _ = jobs.universe_rows(spark, os.path.join(data_dir, "sf0.001"), "core", "2024-01-02", "2024-12-31", partitions=5)
     moved = exchanges(rows.repartition(5, "ticker"))
